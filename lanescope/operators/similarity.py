@@ -1,0 +1,101 @@
+"""Finding near-equal texts and near-equal sets through equi-joins on signatures, without comparing all pairs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanescope.operators.materialize import pin
+
+# Two sets with a similarity of 0.8 agree in at least one band with a probability of 99.9 percent.
+BANDS = 18
+HASHES_PER_BAND = 5
+
+
+def nearest_texts(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """For each ``text`` of a one-column table, the ``nearest`` known text within ``max_edits`` and its ``distance``.
+
+    Ties go to the first by code point, and a text without such a neighbour gets no row. A known text is cut into one
+    piece more than there are edits, so one piece survives unchanged and only texts that share a piece are compared.
+    """
+    pieces = max_edits + 1
+    piece_numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
+    slack = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
+    cut = (
+        known.toDF("nearest")
+        .withColumn("length", F.length("nearest"))
+        .withColumn("piece_no", piece_numbers)
+        .withColumn("piece", _piece(F.col("nearest"), pieces, F.lit(0)))
+    )
+    probes = (
+        unknown.toDF("text")
+        .withColumn("growth", slack)
+        .withColumn("shift", slack)
+        .withColumn("piece_no", piece_numbers)
+        .withColumn("length", F.length("text") + F.col("growth"))
+        .withColumn("piece", _piece(F.col("text"), pieces, F.col("shift")))
+    )
+    compared = probes.join(cut, ["length", "piece_no", "piece"]).select(
+        "text", "nearest", F.levenshtein("text", "nearest", max_edits).alias("distance")
+    )
+    best = compared.where(F.col("distance") >= 0).groupBy("text").agg(F.min(F.struct("distance", "nearest")).alias("best"))
+    return best.select("text", "best.nearest", "best.distance")
+
+
+def _piece(text: Column, pieces: int, shift: Column) -> Column:
+    """The part of a text at which piece ``piece_no`` of a text of ``length`` would lie, moved by ``shift``."""
+    start, end = (F.floor(F.col("length") * (F.col("piece_no") + step) / pieces).cast("int") for step in (0, 1))
+    return text.substr(F.greatest(start + shift, F.lit(0)) + 1, end - start)
+
+
+def similar_sets(elements: DataFrame, set_id: str, threshold: float) -> DataFrame:
+    """Pairs ``set_a`` < ``set_b`` whose Jaccard ``similarity`` reaches the threshold, with their ``shared`` elements.
+
+    ``elements`` has distinct rows of a set's id and the columns of one element. Equal sets are found by fingerprint,
+    and only one of each kind goes on, so a mass of copies adds no comparisons. Those are paired by MinHash bands, and
+    every candidate pair is counted exactly. The bands are tuned for thresholds from 0.8 up.
+    """
+    element = [name for name in elements.columns if name != set_id]
+    elements = pin(elements.withColumnRenamed(set_id, "set"))
+    signed = pin(elements.groupBy("set").agg(*_signature(element)))
+    kinds = signed.groupBy("size", "fingerprint", "bands").agg(F.min("set").alias("kind"))
+    copies = signed.join(kinds, ["size", "fingerprint", "bands"]).select("kind", "set")
+
+    of_a, of_b = (elements.withColumnRenamed("set", name) for name in ("kind_a", "kind_b"))
+    shared = (
+        _candidate_kinds(kinds, threshold)
+        .join(of_a, "kind_a")
+        .join(of_b, ["kind_b", *element], "left_semi")
+        .groupBy("kind_a", "kind_b", "sizes")
+        .agg(F.count("*").alias("shared"))
+    )
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    near = shared.select("kind_a", "kind_b", "shared", similarity.alias("similarity"))
+    equal = kinds.select("kind", "kind", "size", F.lit(1.0)).toDF(*near.columns)
+    return (
+        near.where(F.col("similarity") >= threshold)
+        .unionByName(equal)
+        .join(copies.toDF("kind_a", "a"), "kind_a")
+        .join(copies.toDF("kind_b", "b"), "kind_b")
+        .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "similarity")
+    )
+
+
+def _signature(element: list[str]) -> list[Column]:
+    """A set's size, fingerprint and MinHash bands, all from aggregates that Spark combines before the shuffle."""
+    hashed = F.xxhash64(*element)
+    minima = [F.min(F.xxhash64(hashed, F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = F.array(*[F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)])
+    return [F.count("*").alias("size"), F.bit_xor(hashed).alias("fingerprint"), bands.alias("bands")]
+
+
+def _candidate_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets that agree in a band and are close enough in size to reach the threshold."""
+    can_be_near = F.col("size") / (F.col("size") + 1) >= threshold
+    banded = kinds.where(can_be_near).select("kind", "size", F.explode("bands"))
+    pairs = banded.toDF("kind_a", "size_a", "band").join(banded.toDF("kind_b", "size_b", "band"), "band")
+    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    return (
+        pairs.where((F.col("kind_a") < F.col("kind_b")) & close_in_size)
+        .select("kind_a", "kind_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .distinct()
+    )
