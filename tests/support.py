@@ -2,8 +2,11 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanescope import specs
+from lanescope.sources.files import create_text
 from lanescope.sources.schemas import SCHEMAS
 
 
@@ -40,6 +44,24 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]], files:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int):
+    """Kill a job when the rows of its n-th write to a stored table are on disk but not yet committed."""
+    commits = count(1)
+
+    def commit(*arguments):
+        if next(commits) == number:
+            raise Stopped
+        create_text(*arguments)
+
+    with mock.patch("lanescope.sources.files.create_text", commit):
+        yield
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder. Tables that the folder lacks are empty."""
     with duckdb.connect() as connection:
