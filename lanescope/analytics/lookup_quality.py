@@ -23,7 +23,7 @@ def find_gaps(screening: Screening, year: int) -> DataFrame:
     """One row per ``gap_kind`` and thing that fails to link up. Columns that do not describe a kind are null."""
     tables, codes = screening.tables, screening.country_codes
     known = codes.select(F.col("country_iso3").alias("iso3"))
-    goods = drop_incomplete_rows(screening.flagged(tables["risk_list"]), "good").select("good")
+    goods = drop_incomplete_rows(screening.flagged(screening.lookup("risk_list")), "good").select("good")
     mapped = screening.mapping.select("good_norm")
     traders = tables["trade_flows"].select(F.explode(F.array("i", "j")).alias("country_code")).dropna()
     matched_rules = screening.index.match(screening.flows(year)).select(*RULE).distinct()
@@ -92,7 +92,7 @@ def mapping_breadth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 def name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the nearest known name for listed countries and goods that fail to resolve, to speed up mapping."""
     screening = Screening.of(spark, data_dir)
-    flagged = screening.flagged(screening.tables["risk_list"])
+    flagged = screening.flagged(screening.lookup("risk_list"))
     countries = suggest_names(flagged.select(name_key("country")), screening.aliases.select("name_key"), "country")
     goods = suggest_names(flagged.select(name_key("good")), screening.mapping.select("good_norm"), "good")
     return countries.unionByName(goods)

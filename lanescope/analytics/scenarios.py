@@ -31,14 +31,14 @@ _RULE_BY_KEY = ("origin_iso3", "good_norm", "hs_code")
 def compare_flag_scenarios(screening: Screening, year: int, scenarios: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each importer's flows at risk, counted once, under every named choice of flag columns."""
     names = [F.when(is_flagged(flags, screening.marker), name) for name, flags in scenarios.items()]
-    listings = screening.tables["risk_list"].withColumn("scenario", F.explode(F.array_compact(F.array(*names))))
+    listings = screening.lookup("risk_list").withColumn("scenario", F.explode(F.array_compact(F.array(*names))))
     index = RuleIndex(outermost_rules(screening.rules_of(listings), "scenario"))
     return index.match(screening.imports(year)).groupBy("scenario", "importer_iso3").agg(*counted_totals())
 
 
 def compare_lists(screening: Screening, new_list: DataFrame, year: int) -> DataFrame:
     """Exposure by importer, origin and good, with whether a new list adds, removes or keeps that origin and good."""
-    old_list = screening.tables["risk_list"]
+    old_list = screening.lookup("risk_list")
     listings = old_list.withColumn("is_new", F.lit(False)).unionByName(
         new_list.select(*old_list.columns, F.lit(True).alias("is_new"))
     )
@@ -95,7 +95,7 @@ def flag_scenario_exposure(spark: SparkSession, data_dir: str, year: int = REPOR
 def list_swap_impact(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Show what exposure enters and leaves when the newest edition replaces the risk list now in force."""
     screening = Screening.of(spark, data_dir)
-    editions = screening.tables["risk_editions"]
+    editions = screening.lookup("risk_editions")
     newest = editions.where(F.col("edition_year") == editions.agg(F.max("edition_year")).scalar())
     return compare_lists(screening, newest, year)
 
@@ -104,11 +104,11 @@ def list_swap_impact(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 def exposure_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every year's imports against the edition of the risk list that was in force in that year."""
     screening = Screening.of(spark, data_dir)
-    return screen_by_edition(screening, screening.tables["risk_editions"])
+    return screen_by_edition(screening, screening.lookup("risk_editions"))
 
 
 @job
 def listing_trade_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether an origin's exports of a good moved from members to other markets when it was first listed."""
     screening = Screening.of(spark, data_dir)
-    return trade_around_listing(screening, screening.tables["risk_editions"])
+    return trade_around_listing(screening, screening.lookup("risk_editions"))

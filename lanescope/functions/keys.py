@@ -1,5 +1,7 @@
 """Join keys for free-text names and for product codes."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,22 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower every letter whose lower case has a part in a-z: A to Z, the Kelvin sign and the dotted capital I.
+
+    Spark's ``lower`` would do as well, but takes seconds to build its Unicode tables in every JVM that calls it.
+    """
+    dotted = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+    text = F.replace(text, F.lit(dotted), F.lit(dotted.lower()))
+    return F.translate(text, ascii_uppercase + "\N{KELVIN SIGN}", ascii_lowercase + "k")
+
+
 def name_key(text: Column | str) -> Column:
     """Lower case, with every run of characters outside a-z and 0-9 made one space, trimmed. Null gives "".
 
     Accents become separators and are not folded, so a name and its mis-encoded twin get the same key.
     """
-    return F.coalesce(F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), F.lit(""))
+    return F.coalesce(F.trim(F.regexp_replace(ascii_lower(text), "[^a-z0-9]+", " ")), F.lit(""))
 
 
 def digits_in(text: Column | str) -> Column:

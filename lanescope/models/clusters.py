@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanescope.catalog import job
 from lanescope.functions.keys import LANE
 from lanescope.functions.measures import VALUE
-from lanescope.models.features import lane_histories, value_in
+from lanescope.models.features import lane_histories, value_in, value_over
 from lanescope.operators.materialize import pin_and_count
 from lanescope.plans.screening import Screening
 from lanescope.presets import FIRST_COMPLETE_YEAR, REPORT_YEAR
@@ -22,11 +22,10 @@ def cluster_shapes(histories: DataFrame, years: range, clusters: int = CLUSTERS)
 
     Clusters are numbered by when their trade falls, from the earliest to the latest.
     """
-    values = [F.col(value_in(year)) for year in years]
-    lanes, lane_count = pin_and_count(histories.withColumn(VALUE, sum(values)))
+    lanes, lane_count = pin_and_count(histories.withColumn(VALUE, value_over(years)))
     if not lane_count:
         return lanes.select(*LANE, VALUE, F.lit(0).alias("cluster_no"))
-    shapes = lanes.withColumn("features", array_to_vector(F.array(*[value / F.col(VALUE) for value in values])))
+    shapes = lanes.withColumn("features", array_to_vector(F.array(*[value_in(year) / F.col(VALUE) for year in years])))
     model = KMeans(k=clusters, seed=0, maxIter=100, tol=1e-3).fit(shapes)
     mean_years = np.array(model.clusterCenters()) @ np.array(years)
     numbers = F.lit(mean_years.argsort().argsort().tolist())

@@ -1,18 +1,28 @@
 """Inputs that several models share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanescope.functions.keys import LANE
 from lanescope.functions.measures import VALUE, total
 
 
-def value_in(year: int) -> str:
-    """The column of :func:`lane_histories` that holds a year's value."""
-    return f"value_{year}"
-
-
 def lane_histories(flows: DataFrame, years: range) -> DataFrame:
     """One row per lane that traded in the given years, with a column of summed positive value for each, or 0."""
     traded = flows.where((F.col(VALUE) > 0) & F.col("t").between(years[0], years[-1]))
-    return traded.groupBy(*LANE).agg(*[total(where=F.col("t") == year).alias(value_in(year)) for year in years])
+    return traded.groupBy(*LANE).agg(*[total(where=F.col("t") == year).alias(f"value_{year}") for year in years])
+
+
+def value_in(year: int) -> Column:
+    """A year's value in :func:`lane_histories`."""
+    return F.col(f"value_{year}")
+
+
+def value_over(years: range) -> Column:
+    """The summed value of some years in :func:`lane_histories`."""
+    return sum(map(value_in, years), F.lit(0).cast("long"))
+
+
+def traded_in(year: int, known_years: range) -> Column:
+    """Whether a lane of :func:`lane_histories` traded in a year; null if the histories do not cover it."""
+    return value_in(year) > 0 if year in known_years else F.lit(None).cast("boolean")

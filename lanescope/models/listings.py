@@ -52,7 +52,7 @@ def yearly_exports(flows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def listing_examples(screening: Screening, last_trade_year: int) -> tuple[DataFrame, list[int]]:
     """The examples of all editions, and the editions' years. The newest edition's examples have no label yet."""
-    editions = screening.tables["risk_editions"]
+    editions = screening.lookup("risk_editions")
     years = editions.agg(F.sort_array(F.collect_set("edition_year"))).first()[0]
     if len(years) < 2:
         raise ValueError("Learning what gets listed needs at least two editions.")

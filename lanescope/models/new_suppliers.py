@@ -1,62 +1,69 @@
 """The chance that a member starts to buy a product from a listed origin that never supplied it.
 
 A candidate lane joins a member that imports a product with a listed origin that exports it, so a product has at most
-one candidate per member and listed origin. The model learns from the candidates of last year that did open.
+one candidate per member and listed origin. Few lanes open in a year, so the model learns from several past years.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
 from lanescope.functions.keys import LANE
-from lanescope.models.features import lane_histories, value_in
+from lanescope.models.features import lane_histories, traded_in, value_over
 from lanescope.models.logistic import LABEL, fit_probability, held_out_accuracy
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.plans.screening import Screening
 from lanescope.presets import FIRST_COMPLETE_YEAR, REPORT_YEAR
 
 # The number and the value of recent lanes, as logarithms: of the origin's supply of the product, of the member's
-# demand for it, and of all trade on the route between the two.
-INPUTS = ("supply_lanes", "supply_value", "demand_lanes", "demand_value", "route_lanes", "route_value")
+# demand for it, and of all trade on the route between the two. The year follows the drift in how many lanes open.
+INPUTS = ("supply_lanes", "supply_value", "demand_lanes", "demand_value", "route_lanes", "route_value", "t")
 RECENT_YEARS = 3
+TRAINING_YEARS = 4
 PENALTY = 0.0001
 ORIGINS_PER_PRODUCT = 3
 
 
-def candidate_lanes(histories: DataFrame, screening: Screening, known_years: range) -> DataFrame:
-    """The lanes that could open after the known years, described by those years alone.
+def candidate_lanes(screening: Screening, known_years: range, target_years: range) -> DataFrame:
+    """The lanes that could open in each target year ``t``, described only by the years before it.
 
-    ``label`` tells whether a lane opened in the following year; it is false if the histories end before that.
+    ``label`` tells whether a lane did open, and is null for a year beyond the known ones.
     """
-    recent_value = sum(F.col(value_in(year)) for year in known_years[-RECENT_YEARS:])
-    recent = histories.where(recent_value > 0)
-
-    def activity(lanes: DataFrame, name: str, *key: str) -> DataFrame:
-        sizes = F.log1p(F.count("*")).alias(f"{name}_lanes"), F.log1p(F.sum(recent_value)).alias(f"{name}_value")
-        return lanes.groupBy(*key).agg(*sizes)
-
-    supply = activity(screening.index.at_risk(recent), "supply", "exporter_iso3", "k")
-    demand = activity(screening.into_members(recent), "demand", "importer_iso3", "k")
-    routes = activity(screening.into_members(recent), "route", "exporter_iso3", "importer_iso3")
-
-    next_value = value_in(known_years[-1] + 1)
-    outcomes = screening.index.at_risk(screening.into_members(histories)).select(
-        *LANE,
-        (sum(F.col(value_in(year)) for year in known_years) > 0).alias("has_traded"),
-        (F.col(next_value) > 0 if next_value in histories.columns else F.lit(False)).alias(LABEL),
-    )
-    return (
-        supply.join(demand, "k")
+
+    def state_before(year: int) -> Column:
+        past = range(known_years.start, year)
+        return F.struct(
+            F.lit(year).alias("t"),
+            value_over(past[-RECENT_YEARS:]).alias("recent_value"),
+            (value_over(past) > 0).alias("has_traded"),
+            traded_in(year, known_years).alias("opened"),
+        )
+
+    def activity(states: DataFrame, name: str, *key: str) -> DataFrame:
+        sizes = F.log1p(F.count("*")).alias(f"{name}_lanes"), F.log1p(F.sum("recent_value")).alias(f"{name}_value")
+        return states.where(F.col("recent_value") > 0).groupBy("t", *key).agg(*sizes)
+
+    histories = pin(lane_histories(screening.flows(), known_years))
+    yearly_states = [*LANE, F.inline(F.array(*map(state_before, target_years)))]
+    listed = screening.index.at_risk(histories).select(yearly_states)
+    imported = screening.into_members(histories).select(yearly_states)
+    routes = broadcast_if_small(activity(imported, "route", "exporter_iso3", "importer_iso3"))
+    return pin(
+        activity(listed, "supply", "exporter_iso3", "k")
+        .join(activity(imported, "demand", "importer_iso3", "k"), ["t", "k"])
         .where(F.col("exporter_iso3") != F.col("importer_iso3"))
-        .join(broadcast_if_small(routes), ["exporter_iso3", "importer_iso3"], "left")
-        .join(outcomes, list(LANE), "left")
-        .fillna({"route_lanes": 0.0, "route_value": 0.0, "has_traded": False, LABEL: False})
+        .join(screening.into_members(listed), ["t", *LANE], "left")
+        .join(routes, ["t", "exporter_iso3", "importer_iso3"], "left")
+        .fillna({"route_lanes": 0.0, "route_value": 0.0, "has_traded": False, "opened": False})
         .where(~F.col("has_traded"))
+        .select(*LANE, *INPUTS, F.when(F.col("t") <= known_years[-1], F.col("opened")).alias(LABEL))
     )
 
 
-def _histories(screening: Screening, years: range) -> DataFrame:
-    return pin(lane_histories(screening.flows(), years))
+def _fit_for(spark: SparkSession, data_dir: str, known_years: range, year: int) -> tuple[DataFrame, Column]:
+    """The candidates of a year, and their probability as learned from the years before it."""
+    candidates = candidate_lanes(Screening.of(spark, data_dir), known_years, range(year - TRAINING_YEARS, year + 1))
+    return candidates.where(F.col("t") == year), fit_probability(candidates.where(F.col("t") < year), INPUTS, PENALTY)
 
 
 @job
@@ -64,13 +71,10 @@ def next_supplier_prediction(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, first_year: int = FIRST_COMPLETE_YEAR
 ) -> DataFrame:
     """Name the listed origins from which each member is likeliest to start buying each of its products next year."""
-    screening, years = Screening.of(spark, data_dir), range(first_year, year + 1)
-    histories = _histories(screening, years)
-    probability = fit_probability(candidate_lanes(histories, screening, years[:-1]), INPUTS, PENALTY)
+    candidates, probability = _fit_for(spark, data_dir, range(first_year, year + 1), year + 1)
     ranking = Window.partitionBy("importer_iso3", "k").orderBy(F.desc("probability"), "exporter_iso3")
     return (
-        candidate_lanes(histories, screening, years)
-        .select("importer_iso3", "k", "exporter_iso3", F.lit(year + 1).alias("t"), probability.alias("probability"))
+        candidates.select("importer_iso3", "k", "exporter_iso3", "t", probability.alias("probability"))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= ORIGINS_PER_PRODUCT)
     )
@@ -81,7 +85,4 @@ def supplier_model_backtest(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, first_year: int = FIRST_COMPLETE_YEAR
 ) -> DataFrame:
     """Check how well the supplier model would have foreseen this year's new lanes, against ranking by supply alone."""
-    screening, years = Screening.of(spark, data_dir), range(first_year, year + 1)
-    histories = _histories(screening, years)
-    probability = fit_probability(candidate_lanes(histories, screening, years[:-2]), INPUTS, PENALTY)
-    return held_out_accuracy(candidate_lanes(histories, screening, years[:-1]), probability, "supply_value")
+    return held_out_accuracy(*_fit_for(spark, data_dir, range(first_year, year + 1), year), baseline="supply_value")

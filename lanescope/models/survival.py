@@ -1,12 +1,12 @@
 """The chance that a trade lane is still active next year."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
 from lanescope.functions.keys import LANE
 from lanescope.functions.measures import VALUE
-from lanescope.models.features import lane_histories, value_in
+from lanescope.models.features import lane_histories, traded_in, value_in
 from lanescope.models.logistic import LABEL, fit_probability
 from lanescope.operators.materialize import pin
 from lanescope.plans.screening import Screening
@@ -22,12 +22,14 @@ def predict_survival(histories: DataFrame, years: range) -> DataFrame:
     trained on every active lane in each year for which both the year before and the year after are known.
     """
 
-    def lane_years(rows: DataFrame, wanted: range) -> DataFrame:
-        def state(year: int):
-            survived = F.col(value_in(year + 1)) > 0 if year + 1 in years else F.lit(None).cast("boolean")
-            active_before = F.col(value_in(year - 1)) > 0
-            return F.struct(F.col(value_in(year)).alias(VALUE), active_before.alias("active_before"), survived.alias(LABEL))
+    def state(year: int) -> Column:
+        return F.struct(
+            value_in(year).alias(VALUE),
+            traded_in(year - 1, years).alias("active_before"),
+            traded_in(year + 1, years).alias(LABEL),
+        )
 
+    def lane_years(rows: DataFrame, wanted: range) -> DataFrame:
         states = rows.select(*LANE, "at_risk", F.inline(F.array(*map(state, wanted))))
         return states.where(F.col(VALUE) > 0).withColumn("log_value", F.log(VALUE))
 

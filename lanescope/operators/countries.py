@@ -30,10 +30,8 @@ def attach_trade_countries(flows: DataFrame, codes: DataFrame, how: str = "inner
 def alias_offers(countries: DataFrame) -> DataFrame:
     """The non-empty name keys of each country's name, ISO2 and ISO3, with the priority of the row that offers them."""
     priority = LINE_ORDER if LINE_ORDER in countries.columns else "country_code"
-    keys = F.array(name_key("country_name"), name_key("country_iso2"), name_key("country_iso3"))
-    offers = countries.select(
-        F.explode(keys).alias("name_key"), F.col("country_iso3").alias("iso3"), F.col(priority).alias("priority")
-    )
+    names = countries.withColumn("name", F.explode(F.array("country_name", "country_iso2", "country_iso3")))
+    offers = names.select(name_key("name"), "country_iso3", priority).toDF("name_key", "iso3", "priority")
     return offers.where(F.col("name_key") != "")
 
 

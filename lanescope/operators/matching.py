@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ class RuleIndex:
 
 def _chapters_under(code: Column) -> Column:
     """The chapter keys of the products that a code can cover. A single digit covers itself and ten chapters."""
-    widened = F.array(code, *[F.concat(code, F.lit(digit)) for digit in digits])
-    return F.when(F.length(code) < CHAPTER_DIGITS, widened).otherwise(F.array(chapter(code)))
+    ten_chapters = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(code, digit))
+    return F.when(F.length(code) < CHAPTER_DIGITS, F.array_append(ten_chapters, code)).otherwise(F.array(chapter(code)))
 
 
 def _matches(exporter: Column, product: Column) -> Column:

@@ -44,10 +44,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def sized_lookup(table: DataFrame) -> DataFrame:
     """Like :func:`broadcast_if_small`, but without running a job where the size of the table's files settles it."""
+    return F.broadcast(table) if _has_tiny_files(table) else broadcast_if_small(table)
+
+
+def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
+    """Keep a table whose files are tiny in one partition, so that grouping and sorting it need no shuffle."""
+    return table.coalesce(1) if _has_tiny_files(table) else table
+
+
+def _has_tiny_files(table: DataFrame) -> bool:
     stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table):
-        return F.broadcast(table)
-    return broadcast_if_small(table)
+    return stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
 
 
 def _broadcast_limit(table: DataFrame) -> int:

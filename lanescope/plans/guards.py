@@ -35,7 +35,7 @@ def require_rows(**stages: DataFrame) -> None:
 
 def mapped_goods(screening: Screening) -> DataFrame:
     """Every flagged list row, resolved or not, once per code of its good."""
-    return expand_risk_rules(screening.flagged(screening.tables["risk_list"]), good_code_pairs(screening.mapping))
+    return expand_risk_rules(screening.flagged(screening.lookup("risk_list")), good_code_pairs(screening.mapping))
 
 
 def count_stages(screening: Screening, year: int) -> DataFrame:

@@ -19,7 +19,7 @@ from lanescope.operators.countries import (
 )
 from lanescope.operators.exposure import sum_exposure
 from lanescope.operators.matching import RuleIndex
-from lanescope.operators.materialize import sized_lookup
+from lanescope.operators.materialize import sized_lookup, unshuffled_if_tiny
 from lanescope.operators.rules import (
     distinct_risk_rules,
     expand_risk_rules,
@@ -63,7 +63,7 @@ class Screening:
     @cached_property
     def aliases(self) -> DataFrame:
         """The ISO3 of every known name key."""
-        return override_aliases(alias_offers(self.tables["countries"]), self.tables["alias_overrides"])
+        return override_aliases(alias_offers(self.lookup("countries")), self.lookup("alias_overrides"))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -73,28 +73,32 @@ class Screening:
     @cached_property
     def membership(self) -> DataFrame:
         """Each reported ``bloc`` with the ``iso3`` of its members."""
-        return union_bloc_members(self.tables["bloc_members"], self.blocs)
+        return union_bloc_members(self.lookup("bloc_members"), self.blocs)
 
     @cached_property
     def mapping(self) -> DataFrame:
         """The usable rows of the tariff mapping with their name keys and code keys."""
-        return keyed_mapping(self.tables["good_codes"], self.expand_ranges)
+        return keyed_mapping(self.lookup("good_codes"), self.expand_ranges)
 
     @cached_property
     def listed(self) -> DataFrame:
         """The flagged rows of the risk list with their resolved countries."""
-        return resolve_countries(self.flagged(self.tables["risk_list"]), self.aliases)
+        return resolve_countries(self.flagged(self.lookup("risk_list")), self.aliases)
 
     @cached_property
     def rules(self) -> DataFrame:
         """The distinct rules of the risk list with their number of listings."""
-        return distinct_risk_rules(self.rules_of(self.flagged(self.tables["risk_list"])))
+        return distinct_risk_rules(self.rules_of(self.flagged(self.lookup("risk_list"))))
 
     @cached_property
     def index(self) -> RuleIndex:
         """The rules, computed on first use and ready for matching."""
         return RuleIndex(self.rules)
 
+    def lookup(self, name: str) -> DataFrame:
+        """An input table that is usually small, such as a list or a mapping."""
+        return unshuffled_if_tiny(self.tables[name])
+
     def flagged(self, listings: DataFrame) -> DataFrame:
         """The rows of any risk list or edition that count."""
         return filter_flagged_goods(listings, self.flags, self.marker)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanescope.functions.csv_fields import line_body, split_fields, trimmed_content, unquote
+from lanescope.functions.keys import ascii_lower
 from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows, normalize_code_columns
 from lanescope.operators.materialize import broadcast_if_small, pin, with_columns_once
 from lanescope.sources.schemas import SCHEMAS
@@ -94,7 +95,7 @@ def lookup_table(records: DataFrame, name: str) -> DataFrame:
 
     Countries without an integer code or without an ISO3 are left out.
     """
-    header = F.transform("names", lambda column: F.lower(column))
+    header = F.transform("names", ascii_lower)
     columns = [
         F.get("contents", _place(header, field.name)).try_cast(field.dataType).alias(field.name)
         for field in SCHEMAS[name]
