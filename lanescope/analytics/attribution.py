@@ -14,6 +14,7 @@ from lanescope.operators.components import connected_components
 from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import pin
 from lanescope.operators.rules import mark_outermost
+from lanescope.operators.similarity import pairs_within
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
@@ -56,13 +57,7 @@ def claims_on_flows(imports: DataFrame, index: RuleIndex) -> DataFrame:
 
 def overlaps_between_goods(claims: DataFrame) -> DataFrame:
     """The flows that each pair of goods both claim."""
-    later_goods = F.slice("goods", F.col("place") + 2, F.size("goods"))
-    return (
-        claims.select("*", F.posexplode("goods").alias("place", "good_a"))
-        .withColumn("good_b", F.explode(later_goods))
-        .groupBy("good_a", "good_b")
-        .agg(*recounted_totals())
-    )
+    return pairs_within(claims, "goods", "good_a", "good_b").groupBy("good_a", "good_b").agg(*recounted_totals())
 
 
 def families_of_goods(claims: DataFrame) -> DataFrame:
@@ -81,7 +76,7 @@ def families_of_goods(claims: DataFrame) -> DataFrame:
 
 @job
 def exposure_counted_once(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Give each member's exposure with every flow counted once, as a share of its imports and beside the reported one."""
+    """Give each member's exposure with every flow counted once, beside its imports and its per-rule total."""
     screening = Screening.of(spark, data_dir)
     return count_flows_once(screening.imports(year), screening.rules)
 

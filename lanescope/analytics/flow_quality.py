@@ -16,11 +16,10 @@ from lanescope.sources.tables import literal_table, read_table
 
 def account_for_flows(screening: Screening, year: int) -> DataFrame:
     """All raw flows counted and summed under the first step of the screening that drops them, or as matched."""
-    origins = screening.index.rules().select(F.col("origin_iso3").alias("iso3"))
     flows = normalize_code_columns(convert_units(screening.tables["trade_flows"]), k="k")
     flows = attach_trade_countries(flows, screening.country_codes, "left")
     flows = flag_countries(flows, "importer_iso3", screening.members, "to_member")
-    flows = flag_countries(flows, "exporter_iso3", origins, "from_origin")
+    flows = flag_countries(flows, "exporter_iso3", screening.index.origins(), "from_origin")
     outcomes = {
         "other_year": ~F.col("t").eqNullSafe(year),
         "blank_code": F.col("k") == "",

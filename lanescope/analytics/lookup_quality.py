@@ -27,7 +27,7 @@ def find_gaps(screening: Screening, year: int) -> DataFrame:
     mapped = screening.mapping.select("good_norm")
     traders = tables["trade_flows"].select(F.explode(F.array("i", "j")).alias("country_code")).dropna()
     matched_rules = screening.index.match(screening.flows(year)).select(*RULE).distinct()
-    idle_rules = screening.index.rules().select(*RULE).join(matched_rules, list(RULE), "left_anti")
+    idle_rules = screening.rules.select(*RULE).join(matched_rules, list(RULE), "left_anti")
     gaps = {
         "good_without_code": goods.join(mapped, name_key("good") == F.col("good_norm"), "left_anti"),
         "origin_not_in_countries": listed_origins(screening.listed).join(known, "iso3", "left_anti"),

@@ -100,7 +100,7 @@ def supplier_concentration(spark: SparkSession, data_dir: str, year: int = REPOR
 
 @job
 def origin_market_dependence(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Show how much each listed origin depends on the EU and EEA markets for each good, and so what leverage they have."""
+    """Show how much each listed origin depends on the EU and EEA markets for each good, which is their leverage."""
     dependence = measure_market_dependence(Screening.of(spark, data_dir), year)
     return dependence.withColumn("eea_share", ratio("eea_value_usd", "world_value_usd"))
 

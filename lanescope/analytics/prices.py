@@ -7,7 +7,7 @@ from lanescope.catalog import job
 from lanescope.functions.keys import LANE, heading
 from lanescope.functions.measures import VALUE, WEIGHT, counted_totals, is_priced, ratio, total, total_weight, totals
 from lanescope.operators.matching import RuleIndex
-from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.materialize import KeySet, broadcast_if_small, pin
 from lanescope.operators.ordering import exact_medians
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
@@ -49,8 +49,7 @@ def impute_weights(flows: DataFrame, donors: DataFrame) -> DataFrame:
     subtotals = pin(flows.groupBy("importer_iso3", *gap_source).agg(*counted_totals()))
     gaps = subtotals.where(F.col("k").isNotNull())
 
-    needed = with_unit_values(donors).join(broadcast_if_small(gaps.select("k").distinct()), "k", "left_semi")
-    needed = pin(needed.select("exporter_iso3", "k", "unit_value"))
+    needed = pin(KeySet(gaps, ["k"]).keep(with_unit_values(donors)).select("exporter_iso3", "k", "unit_value"))
     own = exact_medians(needed, ["exporter_iso3", "k"], "unit_value").withColumnRenamed("median", "own_price")
     world = exact_medians(needed, ["k"], "unit_value").withColumnRenamed("median", "world_price")
     estimate = F.col(VALUE) / F.coalesce("own_price", "world_price")

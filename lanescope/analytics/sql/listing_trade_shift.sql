@@ -1,5 +1,7 @@
 -- uses: all_listings, flows_by_good
-WITH pairs AS (SELECT origin_iso3, good_norm, min(edition_year) AS listed_year FROM all_listings WHERE flagged GROUP BY ALL)
+WITH pairs AS (
+    SELECT origin_iso3, good_norm, min(edition_year) AS listed_year FROM all_listings WHERE flagged GROUP BY ALL
+)
 SELECT origin_iso3, pairs.good_norm, listed_year,
        coalesce(sum(value_usd) FILTER (to_member AND t < listed_year), 0)::BIGINT AS member_before_usd,
        coalesce(sum(value_usd) FILTER (to_member AND t = listed_year), 0)::BIGINT AS member_after_usd,

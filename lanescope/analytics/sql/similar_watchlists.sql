@@ -1,4 +1,3 @@
--- Every pair of watchlists with a similarity of 0.8 or more. The job may miss about one such pair in a thousand.
 -- uses: watchlist_rules
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY watchlist_id) AS size FROM watchlist_rules)
 SELECT a.watchlist_id AS watchlist_a, b.watchlist_id AS watchlist_b, count(*) AS shared_rules,

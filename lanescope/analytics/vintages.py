@@ -50,10 +50,10 @@ def accumulate_vintages(changes: DataFrame, vintages: DataFrame) -> DataFrame:
         F.sum(VALUE).over(so_far).alias("total_value_usd"),
         F.sum(WEIGHT).over(so_far).cast(SUMMED_AMOUNT_TYPE).alias("total_weight_metric_tons"),
     )
-    months = F.sequence("since", "until", F.make_ym_interval(months=F.lit(1)))
+    months = F.explode(F.sequence("since", "until", F.make_ym_interval(months=F.lit(1))))
     return (
         levels.where((F.col("matches") > 0) & (F.col("since") <= F.col("until")))
-        .select(F.explode(months).alias("vintage_month"), "importer_iso3", "total_value_usd", "total_weight_metric_tons")
+        .select(months.alias("vintage_month"), "importer_iso3", "total_value_usd", "total_weight_metric_tons")
         .join(vintages, "vintage_month", "left_semi")
     )
 

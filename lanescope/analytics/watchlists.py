@@ -19,7 +19,7 @@ from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.tables import read_table
 
-MIN_SIMILARITY = 0.8
+SIMILAR_PERCENT = 80
 
 _CODE = ["origin_iso3", "hs_code"]
 _SOURCE = ["exporter_iso3", "k"]
@@ -103,5 +103,5 @@ def minimal_watch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rule sets that share at least 80 percent of their rules, so that they can be kept as one."""
     rules = compile_watchlists(read_table(spark, data_dir, "watch_rules"))
-    pairs = similar_sets(rules, "watchlist_id", MIN_SIMILARITY)
+    pairs = similar_sets(rules, "watchlist_id", SIMILAR_PERCENT)
     return pairs.toDF("watchlist_a", "watchlist_b", "shared_rules", "similarity")

@@ -10,33 +10,30 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r'[^,"]*+'
 
 
 def line_body(line: Column) -> Column:
     """A line without a leading byte-order mark and without a trailing carriage return."""
-    mark = line.startswith(BYTE_ORDER_MARK).cast("int")
-    carriage_return = line.endswith("\r").cast("int")
-    return line.substr(mark + 1, F.length(line) - mark - carriage_return)
+    line = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(body: Column, padded: bool = False) -> Column:
-    """The fields of a line, still quoted, or null if its quoting is broken. ``padded`` allows spaces around quotes."""
-    quoted = f" *+{_QUOTED} *+" if padded else _QUOTED
-    field = f"({quoted}|{_PLAIN}),"
+    """The fields of a line without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled.
+
+    ``padded`` allows spaces around a quoted field.
+    """
+    spaces = " *+" if padded else ""
+    well_formed = rf'\A(?:(?:{spaces}"{_IN_QUOTES}"{spaces}|{_PLAIN}),)*+\z'
+    field = rf'(?:{spaces}")?+((?<="){_IN_QUOTES}|{_PLAIN})(?:"{spaces})?+,'
     terminated = F.concat(body, F.lit(","))
     return F.when(~body.contains('"'), F.split(body, ",")).when(
-        terminated.rlike(rf"\A(?:{field})*+\z"), F.regexp_extract_all(terminated, F.lit(field), 1)
+        terminated.rlike(well_formed), F.regexp_extract_all(terminated, F.lit(field), 1)
     )
 
 
-def unquote(field: Column) -> Column:
-    """The content of a field: outer quotes removed and doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def trimmed_content(field: Column) -> Column:
-    """The content of a field without spaces around it, inside or outside its quotes."""
-    return F.trim(unquote(F.trim(field)))
+def field_text(field: Column) -> Column:
+    """The text that a split field stands for, with doubled quotes made single; null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

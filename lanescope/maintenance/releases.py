@@ -10,13 +10,13 @@ from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import totals
 from lanescope.operators.cleaning import convert_units, keyed_flows, years_in
-from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.materialize import KeySet, pin
 from lanescope.sources.deliveries import check_trade_lines, delivered_flows
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.tables import read_table
 from lanescope.sources.workspace import output_folder
 
-SLICE = ["t", "i"]
+SLICE = ("t", "i")
 
 
 def read_release(trade_lines: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
 
     Both sides are stacked and summed together, which takes one shuffle where two sums and a join would take more.
     """
-    restated = keyed_flows(stored.join(_slices(release), SLICE, "left_semi"))
+    restated = keyed_flows(KeySet(release, SLICE).keep(stored))
     stacked = restated.withColumn("side", F.lit("old")).unionByName(release.withColumn("side", F.lit("new")))
     sums = {
         f"{side}_{amount}": F.sum(F.when(F.col("side") == side, F.col(amount)))
@@ -51,14 +51,10 @@ def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
 def replace_slices(store: StoredTable, release: DataFrame) -> None:
     """Swap the release's slices into a store kept by year, all in one commit. Other years are not rewritten."""
     years = years_in(release)
-    kept = store.read().where(F.col("t").isin(years)).join(_slices(release), SLICE, "left_anti")
+    kept = KeySet(release, SLICE).exclude(store.read().where(F.col("t").isin(years)))
     store.replace_partitions(kept.unionByName(release.withColumn("replaced", F.lit(True))), years)
 
 
-def _slices(release: DataFrame) -> DataFrame:
-    return broadcast_if_small(release.select(*SLICE).distinct())
-
-
 @job
 def release_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a delivered release would add, remove and change in the stored flows, before it is accepted."""

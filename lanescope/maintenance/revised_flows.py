@@ -7,7 +7,7 @@ from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import AMOUNT_TYPE
 from lanescope.operators.cleaning import keyed_flows, years_in
-from lanescope.operators.materialize import broadcast_if_small
+from lanescope.operators.materialize import KeySet, broadcast_if_small
 from lanescope.operators.ordering import BLOCK, POSITION, sorted_blocks
 from lanescope.operators.revisions import (
     PUBLICATION_ORDER,
@@ -67,10 +67,9 @@ def extend_history(table: StoredTable, feed: DataFrame) -> None:
         return
     years = years_in(arrived)
     stored = table.read().where(F.col("t").isin(years))
-    keys = broadcast_if_small(arrived.select(*FLOW_KEY).distinct())
-    reopened = stored.join(keys, list(FLOW_KEY), "left_semi").select(*arrived.columns)
-    untouched = stored.join(keys, list(FLOW_KEY), "left_anti")
-    table.replace_partitions(untouched.unionByName(validity_periods(reopened.unionByName(arrived))), years)
+    revised = KeySet(arrived, FLOW_KEY)
+    recomputed = validity_periods(revised.keep(stored).select(*arrived.columns).unionByName(arrived))
+    table.replace_partitions(revised.exclude(stored).unionByName(recomputed), years)
 
 
 @job

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import VALUE, WEIGHT
-from lanescope.operators.cleaning import filter_years, keyed_flows, years_in
+from lanescope.operators.cleaning import convert_units, filter_years, keyed_flows, years_in
 from lanescope.operators.countries import attach_trade_countries
 from lanescope.operators.exposure import EXPOSURE_KEY, sum_exposure
-from lanescope.operators.materialize import broadcast_if_small
+from lanescope.operators.materialize import KeySet, pin
 from lanescope.operators.revisions import latest_versions, revised_versions, usable_revisions
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
@@ -48,15 +48,14 @@ def refreshed_exposure(stored: DataFrame, screening: Screening, year: int) -> Da
     Only the pairs of countries with a revision that bears on exposure are computed again, from their flows and not
     from differences, so a second refresh changes nothing.
     """
-    pair = ["importer_iso3", "exporter_iso3"]
     feed = usable_revisions(filter_years(screening.tables["flow_revisions"], year))
-    latest = broadcast_if_small(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
-    pairs = broadcast_if_small(attach_trade_countries(latest, screening.country_codes).select(*pair).distinct())
-    flows = keyed_flows(filter_years(screening.tables["trade_flows"], year))
+    latest = pin(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
+    latest = attach_trade_countries(latest, screening.country_codes)
+    pairs = KeySet(latest, ["importer_iso3", "exporter_iso3"])
+    flows = pairs.keep(screening.bearing_on_exposure(keyed_flows(filter_years(screening.tables["trade_flows"], year))))
     upserts = latest.where(~F.col("deleted")).select(*flows.columns)
-    current = screening.clean(flows.join(latest, list(FLOW_KEY), "left_anti").unionByName(upserts))
-    recomputed = sum_exposure(screening.index.match(current.join(pairs, pair, "left_semi")))
-    return stored.join(pairs, pair, "left_anti").unionByName(recomputed)
+    current = convert_units(KeySet(latest, FLOW_KEY).exclude(flows).unionByName(upserts))
+    return pairs.exclude(stored).unionByName(sum_exposure(screening.index.match(current)))
 
 
 def compare_exposure(old: DataFrame, new: DataFrame) -> DataFrame:

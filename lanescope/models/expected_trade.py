@@ -20,12 +20,12 @@ from lanescope.operators.materialize import pin, sized_lookup
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
-# The effects are fixed only up to constants. Directions this much weaker than the strongest are those constants.
+# The effects are fixed only up to constants. Those show as directions weaker than this; the strongest is 2 at most.
 _RANK_TOLERANCE = 1e-10
 
 
 def expected_values(lanes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fit the model to pinned lanes by least squares, and add ``expected_value_usd`` to some ``wanted`` ones of them."""
+    """Fit the model to pinned lanes by least squares, and add ``expected_value_usd`` to the ``wanted`` ones."""
     effects = sized_lookup(_country_effects(lanes))
 
     def with_country_part(rows: DataFrame) -> DataFrame:
@@ -45,29 +45,35 @@ def _term(end: str) -> Column:
 
 
 def _country_effects(lanes: DataFrame) -> DataFrame:
-    """The ``effect`` of every ``term``. What is fetched has at most one row per pair of terms."""
+    """The ``effect`` of every ``term``. The sums that are fetched have at most one row per pair of terms."""
+    spark = lanes.sparkSession
+    terms = pin(_terms_by_product(lanes))
+    sums = (
+        terms.groupBy("term").agg(F.sum("lanes").alias("lanes"), F.sum("excess").alias("excess")),
+        lanes.groupBy(_term("exporter").alias("column_a"), _term("importer").alias("column_b")).count(),
+        column_products(terms, ["k"], "term", "loading"),
+    )
+    totals, routes, absorbed = map(pa.Table.to_pandas, run_together(spark, [table.toArrow for table in sums]))
+    totals = totals.set_index("term").sort_index()
+    names = totals.index
+    matrix = np.diag(totals["lanes"]) + _symmetric(routes, "count", names) - _symmetric(absorbed, "product", names)
+    effects = _solve(matrix, totals["excess"].to_numpy(), totals["lanes"].to_numpy())
+    return spark.createDataFrame(pa.table({"term": pa.array(names, pa.string()), "effect": effects}))
+
+
+def _terms_by_product(lanes: DataFrame) -> DataFrame:
+    """Each term's lanes of each product, how far their log values exceed the product's mean, and their loading."""
     product = Window.partitionBy("k")
     # Every lane stands under two terms, so a product's sums over its terms count each lane twice.
     product_lanes = F.sum("lanes").over(product) / 2
     product_mean = F.sum("log_sum").over(product) / F.sum("lanes").over(product)
-    terms = pin(
+    return (
         lanes.withColumn("term", F.explode(F.array(_term("exporter"), _term("importer"))))
         .groupBy("k", "term")
         .agg(F.count("*").alias("lanes"), F.sum(F.log(VALUE)).alias("log_sum"))
         .withColumn("loading", F.col("lanes") / F.sqrt(product_lanes))
         .withColumn("excess", F.col("log_sum") - F.col("lanes") * product_mean)
     )
-    sums = [
-        terms.groupBy("term").agg(F.sum("lanes").alias("lanes"), F.sum("excess").alias("excess")),
-        lanes.groupBy(_term("exporter").alias("column_a"), _term("importer").alias("column_b")).count(),
-        column_products(terms, ["k"], "term", "loading"),
-    ]
-    totals, pairs, absorbed = (table.to_pandas() for table in run_together(lanes.sparkSession, [s.toArrow for s in sums]))
-    totals = totals.set_index("term").sort_index()
-    matrix = np.diag(totals["lanes"]) + _symmetric(pairs, "count", totals.index) - _symmetric(absorbed, "product", totals.index)
-    effects = _solve(matrix, totals["excess"].to_numpy(), totals["lanes"].to_numpy())
-    table = pa.table({"term": pa.array(totals.index, pa.string()), "effect": effects})
-    return lanes.sparkSession.createDataFrame(table)
 
 
 def _symmetric(cells: pd.DataFrame, value: str, terms: pd.Index) -> np.ndarray:

@@ -11,9 +11,10 @@ from lanescope.catalog import job
 from lanescope.functions.keys import covering_codes
 from lanescope.functions.measures import VALUE, WEIGHT, is_weighed, ratio, total
 from lanescope.models.logistic import LABEL, fit_probability, held_out_accuracy
+from lanescope.operators.cleaning import years_in
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.operators.ordering import number_rows
-from lanescope.operators.rules import good_code_pairs, is_flagged
+from lanescope.operators.rules import is_flagged, outermost_codes
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
@@ -30,79 +31,80 @@ INPUTS = (
 )
 PENALTY = 0.001
 
-_SUMS = ("exports", "weighed_exports", "tons")
 
-
-def yearly_exports(flows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every country's exports of every mapped good per year, a flow counted once per good."""
-    sources = flows.where(F.col(VALUE) > 0).groupBy(F.col("exporter_iso3").alias("origin_iso3"), "k", "t").agg(
+def exports_by_good(flows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every country's exports of every mapped good, as a map ``trade`` from the year to that year's sums."""
+    codes = broadcast_if_small(outermost_codes(mapping, "good_norm"))
+    sums = F.struct(
         total().alias("exports"),
         total(where=is_weighed()).alias("weighed_exports"),
-        total(WEIGHT, where=is_weighed()).alias("tons"),
+        total(F.col(WEIGHT).cast("double"), where=is_weighed()).alias("tons"),
     )
     return (
-        sources.withColumn("hs_code", F.explode(covering_codes("k")))
-        .join(broadcast_if_small(pairs), "hs_code")
-        .drop("hs_code")
-        .distinct()
-        .groupBy(*PAIR, "t")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+        flows.where(F.col(VALUE) > 0)
+        .withColumn("hs_code", F.explode(covering_codes("k")))
+        .join(codes, "hs_code")
+        .groupBy(F.col("exporter_iso3").alias("origin_iso3"), "good_norm", "t")
+        .agg(sums.alias("sums"))
+        .groupBy(*PAIR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("t", "sums"))).alias("trade"))
     )
 
 
 def listing_examples(screening: Screening, last_trade_year: int) -> tuple[DataFrame, list[int]]:
     """The examples of all editions, and the editions' years. The newest edition's examples have no label yet."""
     editions = screening.lookup("risk_editions")
-    years = editions.agg(F.sort_array(F.collect_set("edition_year"))).first()[0]
+    years = years_in(editions, "edition_year")
     if len(years) < 2:
         raise ValueError("Learning what gets listed needs at least two editions.")
     flagged_in = F.when(is_flagged(screening.flags, screening.marker), F.col("edition_year"))
     records = screening.rules_of(editions).groupBy(*PAIR).agg(
         F.collect_set("edition_year").alias("mentioned_in"), F.collect_set(flagged_in).alias("flagged_in")
     )
-    exports = yearly_exports(screening.flows(), good_code_pairs(screening.mapping))
-    trade = exports.groupBy(*PAIR).agg(F.map_from_entries(F.collect_list(F.struct("t", F.struct(*_SUMS)))).alias("trade"))
-    states = records.join(trade, PAIR, "full").select("*", F.posexplode(F.lit(years)).alias("edition_no", "edition_year"))
-    described = _with_standing(_with_trade(states, last_trade_year), F.get(F.lit(years), F.col("edition_no") + 1))
-    examples = described.where(~F.col("flagged") & (F.col("export_value_usd") > 0))
-    return pin(examples.select(*PAIR, "edition_year", "export_value_usd", *INPUTS, LABEL)), years
-
+    pairs = records.join(exports_by_good(screening.flows(), screening.mapping), PAIR, "full")
+    described = _among_peers(_at_each_edition(pairs, years, last_trade_year))
+    examples = described.where(~F.col("flagged") & (F.col("exports") > 0))
+    return pin(examples.select(*PAIR, "edition_year", "exports", *INPUTS, LABEL)), years
 
-def _with_trade(states: DataFrame, last_trade_year: int) -> DataFrame:
-    """Describe each pair's exports in the edition's year and the one before, or in the last two years of trade."""
-    year = F.least("edition_year", F.lit(last_trade_year))
 
-    def amount(name: str, years_back: int) -> Column:
-        return F.coalesce(F.try_element_at("trade", year - years_back)[name], F.lit(0))
+def _at_each_edition(pairs: DataFrame, years: list[int], last_trade_year: int) -> DataFrame:
+    """Each pair's own state at each edition. A mention on the list may be for child labor alone.
 
-    own = {name: amount(name, 0) + amount(name, 1) for name in _SUMS}
-    world = {name: F.sum(own[name]).over(Window.partitionBy("edition_year", "good_norm")) for name in _SUMS}
-    own_price, world_price = (ratio(sums["weighed_exports"], sums["tons"]) for sums in (own, world))
-    return states.withColumns(
-        {
-            "export_value_usd": own["exports"],
-            "log_exports": F.log1p(own["exports"]),
-            "growth": ratio(amount("exports", 0) - amount("exports", 1), own["exports"]),
-            "world_share": ratio(own["exports"], world["exports"]),
-            "price_gap": F.coalesce(F.log(own_price / world_price), F.lit(0.0)),
-        }
-    )
+    Its trade is that of the edition's year and the one before, or of the last two years of trade.
+    """
+    edition = F.col("edition_year")
 
+    def includes(editions: str, year: Column) -> Column:
+        return F.array_contains(F.coalesce(editions, F.array()), year)
 
-def _with_standing(states: DataFrame, next_edition: Column) -> DataFrame:
-    """Describe what the list says about each pair, its origin and its good. A mention may be for child labor alone."""
+    def amount(name: str, years_back: int) -> Column:
+        year = F.least(edition, F.lit(last_trade_year)) - years_back
+        return F.coalesce(F.try_element_at("trade", year)[name], F.lit(0))
+
+    return pairs.select("*", F.posexplode(F.lit(years)).alias("edition_no", "edition_year")).select(
+        *PAIR,
+        edition,
+        *[(amount(name, 0) + amount(name, 1)).alias(name) for name in ("exports", "weighed_exports", "tons")],
+        (amount("exports", 0) - amount("exports", 1)).alias("rise"),
+        includes("flagged_in", edition).alias("flagged"),
+        includes("mentioned_in", edition).alias("mentioned"),
+        F.coalesce(F.array_min("flagged_in") < edition, F.lit(False)).alias("flagged_earlier"),
+        includes("flagged_in", F.get(F.lit(years), F.col("edition_no") + 1)).alias(LABEL),
+    )
 
-    def includes(editions: str, edition: Column) -> Column:
-        return F.array_contains(F.coalesce(editions, F.array()), edition)
 
-    edition = F.col("edition_year")
-    return states.withColumn("flagged", includes("flagged_in", edition)).withColumns(
+def _among_peers(states: DataFrame) -> DataFrame:
+    """Add the inputs that set a pair against the other origins of its good and the other goods of its origin."""
+    good, origin = (Window.partitionBy("edition_year", name) for name in ("good_norm", "origin_iso3"))
+    world_price = ratio(F.sum("weighed_exports").over(good), F.sum("tons").over(good))
+    return states.withColumns(
         {
-            "mentioned": includes("mentioned_in", edition),
-            "flagged_earlier": F.coalesce(F.array_min("flagged_in") < edition, F.lit(False)),
-            "origin_listings": F.log1p(F.count_if("flagged").over(Window.partitionBy(edition, "origin_iso3"))),
-            "good_listings": F.log1p(F.count_if("flagged").over(Window.partitionBy(edition, "good_norm"))),
-            LABEL: includes("flagged_in", next_edition),
+            "log_exports": F.log1p("exports"),
+            "growth": ratio("rise", "exports"),
+            "world_share": ratio("exports", F.sum("exports").over(good)),
+            "price_gap": F.coalesce(F.log(ratio("weighed_exports", "tons") / world_price), F.lit(0.0)),
+            "good_listings": F.log1p(F.count_if("flagged").over(good)),
+            "origin_listings": F.log1p(F.count_if("flagged").over(origin)),
         }
     )
 
@@ -113,7 +115,8 @@ def listing_likelihood(spark: SparkSession, data_dir: str, year: int = REPORT_YE
     examples, editions = listing_examples(Screening.of(spark, data_dir), year)
     is_newest = F.col("edition_year") == editions[-1]
     likelihood = fit_probability(examples.where(~is_newest), INPUTS, PENALTY).alias("likelihood")
-    scored = examples.where(is_newest).select(*PAIR, "edition_year", "export_value_usd", "mentioned", likelihood)
+    exports = F.col("exports").alias("recent_exports_usd")
+    scored = examples.where(is_newest).select(*PAIR, "edition_year", exports, "mentioned", likelihood)
     return number_rows(scored, [F.desc("likelihood"), *PAIR])
 
 

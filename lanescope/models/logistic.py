@@ -13,8 +13,13 @@ from lanescope.operators.materialize import pin
 LABEL = "label"
 
 
-def fit_probability(examples: DataFrame, inputs: Sequence[str], penalty: float = 0.0, tolerance: float = 1e-6) -> Column:
-    """Fit the boolean ``label`` to the input columns, and return its probability for any table with those columns."""
+def fit_probability(examples: DataFrame, inputs: Sequence[str], penalty: float = 0, tolerance: float = 1e-6) -> Column:
+    """Fit the boolean ``label`` to the input columns, and return its probability for any table with those columns.
+
+    The probability is null if there is no example to learn from.
+    """
+    if examples.isEmpty():
+        return F.lit(None).cast("double")
     features = array_to_vector(F.array(*[F.col(name).cast("double") for name in inputs]))
     training = examples.select(features.alias("features"), F.col(LABEL).cast("double"))
     model = LogisticRegression(family="binomial", regParam=penalty, tol=tolerance, maxIter=200).fit(training)
@@ -25,9 +30,15 @@ def fit_probability(examples: DataFrame, inputs: Sequence[str], penalty: float =
 def held_out_accuracy(held_out: DataFrame, probability: Column, baseline: str) -> DataFrame:
     """One row on labelled examples that a model has not seen: their numbers, and the area under the ROC curve.
 
-    ``baseline_auc`` is the same area when the examples are ranked by the ``baseline`` column alone.
+    ``baseline_auc`` is the same area when the examples are ranked by the ``baseline`` column alone. An area is null
+    unless both labels occur.
     """
     scores = {"model_auc": probability, "baseline_auc": F.col(baseline).cast("double")}
     scored = pin(held_out.withColumns(scores).select(F.col(LABEL).cast("double"), *scores))
-    areas = [F.lit(BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(scored)).alias(name) for name in scores]
-    return scored.agg(F.count("*").alias("examples"), F.count_if(F.col(LABEL) == 1).alias("positives"), *areas)
+    examples, positives = F.count("*"), F.count_if(F.col(LABEL) == 1)
+
+    def area(score: str) -> Column:
+        measured = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(scored.dropna(subset=score))
+        return F.when((positives > 0) & (positives < F.count(score)), measured).alias(score)
+
+    return scored.agg(examples.alias("examples"), positives.alias("positives"), *map(area, scores))

@@ -51,6 +51,6 @@ def format_measures(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     return table.withColumns({name: whole_number_text(name) for name in columns if name in table.columns})
 
 
-def years_in(rows: DataFrame) -> list[int]:
-    """The years that occur in a table, ascending. They name the partitions that an update has to rewrite."""
-    return rows.agg(F.sort_array(F.collect_set("t"))).first()[0]
+def years_in(rows: DataFrame, column: str = "t") -> list[int]:
+    """The distinct years of a table, ascending, such as those whose partitions an update has to rewrite."""
+    return sorted(year for (year,) in rows.select(column).distinct().collect() if year is not None)

@@ -35,9 +35,9 @@ class RuleIndex:
         matching = self._rules.where(_matches(F.col(origin).outer(), F.col("k").outer()))
         return flows.withColumn(name, matching.exists())
 
-    def rules(self) -> DataFrame:
-        """The rules as they were computed. Those with a one-digit code come several times."""
-        return self._rules.drop("_chapter")
+    def origins(self) -> DataFrame:
+        """The ``iso3`` of every rule's origin, repeats included."""
+        return self._rules.select(F.col("origin_iso3").alias("iso3"))
 
 
 def _chapters_under(code: Column) -> Column:

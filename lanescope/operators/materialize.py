@@ -1,5 +1,7 @@
 """Computing a table once, and choosing a join strategy from its measured size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -61,6 +63,22 @@ def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+class KeySet:
+    """The distinct keys of one table, for filtering larger ones. While the keys are few, those are not shuffled."""
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        self._key = list(key)
+        self._keys = broadcast_if_small(table.select(*key).distinct())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return rows.join(self._keys, self._key, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set, those with a null in it included."""
+        return rows.join(self._keys, self._key, "left_anti")
+
+
 def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

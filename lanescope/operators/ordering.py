@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanescope.operators.materialize import broadcast_if_small, pin, pin_and_count
+from lanescope.operators.materialize import KeySet, broadcast_if_small, pin, pin_and_count
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -85,9 +85,9 @@ def exact_medians(
     median = F.median(value).alias("median")
     if not large_count:
         return rows.groupBy(*group).agg(median)
-    large = broadcast_if_small(large)
-    ordinary = rows.join(large, list(group), "left_anti").groupBy(*group).agg(median)
-    return ordinary.unionByName(_medians_by_sorting(rows.join(large, list(group), "left_semi"), group, value))
+    large_groups = KeySet(large, group)
+    ordinary = large_groups.exclude(rows).groupBy(*group).agg(median)
+    return ordinary.unionByName(_medians_by_sorting(pin(large_groups.keep(rows)), group, value))
 
 
 def _medians_by_sorting(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lanescope.functions.keys import FLOW_KEY, has_digit
 from lanescope.functions.measures import SUMMED_AMOUNT_TYPE, VALUE, WEIGHT, to_usd
 from lanescope.functions.times import further_apart_than
 from lanescope.operators.cleaning import keyed_flows
-from lanescope.operators.materialize import broadcast_if_small
+from lanescope.operators.materialize import KeySet, pin
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -89,5 +89,5 @@ def apply_versions(current: DataFrame, arrived: DataFrame) -> DataFrame:
     only pass a join against the revised keys, and are not shuffled while those are few enough to broadcast.
     """
     was_revised = F.col("revision_id").isNotNull()
-    winners = broadcast_if_small(latest_versions(current.where(was_revised).unionByName(arrived)))
-    return current.where(~was_revised).join(winners, list(FLOW_KEY), "left_anti").unionByName(winners)
+    winners = pin(latest_versions(current.where(was_revised).unionByName(arrived)))
+    return KeySet(winners, FLOW_KEY).exclude(current.where(~was_revised)).unionByName(winners)

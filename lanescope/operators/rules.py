@@ -80,7 +80,21 @@ def mark_outermost(rules: DataFrame, *scope: str) -> DataFrame:
     ``is_outermost`` marks exactly one rule with that code. A flow that matches any rule of a scope thus matches
     exactly one marked rule, so flows can be counted once without a shuffle to remove their repeats.
     """
-    in_code_order = Window.partitionBy("origin_iso3", *scope).orderBy("hs_code")
+    return _mark_outermost(rules, "origin_iso3", *scope)
+
+
+def outermost_rules(rules: DataFrame, *scope: str) -> DataFrame:
+    """The fewest rules that match the same flows as all of them, and no flow twice within one scope."""
+    return outermost_codes(rules, "origin_iso3", *scope)
+
+
+def outermost_codes(codes: DataFrame, *scope: str) -> DataFrame:
+    """Each scope's distinct values of ``hs_code`` that no shorter one covers."""
+    return _mark_outermost(codes, *scope).where("is_outermost").select(*scope, "hs_code")
+
+
+def _mark_outermost(rules: DataFrame, *scope: str) -> DataFrame:
+    in_code_order = Window.partitionBy(*scope).orderBy("hs_code")
     earlier = in_code_order.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max(F.concat("hs_code", F.lit(_PAST_DIGITS))).over(earlier)
     covered = F.coalesce(F.col("_reach") > F.col("hs_code"), F.lit(False))
@@ -90,9 +104,3 @@ def mark_outermost(rules: DataFrame, *scope: str) -> DataFrame:
         (~covered).alias("is_outermost"),
         F.when(covered, covering_code).otherwise(F.col("hs_code")).alias("outermost_code"),
     )
-
-
-def outermost_rules(rules: DataFrame, *scope: str) -> DataFrame:
-    """The fewest rules that match the same flows as all of them, and no flow twice within one scope."""
-    marked = mark_outermost(rules.select("origin_iso3", "hs_code", *scope), *scope)
-    return marked.where("is_outermost").drop("is_outermost", "outermost_code")

@@ -3,11 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanescope.operators.materialize import pin
-
-# Two sets with a similarity of 0.8 agree in at least one band with a probability of 99.9 percent.
-BANDS = 18
-HASHES_PER_BAND = 5
+from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.ordering import running_totals
 
 
 def nearest_texts(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
@@ -36,8 +33,9 @@ def nearest_texts(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataF
     compared = probes.join(cut, ["length", "piece_no", "piece"]).select(
         "text", "nearest", F.levenshtein("text", "nearest", max_edits).alias("distance")
     )
-    best = compared.where(F.col("distance") >= 0).groupBy("text").agg(F.min(F.struct("distance", "nearest")).alias("best"))
-    return best.select("text", "best.nearest", "best.distance")
+    best = F.min(F.struct("distance", "nearest")).alias("best")
+    within_reach = compared.where(F.col("distance") >= 0)
+    return within_reach.groupBy("text").agg(best).select("text", "best.nearest", "best.distance")
 
 
 def _piece(text: Column, pieces: int, shift: Column) -> Column:
@@ -46,33 +44,37 @@ def _piece(text: Column, pieces: int, shift: Column) -> Column:
     return text.substr(F.greatest(start + shift, F.lit(0)) + 1, end - start)
 
 
-def similar_sets(elements: DataFrame, set_id: str, threshold: float) -> DataFrame:
-    """Pairs ``set_a`` < ``set_b`` whose Jaccard ``similarity`` reaches the threshold, with their ``shared`` elements.
+def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFrame:
+    """All pairs ``set_a`` < ``set_b`` with a Jaccard ``similarity`` of at least ``min_percent``, and what they share.
 
     ``elements`` has distinct rows of a set's id and the columns of one element. Equal sets are found by fingerprint,
-    and only one of each kind goes on, so a mass of copies adds no comparisons. Those are paired by MinHash bands, and
-    every candidate pair is counted exactly. The bands are tuned for thresholds from 0.8 up.
+    and only one of each kind goes on, so a mass of copies adds no comparisons. Two kinds are compared only if they
+    have a signature in common, which every similar pair has.
     """
+    if not 50 < min_percent <= 100:
+        raise ValueError("The signatures find all pairs only for a similarity above 50 percent.")
     element = [name for name in elements.columns if name != set_id]
-    elements = pin(elements.withColumnRenamed(set_id, "set"))
-    signed = pin(elements.groupBy("set").agg(*_signature(element)))
-    kinds = signed.groupBy("size", "fingerprint", "bands").agg(F.min("set").alias("kind"))
-    copies = signed.join(kinds, ["size", "fingerprint", "bands"]).select("kind", "set")
+    elements = pin(elements.select(F.col(set_id).alias("set"), *element))
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), *element)) for seed in range(2)])
+    sets = elements.groupBy("set").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    kinds = pin(sets.groupBy("size", "fingerprint").agg(F.min("set").alias("kind")))
+    copies = sets.join(kinds, ["size", "fingerprint"]).select("kind", "set")
 
+    examples = elements.withColumnRenamed("set", "kind").join(kinds, "kind", "left_semi")
     of_a, of_b = (elements.withColumnRenamed("set", name) for name in ("kind_a", "kind_b"))
-    shared = (
-        _candidate_kinds(kinds, threshold)
+    either = F.col("sizes") - F.col("shared")
+    near = (
+        _candidate_kinds(examples.select("kind", F.xxhash64(*element).alias("token")), min_percent)
         .join(of_a, "kind_a")
         .join(of_b, ["kind_b", *element], "left_semi")
         .groupBy("kind_a", "kind_b", "sizes")
         .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") * 100 >= either * min_percent)
+        .select("kind_a", "kind_b", "shared", (F.col("shared") / either).alias("similarity"))
     )
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    near = shared.select("kind_a", "kind_b", "shared", similarity.alias("similarity"))
     equal = kinds.select("kind", "kind", "size", F.lit(1.0)).toDF(*near.columns)
     return (
-        near.where(F.col("similarity") >= threshold)
-        .unionByName(equal)
+        near.unionByName(equal)
         .join(copies.toDF("kind_a", "a"), "kind_a")
         .join(copies.toDF("kind_b", "b"), "kind_b")
         .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b")))
@@ -80,22 +82,47 @@ def similar_sets(elements: DataFrame, set_id: str, threshold: float) -> DataFram
     )
 
 
-def _signature(element: list[str]) -> list[Column]:
-    """A set's size, fingerprint and MinHash bands, all from aggregates that Spark combines before the shuffle."""
-    hashed = F.xxhash64(*element)
-    minima = [F.min(F.xxhash64(hashed, F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = F.array(*[F.xxhash64(*minima[band::BANDS]) for band in range(BANDS)])
-    return [F.count("*").alias("size"), F.bit_xor(hashed).alias("fingerprint"), bands.alias("bands")]
-
-
-def _candidate_kinds(kinds: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different sets that agree in a band and are close enough in size to reach the threshold."""
-    can_be_near = F.col("size") / (F.col("size") + 1) >= threshold
-    banded = kinds.where(can_be_near).select("kind", "size", F.explode("bands"))
-    pairs = banded.toDF("kind_a", "size_a", "band").join(banded.toDF("kind_b", "size_b", "band"), "band")
-    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+def _candidate_kinds(tokens: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of different sets that share a signature and are close enough in size to be similar."""
+    signed = pin(_signatures(tokens, min_percent))
+    pairs = signed.toDF("kind_a", "size_a", "signature").join(signed.toDF("kind_b", "size_b", "signature"), "signature")
+    close_in_size = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent
     return (
         pairs.where((F.col("kind_a") < F.col("kind_b")) & close_in_size)
         .select("kind_a", "kind_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .distinct()
     )
+
+
+def _signatures(tokens: DataFrame, min_percent: int) -> DataFrame:
+    """Each set's signatures, about one for every two of its tokens. A signature is a pair of its rarest tokens.
+
+    A similar set can lack only a few of a set's tokens. Among that many of the rarest, plus n + 1, it therefore has
+    n + 1 too, and when tokens are hashed into n bins two of those share a bin. Pairs within a bin are thus enough.
+    Popular tokens never sign a set, and unrelated sets seldom share two rare ones.
+    """
+    frequencies = tokens.groupBy("token").count().where(F.col("count") > 1)
+    counted = tokens.join(broadcast_if_small(frequencies), "token", "left").withColumn("one", F.lit(1))
+    ranked = running_totals(counted, ["kind"], ["count", "token"], "one").withColumnRenamed("group_total", "size")
+
+    def bins_for(size: Column) -> Column:
+        """The greatest power of two that is at most a quarter of the size, and at least 1."""
+        return F.pow(2, F.greatest(F.length(F.bin(size)) - 3, F.lit(0))).cast("long")
+
+    # The smaller set of a pair decides the number of bins, so a set also signs for its smallest possible partner.
+    least_shared = F.call_function("div", F.col("size") * min_percent + 99, F.lit(100))
+    bins = (
+        ranked.withColumn("bins", F.explode(F.array_distinct(F.array(bins_for(F.col("size")), bins_for(least_shared)))))
+        .where(F.col("row_no") <= F.col("size") - least_shared + F.col("bins") + 1)
+        .groupBy("kind", "size", "bins", F.pmod("token", "bins"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+    pairs = pairs_within(bins, "tokens", "token_a", "token_b")
+    return pairs.select("kind", "size", F.xxhash64("bins", "token_a", "token_b"))
+
+
+def pairs_within(rows: DataFrame, array: str, first: str, second: str) -> DataFrame:
+    """Repeat each row for every two entries of a short array, adding the earlier one and the later one."""
+    later_entries = F.slice(array, F.col("_place") + 2, F.size(array))
+    pairs = rows.select("*", F.posexplode(array).alias("_place", first)).withColumn(second, F.explode(later_entries))
+    return pairs.drop("_place")

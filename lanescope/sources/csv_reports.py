@@ -24,6 +24,7 @@ _WRITING = {
     # A first field that starts with the comment character gets quoted. Fields with quotes are quoted anyway.
     "comment": '"',
     "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
+    "partitionOverwriteMode": "static",
 }
 
 

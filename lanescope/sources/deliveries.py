@@ -7,7 +7,7 @@ are bound by that header's names.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanescope.functions.csv_fields import line_body, split_fields, trimmed_content, unquote
+from lanescope.functions.csv_fields import field_text, line_body, split_fields
 from lanescope.functions.keys import ascii_lower
 from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows, normalize_code_columns
 from lanescope.operators.materialize import broadcast_if_small, pin, with_columns_once
@@ -49,7 +49,7 @@ def check_trade_lines(lines: DataFrame) -> DataFrame:
     codes are integers, and ``bad_amount`` unless value and weight are each a number, empty or NA.
     """
     records = _records(lines, padded=True).join(broadcast_if_small(_trade_layouts(lines)), "file_name", "left")
-    texts = {name: trimmed_content(F.get("fields", F.col(f"{name}_place"))) for name in _FLOW.names}
+    texts = {name: F.trim(F.get("fields", F.col(f"{name}_place"))) for name in _FLOW.names}
     reason = (
         F.when(F.col("width").isNull(), "bad_header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_shape")
@@ -76,11 +76,10 @@ def lookup_records(lines: DataFrame) -> DataFrame:
 
     Nothing is trimmed or re-encoded, and only an empty field is null: NA is a country code.
     """
-    headers = _headers(lines, padded=False).select("file_name", F.transform("fields", unquote).alias("names"))
+    headers = _headers(lines, padded=False).select("file_name", F.transform("fields", field_text).alias("names"))
     records = _records(lines, padded=False).join(headers, "file_name")
-    contents = F.transform("fields", lambda field: F.when(unquote(field) != "", unquote(field)))
     return records.where(F.array_size("fields") == F.array_size("names")).select(
-        "file_name", "line_no", "names", contents.alias("contents")
+        "file_name", "line_no", "names", F.transform("fields", field_text).alias("contents")
     )
 
 
@@ -127,7 +126,7 @@ def _records(lines: DataFrame, padded: bool) -> DataFrame:
 
 def _trade_layouts(lines: DataFrame) -> DataFrame:
     """For each file with a valid header, its number of fields and the place of every flow column."""
-    headers = _headers(lines, padded=True).select("file_name", F.transform("fields", trimmed_content).alias("names"))
+    headers = _headers(lines, padded=True).withColumn("names", F.transform("fields", lambda name: F.trim(name)))
     flow_names = F.sort_array(F.filter("names", lambda name: name.isin(_FLOW.names)))
     return headers.where(flow_names == F.lit(sorted(_FLOW.names))).select(
         "file_name",

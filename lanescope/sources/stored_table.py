@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from lanescope.sources import files
 from lanescope.sources.tables import empty_table
 
+# Shaped like a partition, so that Spark can read several writes under one base path.
+_WRITE_PREFIX = "write=w"
+
 
 class StoredTable:
     """The table at ``path``, in one folder per value of ``partition_by`` if that is given.
@@ -24,7 +27,9 @@ class StoredTable:
     Every write takes notes: small JSON values, such as a batch number, that are committed together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None
+    ):
         self._spark = spark
         self._path = path
         self._commits = f"{path}/_commits"
@@ -67,6 +72,12 @@ class StoredTable:
         kept = [folder for folder in last["folders"] if not folder.endswith(replaced)]
         self._commit(last, rows, kept + self._write(rows), notes)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that the table no longer reads, superseded or never committed. Its owner may expire them."""
+        used = {folder.split("/")[0] for folder in self._last_commit()["folders"]}
+        written = (name for name in files.list_names(self._spark, self._path) if name.startswith(_WRITE_PREFIX))
+        return [f"{self._path}/{name}" for name in written if name not in used]
+
     def _last_commit(self) -> dict:
         names = files.list_names(self._spark, self._commits)
         if not names:
@@ -74,7 +85,7 @@ class StoredTable:
         return json.loads(files.read_text(self._spark, f"{self._commits}/{names[-1]}"))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._path}/{folder}", partitionBy=self._partition_by)
         if self._partition_by is None:
             return [folder]

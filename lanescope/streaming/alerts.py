@@ -7,7 +7,7 @@ from lanescope.catalog import job
 from lanescope.functions.keys import LANE
 from lanescope.functions.measures import VALUE
 from lanescope.operators.cleaning import convert_units
-from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.materialize import KeySet, pin
 from lanescope.operators.revisions import UPSERT, usable_revisions
 from lanescope.plans.screening import Screening
 from lanescope.sources.stored_table import StoredTable
@@ -29,12 +29,11 @@ def new_alerts(sightings: DataFrame, traded_lanes: DataFrame, logged: DataFrame)
     The large tables are cut down to the batch's lanes first, so they are read but not shuffled.
     """
     first = pin(first_sightings(sightings))
-    lanes = broadcast_if_small(first.select(*LANE))
-    traded = traded_lanes.join(lanes, list(LANE), "left_semi")
-    alerted = first_sightings(logged.join(lanes, list(LANE), "left_semi"))
+    sighted = KeySet(first, LANE)
+    alerted = first_sightings(sighted.keep(logged))
     earlier = F.col("alerted")
     return (
-        first.join(traded, list(LANE), "left_anti")
+        first.join(sighted.keep(traded_lanes), list(LANE), "left_anti")
         .join(alerted.select(*LANE, F.struct(*_SIGHTING).alias("alerted")), list(LANE), "left")
         .where(earlier.isNull() | (F.struct(*_SIGHTING) < earlier))
         .select(*LANE, *_SIGHTING, earlier.isNotNull().alias("is_correction"))

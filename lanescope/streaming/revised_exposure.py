@@ -12,7 +12,7 @@ from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import recounted_totals
 from lanescope.operators.cleaning import filter_years, keyed_flows
 from lanescope.operators.countries import attach_trade_countries
-from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.materialize import KeySet, pin
 from lanescope.operators.revisions import (
     VERSION,
     first_versions,
@@ -54,7 +54,7 @@ class RevisedTotals:
         revisions = self._screening.bearing_on_exposure(usable_revisions(filter_years(batch, self._year)))
         arrived = pin(latest_versions(revised_versions(revisions)))
         if not has_batch(self._totals, batch_id):
-            known = self._ledger.read().join(broadcast_if_small(arrived.select(*FLOW_KEY)), list(FLOW_KEY), "left_semi")
+            known = KeySet(arrived, FLOW_KEY).keep(self._ledger.read())
             entries = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
             updated = self._totals.read().unionByName(self._sum_changes(entries))
             self._totals.overwrite(updated.groupBy("bloc", "good").agg(*recounted_totals()), batch_id=batch_id)
@@ -67,7 +67,8 @@ class RevisedTotals:
     def _sum_changes(self, entries: DataFrame) -> DataFrame:
         """What the entries marked ``is_new`` change for each bloc and good. One older than its key's latest adds 0."""
         version = F.struct(*VERSION)
-        steps = entries.groupBy(*FLOW_KEY).agg(*version_change(F.max(F.when(~F.col("is_new"), version)), F.max(version)))
+        before, after = F.max(F.when(~F.col("is_new"), version)), F.max(version)
+        steps = entries.groupBy(*FLOW_KEY).agg(*version_change(before, after))
         matches = self._screening.index.match(attach_trade_countries(steps, self._screening.country_codes))
         importers = matches.groupBy(F.col("importer_iso3").alias("iso3"), "good").agg(*recounted_totals())
         return importers.join(self._screening.membership, "iso3").groupBy("bloc", "good").agg(*recounted_totals())

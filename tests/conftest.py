@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, so that a dependence on it shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many short queries, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -50,6 +52,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """A folder of sample tables with 800,000 flows."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """A folder of small made-up tables that are dense with edge cases, the growing ones in several files."""

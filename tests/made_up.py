@@ -20,7 +20,9 @@ COUNTRIES = [
     (2**40, "Iota", "IO", "III"),
 ]
 ALIAS_OVERRIDES = [("old delta", "DDD"), ("theta", "ZZZ"), ("ghost", "XXX")]
-BLOC_MEMBERS = [("EU", "BBB"), ("EU", "EEE"), ("EFTA", "EEE"), ("EFTA", "GGG"), ("EU", "YYY"), ("OTHER", "DDD")]
+BLOC_MEMBERS = [
+    ("EU", "BBB"), ("EU", "BBB"), ("EU", "EEE"), ("EU", "YYY"), ("EFTA", "EEE"), ("EFTA", "GGG"), ("OTHER", "DDD"),
+]
 
 GOOD_CODES = [
     ("garments", "61"),
@@ -104,7 +106,9 @@ def _flow(draw: random.Random) -> tuple:
 
 
 def _listings(draw: random.Random, count: int) -> list[tuple]:
-    return [(draw.choice(_LISTED_COUNTRIES), draw.choice(_LISTED_GOODS), *draw.choices(_FLAGS, k=3)) for _ in range(count)]
+    return [
+        (draw.choice(_LISTED_COUNTRIES), draw.choice(_LISTED_GOODS), *draw.choices(_FLAGS, k=3)) for _ in range(count)
+    ]
 
 
 def _watch_rules(draw: random.Random) -> list[tuple]:
@@ -150,8 +154,9 @@ def _numbered(files: dict[str, list[str]]) -> list[tuple]:
 def _trade_lines(draw: random.Random) -> list[tuple]:
     flows = [flow for flow in (_flow(draw) for _ in range(900)) if flow[1] in (1, 4, 99, None)]
     broken = [
-        "", "\r", " ", "t,i,j,k,v,q", "2024,1,2,610910,1", "2024,1,2,610910,1,1,1", '2024,1,2,"6109', '2024,1,2,61"09,1,1',
-        '2024,1,2,"61"09,1,1', "2024,-1,2,610910,1,1", "2024,1234567890,2,610910,1,1", '2024,"1,2",,610910,1,1',
+        "", "\r", " ", "t,i,j,k,v,q", "2024,1,2,610910,1", "2024,1,2,610910,1,1,1",
+        '2024,1,2,"6109', '2024,1,2,61"09,1,1', '2024,1,2,"61"09,1,1',
+        "2024,-1,2,610910,1,1", "2024,1234567890,2,610910,1,1", '2024,"1,2",,610910,1,1',
         "2024,1,2,610910,1.0001,1", "2024,1,2,610910,1.,1", "2024,1,2,610910,1e3,1", "2024,1,2,610910,na,1",
         '2024,1,2,610910,"1,2",', "2024,1,2,610910,1,1\r\r", "2024\t,1,2,610910,1,1",
     ]
@@ -180,10 +185,10 @@ def _lookup_lines(risk_list: list[tuple]) -> list[tuple]:
     def lines(table: str, rows: list[tuple]) -> list[str]:
         return [line for line in map(_csv_line, [SCHEMAS[table].names, *rows]) if "\n" not in line]
 
-    later_countries = ["1,Alpha Prime,AP,ZZZ", "1,Alpha,AA,AAA", "8,Theta,TH,BBB", "x,Bad,XB,XBB", "2,None,XN,", "9,Short"]
+    later_lines = ["1,Alpha Prime,AP,ZZZ", "1,Alpha,AA,AAA", "8,Theta,TH,BBB", "x,Bad,XB,XBB", "2,None,XN,", "9,Short"]
     return _numbered(
         {
-            "countries.csv": [*lines("countries", COUNTRIES), "", *later_countries],
+            "countries.csv": [*lines("countries", COUNTRIES), "", *later_lines],
             "risk_list.csv": [line + "\r" for line in [*lines("risk_list", risk_list), "Alpha,Garments ,,X,"]],
             "good_codes.csv": ["\N{BYTE ORDER MARK}hts_code_us,note,good", '52,,"Gold', '"",,Gold']
             + [_csv_line([code, "", good]) for good, code in GOOD_CODES if good != "Two\nLines"],

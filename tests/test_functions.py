@@ -21,6 +21,7 @@ TEXT_CASES = {
         "CÃ´te d'Ivoire": "c te d ivoire",
         "Cobalt Ore (heterogenite)": "cobalt ore heterogenite",
         " Thread/Yarn\N{NO-BREAK SPACE}": "thread yarn",
+        "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}É1": "ki 1",
         "?!": "",
         None: "",
     },
@@ -52,14 +53,15 @@ TEXT_CASES = {
     csv_fields.line_body: {"\N{BYTE ORDER MARK}a,b\r": "a,b", "a\r\r": "a\r", "\r": "", "": "", " a ": " a "},
     csv_fields.split_fields: {
         "a,,b,": ["a", "", "b", ""],
-        '"a,b","c""d",e\\': ['"a,b"', '"c""d"', "e\\"],
-        ',"",': ["", '""', ""],
+        '"a,b","c""d",e\\': ["a,b", 'c""d', "e\\"],
+        ',"",': ["", "", ""],
+        '"""", a ': ['""', " a "],
         '"open': None,
         'a"b': None,
         '"a"b': None,
         ' "a"': None,
     },
-    csv_fields.trimmed_content: {' " a ""b"" " ': 'a "b"', '""': "", "\ta ": "\ta"},
+    csv_fields.field_text: {' a ""b"" ': ' a "b" ', "NA": "NA", "": None},
 }
 
 
@@ -81,8 +83,8 @@ def test_dollars_are_exact(spark):
 
 
 def test_a_field_with_very_many_quotes_is_split(spark):
-    field = '"' + 'a""' * 200_000 + '"'
-    assert evaluate(spark, csv_fields.split_fields, [f"{field},1"]) == [[field, "1"]]
+    field = 'a""' * 200_000
+    assert evaluate(spark, csv_fields.split_fields, [f'"{field}",1']) == [[field, "1"]]
 
 
 def test_dates_are_utc_in_any_session_time_zone(spark):

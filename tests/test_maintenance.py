@@ -6,6 +6,7 @@ from lanescope import Screening
 from lanescope.catalog import all_jobs
 from lanescope.maintenance.loading import clean_trade_flows, load_lookup_files, load_trade_files
 from lanescope.maintenance.stored_exposure import backfill, finished_years, store_years
+from lanescope.sources.deliveries import LOOKUP_FILES
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
 from tests.made_up import awkward_tables
@@ -60,7 +61,7 @@ def test_only_new_files_are_loaded(spark, tmp_path):
 
 def test_lookup_files_become_typed_tables(spark, awkward_dir, tmp_path):
     load_lookup_files(spark, awkward_dir, str(tmp_path))
-    tables = {name: StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("countries", "risk_list", "good_codes")}
+    tables = {name: StoredTable(spark, f"{tmp_path}/{name}").read() for name in LOOKUP_FILES}
     for name, table in tables.items():
         assert table.drop("line_no").schema == SCHEMAS[name]
     assert (5, 'Delta "League"', "NA", "DDD", 6) in rows_of(tables["countries"])

@@ -68,7 +68,8 @@ def test_survival_equals_a_newton_fit(spark, data_dir):
     wanted = active[2024].query("to_member and at_risk")
     found = by_lane(lane_survival_model(spark, data_dir))
     assert found["value_usd"].to_dict() == wanted[2024].to_dict()
-    np.testing.assert_allclose(found["survival_probability"], 1 / (1 + np.exp(-inputs(wanted, 2024) @ weights)), rtol=1e-7)
+    expected = 1 / (1 + np.exp(-inputs(wanted, 2024) @ weights))
+    np.testing.assert_allclose(found["survival_probability"], expected, rtol=1e-7)
 
 
 def test_clusters_are_tight_and_lanes_lie_nearest_their_own_mean(spark, data_dir):
@@ -150,8 +151,9 @@ def test_only_pairs_that_are_not_flagged_now_are_ranked(spark, awkward_dir):
     assert ranked["likelihood"].is_monotonic_decreasing and ranked["likelihood"].between(0, 1).all()
 
 
-def test_supplier_model_foresees_a_held_out_year(spark, sample_dir):
-    backtest = supplier_model_backtest(spark, sample_dir).first()
+def test_supplier_model_foresees_a_held_out_year(spark, large_sample_dir):
+    # In the smaller sample only eight candidate lanes open, too few to measure anything.
+    backtest = supplier_model_backtest(spark, large_sample_dir).first()
     assert backtest.positives > 10
     assert backtest.model_auc > max(0.8, backtest.baseline_auc)
 

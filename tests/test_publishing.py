@@ -167,7 +167,7 @@ def test_a_bloc_without_exposure_gets_headers_and_a_line_of_zeros(spark, tmp_pat
     assert_same_rows(report_bundle(spark, data_dir), stated(data_dir, "report_bundle"))
 
 
-def test_extracts_keep_the_subset_order_and_replace_earlier_ones(spark, sample_dir, awkward_dir, tmp_path, many_partitions):
+def test_extracts_are_ordered_and_replace_earlier_ones(spark, sample_dir, awkward_dir, tmp_path, many_partitions):
     export_importer_extracts(spark, sample_dir, str(tmp_path))
     export_importer_extracts(spark, awkward_dir, str(tmp_path))
     subset = stated(awkward_dir, "trade_subset").sort_by("row_no").to_pylist()

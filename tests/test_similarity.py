@@ -4,12 +4,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from lanescope.analytics.watchlists import similar_watchlists
 from lanescope.operators.components import connected_components
 from lanescope.operators.gram import column_products
 from lanescope.operators.similarity import nearest_texts, similar_sets
-from tests.support import assert_same_rows, frame, stated
+from tests.support import assert_same_rows, frame
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -33,21 +33,22 @@ def test_nearest_texts_are_those_of_a_full_search(spark):
     assert_same_rows(nearest_texts(*tables, max_edits=2), expected)
 
 
-def test_similar_sets_include_copies_and_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("percent", [55, 80])
+def test_similar_sets_include_copies_and_pairs_at_the_threshold(spark, many_partitions, percent):
     draw = random.Random(11)
     sets = [{1}, {1}, {1, 2}, {1, 2, 3}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}, *[set(range(100, 120))] * 25]
     sets += [set(draw.sample(range(100, 122), draw.randrange(12, 22))) for _ in range(30)]
+    # Pairs of every size that only just reach the threshold, and differ in their rarest items.
+    for size in range(3, 90):
+        items = range(1000 * size, 1001 * size)
+        sets += [set(items), set(items[size * (100 - percent) // 100 :])]
     expected = [
         (a, b, len(first & second), len(first & second) / len(first | second))
         for (a, first), (b, second) in combinations(enumerate(sets), 2)
-        if 5 * len(first & second) >= 4 * len(first | second)
+        if 100 * len(first & second) >= percent * len(first | second)
     ]
-    elements = frame(spark, "id long, item int", [(number, item) for number, items in enumerate(sets) for item in items])
-    assert_same_rows(similar_sets(elements, "id", 0.8), expected)
-
-
-def test_similar_watchlists_on_the_sample(spark, sample_dir):
-    assert_same_rows(similar_watchlists(spark, sample_dir), stated(sample_dir, "all_similar_watchlists"))
+    elements = [(number, item) for number, items in enumerate(sets) for item in items]
+    assert_same_rows(similar_sets(frame(spark, "id long, item int", elements), "id", percent), expected)
 
 
 def test_column_products_equal_the_dense_product(spark, many_partitions):

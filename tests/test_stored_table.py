@@ -22,6 +22,7 @@ def test_writes_overwrite_append_and_replace_partitions(spark, tmp_path):
     table.replace_partitions(frame(spark, SCHEMA, [(1, "07")]), [1, 2])
     assert_same_rows(table.read(), [(1, "07"), (21, "21"), (3, "03"), (3, "06"), (None, "04")])
     assert before.count() == 7
+    assert_same_rows(spark.read.parquet(*table.unused_folders()).select("t", "k"), [(1, "gone")])
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
