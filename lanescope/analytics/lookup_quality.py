@@ -26,7 +26,7 @@ def find_gaps(screening: Screening, year: int) -> DataFrame:
     goods = drop_incomplete_rows(screening.flagged(screening.lookup("risk_list")), "good").select("good")
     mapped = screening.mapping.select("good_norm")
     traders = tables["trade_flows"].select(F.explode(F.array("i", "j")).alias("country_code")).dropna()
-    matched_rules = screening.index.match(screening.flows(year)).select(*RULE).distinct()
+    matched_rules = screening.matches(year).select(*RULE).distinct()
     idle_rules = screening.rules.select(*RULE).join(matched_rules, list(RULE), "left_anti")
     gaps = {
         "good_without_code": goods.join(mapped, name_key("good") == F.col("good_norm"), "left_anti"),
@@ -85,7 +85,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 def mapping_breadth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Show how much of each good's exposure rests on broad, widened or exact codes, as broad ones overstate it."""
     screening = Screening.of(spark, data_dir)
-    return split_by_breadth(screening.index.match(screening.imports(year)), screening.mapping)
+    return split_by_breadth(screening.matched_imports(year), screening.mapping)
 
 
 @job

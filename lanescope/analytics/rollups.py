@@ -96,5 +96,5 @@ def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_origin_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of origin and heading that dominate world trade in listed goods."""
     screening = Screening.of(spark, data_dir)
-    heavy = find_heavy_headings(screening.index.at_risk(screening.flows()))
+    heavy = find_heavy_headings(screening.flows_at_risk())
     return heavy.withColumnRenamed(VALUE, "estimated_value_usd")

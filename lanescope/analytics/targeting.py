@@ -66,8 +66,7 @@ def sample_by_value(lanes: DataFrame, points: int = SAMPLE_POINTS) -> DataFrame:
 @job
 def authority_priorities(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Tell each member's authority which origins and goods matter most to it, by value and by weight."""
-    screening = Screening.of(spark, data_dir)
-    return rank_priorities(screening.index.match(screening.imports(year)))
+    return rank_priorities(Screening.of(spark, data_dir).matched_imports(year))
 
 
 @job

@@ -72,8 +72,7 @@ def find_spells(yearly_lanes: DataFrame) -> DataFrame:
 @job
 def exposure_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each member's exposure to each good over the years, with its growth and changing rank."""
-    screening = Screening.of(spark, data_dir)
-    return follow_growth(good_totals(screening.index.match(screening.imports()), "t"))
+    return follow_growth(good_totals(Screening.of(spark, data_dir).matched_imports(), "t"))
 
 
 @job

@@ -7,7 +7,7 @@ from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import SUMMED_AMOUNT_TYPE, VALUE, WEIGHT, recounted_totals
 from lanescope.functions.times import utc_month
-from lanescope.operators.cleaning import filter_years, keyed_flows
+from lanescope.operators.cleaning import filter_year, keyed_flows
 from lanescope.operators.materialize import pin
 from lanescope.operators.revisions import VERSION, first_versions, revised_versions, usable_revisions, version_change
 from lanescope.plans.screening import Screening
@@ -22,8 +22,8 @@ def monthly_changes(screening: Screening, year: int) -> DataFrame:
     The flows are merged once for all months, not once per month: a key's version in force is the running maximum of
     its monthly winners, and only the steps between those versions are summed.
     """
-    flows = keyed_flows(filter_years(screening.tables["trade_flows"], year))
-    feed = usable_revisions(filter_years(screening.tables["flow_revisions"], year))
+    flows = keyed_flows(screening.raw_flows(year))
+    feed = usable_revisions(filter_year(screening.tables["flow_revisions"], year))
     versions = first_versions(screening.bearing_on_exposure(flows), *_COUNTRIES).unionByName(
         revised_versions(screening.bearing_on_exposure(feed), *_COUNTRIES, utc_month("received_at").alias("month")),
         allowMissingColumns=True,

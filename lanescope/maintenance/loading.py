@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanescope.catalog import job
 from lanescope.concurrency import run_together
-from lanescope.operators.cleaning import filter_years
+from lanescope.operators.cleaning import filter_year
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
@@ -20,9 +20,9 @@ from lanescope.sources.workspace import output_folder
 def load_new_files(table: StoredTable, trade_lines: DataFrame, year: int) -> None:
     """Append one year's flows from the files that the table does not hold yet for that year."""
     if table.exists():
-        loaded = filter_years(table.read(), year).select("file_name").distinct()
+        loaded = filter_year(table.read(), year).select("file_name").distinct()
         trade_lines = trade_lines.join(broadcast_if_small(loaded), "file_name", "left_anti")
-    table.append(filter_years(deliveries.delivered_flows(deliveries.check_trade_lines(trade_lines)), year))
+    table.append(filter_year(deliveries.delivered_flows(deliveries.check_trade_lines(trade_lines)), year))
 
 
 @job

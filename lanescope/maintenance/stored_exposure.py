@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import VALUE, WEIGHT
-from lanescope.operators.cleaning import convert_units, filter_years, keyed_flows, years_in
+from lanescope.operators.cleaning import convert_units, filter_year, keyed_flows, years_in
 from lanescope.operators.countries import attach_trade_countries
 from lanescope.operators.exposure import EXPOSURE_KEY, sum_exposure
 from lanescope.operators.materialize import KeySet, pin
@@ -29,7 +29,7 @@ def finished_years(table: StoredTable) -> list[int]:
 def store_years(table: StoredTable, screening: Screening, years: Iterable[int]) -> None:
     """Compute or redo some years in one pass. Their rows and their completion are committed together."""
     years = list(years)
-    exposure = screening.yearly_exposure().where(F.col("t").isin(years))
+    exposure = sum_exposure(screening.matched_imports().where(F.col("t").isin(years)), "t")
     table.replace_partitions(exposure, years, finished_years=sorted({*finished_years(table), *years}))
 
 
@@ -48,11 +48,11 @@ def refreshed_exposure(stored: DataFrame, screening: Screening, year: int) -> Da
     Only the pairs of countries with a revision that bears on exposure are computed again, from their flows and not
     from differences, so a second refresh changes nothing.
     """
-    feed = usable_revisions(filter_years(screening.tables["flow_revisions"], year))
+    feed = usable_revisions(filter_year(screening.tables["flow_revisions"], year))
     latest = pin(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
     latest = attach_trade_countries(latest, screening.country_codes)
     pairs = KeySet(latest, ["importer_iso3", "exporter_iso3"])
-    flows = pairs.keep(screening.bearing_on_exposure(keyed_flows(filter_years(screening.tables["trade_flows"], year))))
+    flows = pairs.keep(screening.bearing_on_exposure(keyed_flows(screening.raw_flows(year))))
     upserts = latest.where(~F.col("deleted")).select(*flows.columns)
     current = convert_units(KeySet(latest, FLOW_KEY).exclude(flows).unionByName(upserts))
     return pairs.exclude(stored).unionByName(sum_exposure(screening.index.match(current)))

@@ -39,4 +39,4 @@ def lane_trend_clusters(
     """Group at-risk lanes by the shape of their trade over the years, such as steady, rising, fading or one-off."""
     screening = Screening.of(spark, data_dir)
     years = range(first_year, year + 1)
-    return cluster_shapes(lane_histories(screening.index.at_risk(screening.flows()), years), years)
+    return cluster_shapes(lane_histories(screening.flows_at_risk(), years), years)

@@ -39,5 +39,4 @@ def exposure_forecast(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, first_year: int = FIRST_COMPLETE_YEAR
 ) -> DataFrame:
     """Fit a trend to each member's exposure by origin and good, and project it to the next year."""
-    screening = Screening.of(spark, data_dir)
-    return fit_trends(screening.index.match(screening.imports()), first_year, year)
+    return fit_trends(Screening.of(spark, data_dir).matched_imports(), first_year, year)

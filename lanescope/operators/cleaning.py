@@ -9,9 +9,9 @@ from lanescope.functions.keys import FLOW_KEY, code_key, has_digit, name_key
 from lanescope.functions.measures import VALUE, WEIGHT, to_usd, whole_number_text
 
 
-def filter_years(flows: DataFrame, first: int, last: int | None = None) -> DataFrame:
-    """Keep the flows of one year, or of the years from ``first`` to ``last``."""
-    return flows.where(F.col("t") == first if last is None else F.col("t").between(first, last))
+def filter_year(flows: DataFrame, year: int) -> DataFrame:
+    """Keep the flows or revisions of one year."""
+    return flows.where(F.col("t") == year)
 
 
 def drop_incomplete_rows(table: DataFrame, *columns: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanescope.operators.materialize import pin_and_count
+from lanescope.operators.materialize import pin_as_table, unshuffled_if_tiny
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b")
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     stars = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    stars, link_count = pin_and_count(stars.where(F.col("high") != F.col("low")).distinct())
-    while link_count and not _all_stars(stars):
-        stars, link_count = pin_and_count(_small_star(_large_star(stars)))
+    stars = unshuffled_if_tiny(pin_as_table(stars.where(F.col("high") != F.col("low")).distinct()))
+    while not _all_stars(stars):
+        stars = unshuffled_if_tiny(pin_as_table(_small_star(_large_star(stars))))
     rooted = nodes.join(stars, F.col("node") == F.col("high"), "left")
     return rooted.select("node", F.coalesce("low", "node").alias("component"))
 

@@ -35,6 +35,10 @@ class RuleIndex:
         matching = self._rules.where(_matches(F.col(origin).outer(), F.col("k").outer()))
         return flows.withColumn(name, matching.exists())
 
+    def from_origins(self, flows: DataFrame) -> DataFrame:
+        """The flows whose exporter has any rule. Only these can match, and finding them needs no product code."""
+        return flows.join(self.origins(), F.col("exporter_iso3") == F.col("iso3"), "left_semi")
+
     def origins(self) -> DataFrame:
         """The ``iso3`` of every rule's origin, repeats included."""
         return self._rules.select(F.col("origin_iso3").alias("iso3"))

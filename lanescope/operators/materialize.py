@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lanescope.sources.workspace import shared_folder
+from lanescope.sources.workspace import output_folder, shared_folder
 
 BROADCAST_SETTING = "spark.lanescope.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,6 +20,16 @@ def pin(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def pin_as_table(table: DataFrame) -> DataFrame:
+    """Pin a table as Parquet, so that Spark knows its real size.
+
+    Loops need this: a checkpoint keeps the estimated size of its plan, and those estimates multiply with every join.
+    """
+    path = output_folder(table.sparkSession, None)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def pin_and_sum(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
     """Pin a table and, in the same pass, sum an amount over its rows."""
     observation = Observation()

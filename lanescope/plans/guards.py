@@ -40,7 +40,7 @@ def mapped_goods(screening: Screening) -> DataFrame:
 
 def count_stages(screening: Screening, year: int) -> DataFrame:
     """The ``row_count`` of each ``stage`` and whether it is ``ok``, from a single pass over the flows."""
-    matches = screening.index.match(screening.flows(year))
+    matches = screening.matches(year)
     counts = [
         listed_origins(screening.listed).agg(F.count("*").alias("origins")),
         mapped_goods(screening).agg(F.count("*").alias("mapped_goods")),

@@ -37,7 +37,7 @@ class Report(NamedTuple):
 
 def build_reports(screening: Screening, year: int = REPORT_YEAR, top: int = TOP_GOODS) -> dict[str, Report]:
     """All reports by name, from a single pass over the flows. Raises ``EmptyStageError`` if a stage is empty."""
-    matches = pin(screening.index.match(screening.flows(year)))
+    matches = pin(screening.matches(year))
     exposure, exposure_count = pin_and_count(sum_exposure(screening.into_members(matches)))
     # A single exposure row proves that all four stages have rows, so they are examined only to name the failure.
     if not exposure_count:
@@ -145,7 +145,7 @@ def export_importer_extracts(
 ) -> DataFrame:
     """Give each member's authority a CSV folder with only its own matched flows, and return what reads back."""
     screening = Screening.of(spark, data_dir)
-    subset = subset_rows(pin(screening.index.match(screening.imports(year))))
+    subset = subset_rows(pin(screening.matched_imports(year)))
     path = f"{output_folder(spark, output)}/extracts"
     write_report_csv(subset, SUBSET_ORDER, path, folder_per="importer_iso3")
     written = read_report_csv(spark, path, subset.columns)

@@ -48,7 +48,7 @@ def trade_subset(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) ->
     Fails if no listed origin resolves or no flow matches.
     """
     screening = Screening.of(spark, data_dir)
-    matches, match_count = pin_and_count(screening.index.match(screening.flows(year)))
+    matches, match_count = pin_and_count(screening.matches(year))
     if not match_count:
         require_rows(origins=countries.listed_origins(screening.listed), subset=matches)
     return number_rows(subset_rows(matches), SUBSET_ORDER)
@@ -71,8 +71,7 @@ def exposure_by_origin(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 @job
 def importer_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Give each member's total exposure and the good that contributes most to it."""
-    screening = Screening.of(spark, data_dir)
-    return summary_rows(screening.index.match(screening.imports(year)))
+    return summary_rows(Screening.of(spark, data_dir).matched_imports(year))
 
 
 @job

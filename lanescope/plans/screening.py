@@ -1,6 +1,6 @@
 """The plan that all jobs share: from the input tables to rules, clean flows and exposure."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanescope import presets
 from lanescope.functions.keys import without_leading_zeros
 from lanescope.operators.blocs import Blocs, members_in_scope, roll_up_blocs, scope_importers, union_bloc_members
-from lanescope.operators.cleaning import convert_units, drop_incomplete_rows, filter_years, keyed_flows
+from lanescope.operators.cleaning import convert_units, drop_incomplete_rows, filter_year, keyed_flows
 from lanescope.operators.countries import (
     alias_offers,
     attach_trade_countries,
@@ -108,42 +108,61 @@ class Screening:
         resolved = resolve_countries(listings, self.aliases).withColumnRenamed("country_iso3", "origin_iso3")
         return expand_risk_rules(drop_incomplete_rows(resolved, "origin_iso3"), good_code_pairs(self.mapping))
 
-    def clean(self, raw_flows: DataFrame) -> DataFrame:
-        """Give raw flows, stored or streaming, their code key, both ISO3 codes and amounts in USD and tons."""
-        flows = keyed_flows(raw_flows)
-        if self.drop_leading_zeros:
-            flows = flows.withColumn("k", without_leading_zeros("k"))
-        return convert_units(attach_trade_countries(flows, self.country_codes))
-
     def into_members(self, flows: DataFrame) -> DataFrame:
-        """The clean flows or lanes whose importer is in scope."""
+        """The flows or lanes whose importer is in scope."""
         return scope_importers(flows, self.members)
 
+    def clean(self, raw_flows: DataFrame, *country_filters: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give raw flows, stored or streaming, both ISO3 codes, their code key, and amounts in USD and tons.
+
+        Filters on the countries directly follow the country joins. Catalyst then applies them to the lookups instead,
+        and an unwanted flow is dropped by its first integer lookup.
+        """
+        flows = attach_trade_countries(raw_flows, self.country_codes)
+        for keep in country_filters:
+            flows = keep(flows)
+        flows = keyed_flows(flows)
+        if self.drop_leading_zeros:
+            flows = flows.withColumn("k", without_leading_zeros("k"))
+        return convert_units(flows)
+
     def bearing_on_exposure(self, keyed: DataFrame) -> DataFrame:
         """The keyed flows or revisions that go into a member and match a rule, with both ISO3 codes added."""
         return self.index.at_risk(self.into_members(attach_trade_countries(keyed, self.country_codes)))
 
-    def flows(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """The clean flows of all years, of the year ``first``, or of the years from ``first`` to ``last``."""
-        raw_flows = self.tables["trade_flows"]
-        return self.clean(raw_flows if first is None else filter_years(raw_flows, first, last))
+    def raw_flows(self, year: int | None = None) -> DataFrame:
+        """The stored flows of one year, or of all years. The methods below take the same argument."""
+        flows = self.tables["trade_flows"]
+        return flows if year is None else filter_year(flows, year)
+
+    def flows(self, year: int | None = None) -> DataFrame:
+        """The clean flows."""
+        return self.clean(self.raw_flows(year))
+
+    def imports(self, year: int | None = None) -> DataFrame:
+        """The clean flows into members."""
+        return self.clean(self.raw_flows(year), self.into_members)
 
-    def imports(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """The :meth:`flows` into members."""
-        return self.into_members(self.flows(first, last))
+    def flows_at_risk(self, year: int | None = None) -> DataFrame:
+        """The clean flows that match any rule, each once."""
+        return self.index.at_risk(self.clean(self.raw_flows(year), self.index.from_origins))
 
-    def imports_at_risk(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """The :meth:`imports` that match any rule, each once."""
-        return self.index.at_risk(self.imports(first, last))
+    def imports_at_risk(self, year: int | None = None) -> DataFrame:
+        """The clean flows into members that match any rule, each once."""
+        return self.index.at_risk(self.clean(self.raw_flows(year), self.into_members, self.index.from_origins))
+
+    def matches(self, year: int | None = None) -> DataFrame:
+        """The clean flows once per rule that they match."""
+        return self.index.match(self.clean(self.raw_flows(year), self.index.from_origins))
+
+    def matched_imports(self, year: int | None = None) -> DataFrame:
+        """The clean flows into members once per rule that they match."""
+        return self.index.match(self.clean(self.raw_flows(year), self.into_members, self.index.from_origins))
 
     def exposure(self, year: int) -> DataFrame:
         """The members' exposure in one year by importer, exporter, good and rule code."""
-        return sum_exposure(self.index.match(self.imports(year)))
-
-    def yearly_exposure(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """The :meth:`exposure` of several years in one pass, with the year in ``t``."""
-        return sum_exposure(self.index.match(self.imports(first, last)), "t")
+        return sum_exposure(self.matched_imports(year))
 
     def bloc_exposure(self, year: int) -> DataFrame:
-        """The :meth:`exposure` of each bloc as a single importer."""
+        """The exposure of each bloc as a single importer."""
         return roll_up_blocs(self.exposure(year), self.membership)

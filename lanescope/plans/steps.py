@@ -29,7 +29,7 @@ def _with_trade(lookup: DataFrame, column: str, flows: DataFrame, flow_column: s
 @job
 def filter_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Keep the raw flows of one year."""
-    return cleaning.filter_years(read_table(spark, data_dir, "trade_flows"), year)
+    return cleaning.filter_year(read_table(spark, data_dir, "trade_flows"), year)
 
 
 @job
@@ -135,8 +135,7 @@ def distinct_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def prefix_join(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Pair the year's clean flows with every distinct rule that they match."""
-    screening = Screening.of(spark, data_dir)
-    return screening.index.match(screening.flows(year))
+    return Screening.of(spark, data_dir).matches(year)
 
 
 @job
@@ -155,14 +154,13 @@ def project_report_columns(spark: SparkSession, data_dir: str, year: int = REPOR
 def union_matches(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Stack the matches under each flag by itself, which shows the flag that a match comes from."""
     screenings = {flag: Screening.of(spark, data_dir, flags=[flag]) for flag in FORCED_LABOR_FLAGS}
-    return matching.union_matches({flag: each.index.match(each.flows(year)) for flag, each in screenings.items()})
+    return matching.union_matches({flag: each.matches(year) for flag, each in screenings.items()})
 
 
 @job
 def order_subset(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Number the subset rows of the members, from which the extracts are written, in report order."""
-    screening = Screening.of(spark, data_dir)
-    return number_rows(subset_rows(pin(screening.index.match(screening.imports(year)))), SUBSET_ORDER)
+    return number_rows(subset_rows(pin(Screening.of(spark, data_dir).matched_imports(year))), SUBSET_ORDER)
 
 
 @job
@@ -187,8 +185,7 @@ def order_exposure(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 @job
 def importer_good_totals(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Sum each member's exposure per good."""
-    screening = Screening.of(spark, data_dir)
-    return exposure.good_totals(screening.index.match(screening.imports(year)))
+    return exposure.good_totals(Screening.of(spark, data_dir).matched_imports(year))
 
 
 @job

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanescope.catalog import job
-from lanescope.operators.cleaning import filter_years
+from lanescope.operators.cleaning import filter_year
 from lanescope.operators.exposure import good_totals
 from lanescope.plans.reports import subset_rows, summary_rows
 from lanescope.plans.screening import Screening
@@ -15,7 +15,7 @@ from lanescope.streaming.runner import Stream, keep_table_current, read_stream
 def append_matches(raw_flows: DataFrame, screening: Screening, output: str, year: int = REPORT_YEAR) -> Stream:
     """Append the year's matches to ``subset`` under ``output``. The file sink's log makes each appear exactly once."""
     spark, path = raw_flows.sparkSession, f"{output}/subset"
-    matches = screening.index.match(screening.clean(filter_years(raw_flows, year)))
+    matches = screening.index.match(screening.clean(filter_year(raw_flows, year)))
     subset = subset_rows(matches).drop("match_side", "matched_country_iso3")
     writer = subset.writeStream.format("parquet").option("path", path)
     return Stream(spark, writer, output, lambda: spark.read.schema(subset.schema).parquet(path))
@@ -23,7 +23,7 @@ def append_matches(raw_flows: DataFrame, screening: Screening, output: str, year
 
 def track_importer_summary(raw_flows: DataFrame, screening: Screening, output: str) -> Stream:
     """Keep ``summary`` under ``output`` current. The state is one sum per year, member and good."""
-    goods = good_totals(screening.index.match(screening.into_members(screening.clean(raw_flows))), "t")
+    goods = good_totals(screening.index.match(screening.clean(raw_flows, screening.into_members)), "t")
     return keep_table_current(goods, output, "summary", lambda rows: summary_rows(rows, "t"))
 
 

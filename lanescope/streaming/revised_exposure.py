@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import recounted_totals
-from lanescope.operators.cleaning import filter_years, keyed_flows
+from lanescope.operators.cleaning import filter_year, keyed_flows
 from lanescope.operators.countries import attach_trade_countries
 from lanescope.operators.materialize import KeySet, pin
 from lanescope.operators.revisions import (
@@ -40,7 +40,7 @@ class RevisedTotals:
     def initialize(self) -> None:
         """Fill both tables from the unrevised flows, unless an earlier run did."""
         if not self._ledger.exists():
-            flows = keyed_flows(filter_years(self._screening.tables["trade_flows"], self._year))
+            flows = keyed_flows(self._screening.raw_flows(self._year))
             self._ledger.overwrite(first_versions(self._screening.bearing_on_exposure(flows)))
         if not self._totals.exists():
             entries = self._ledger.read().withColumn("is_new", F.lit(True))
@@ -51,7 +51,7 @@ class RevisedTotals:
 
         The ledger is written last, so a batch that is replayed after a stop finds the same old versions again.
         """
-        revisions = self._screening.bearing_on_exposure(usable_revisions(filter_years(batch, self._year)))
+        revisions = self._screening.bearing_on_exposure(usable_revisions(filter_year(batch, self._year)))
         arrived = pin(latest_versions(revised_versions(revisions)))
         if not has_batch(self._totals, batch_id):
             known = KeySet(arrived, FLOW_KEY).keep(self._ledger.read())

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +20,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +48,7 @@ class Stream:
         """Start the query with a trigger such as ``processingTime="1 minute"``."""
         # The number of state partitions is fixed by the first start, so Spark's default of 200 would stay for good.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _settings_unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
+        with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
             return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:

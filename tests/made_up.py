@@ -119,7 +119,9 @@ def _watch_rules(draw: random.Random) -> list[tuple]:
         for watchlist in range(25)
         for _ in range(draw.choice([1, 3, 40]))
     ]
-    return [*rules, (100, None, "Gold", "7108"), (101, "AAA", "Gold", "none")]
+    copies = [(watchlist + 25, *rule) for watchlist, *rule in rules if watchlist < 5]
+    near_copies = [(watchlist + 50, *rule) for place, (watchlist, *rule) in enumerate(rules) if place % 6]
+    return [*rules, *copies, *near_copies, (100, None, "Gold", "7108"), (101, "AAA", "Gold", "none")]
 
 
 def _revisions(draw: random.Random) -> list[tuple]:

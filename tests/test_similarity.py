@@ -62,8 +62,8 @@ def test_column_products_equal_the_dense_product(spark, many_partitions):
 
 
 def test_components_of_a_long_chain_a_hub_a_cycle_and_a_single_node(spark):
-    chain = random.Random(17).sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *[(150, leaf) for leaf in range(100, 200)], (300, 301), (301, 302), (302, 300)]
-    table = frame(spark, "a int, b int", [*links, *links[:5], (400, 400)])
-    nodes = [*range(60), *range(100, 200), 300, 301, 302, 400]
-    assert_same_rows(connected_components(table), [(node, node // 100 * 100) for node in nodes])
+    chain = random.Random(17).sample(range(1000), 1000)
+    hub, cycle = [(1050, leaf) for leaf in range(1000, 1100)], [(2000, 2001), (2001, 2002), (2002, 2000)]
+    links = [*zip(chain, chain[1:]), *hub, *cycle, *cycle, (3000, 3000)]
+    expected = {(node, node // 1000 * 1000) for link in links for node in link}
+    assert_same_rows(connected_components(frame(spark, "a int, b int", links)), expected)

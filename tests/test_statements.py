@@ -1,21 +1,45 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanescope import specs
 from lanescope.catalog import all_jobs
-from tests.support import assert_same_rows, stated
+from tests.support import assert_same_rows, frame, stated
 
-STATED_JOBS = [name for name in all_jobs() if specs.has_statement(name)]
+STATED_JOBS = {name: job for name, job in all_jobs().items() if specs.has_statement(name)}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(all_jobs()[name](spark, sample_dir), stated(sample_dir, name))
+def compare_with_statement(spark, data_dir, name):
+    expected = stated(data_dir, name)
+    assert expected.num_rows > 0
+    assert_same_rows(STATED_JOBS[name](spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, started a few at a time, since a small job leaves most cores idle."""
+    # The awkward rows stay spread over all partitions, as large tables do.
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    inputs = {"sample": (spark, sample_dir), "awkward": (spread_out, awkward_dir)}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["tables"], case["name"]): pool.submit(compare_with_statement, *inputs[case["tables"]], case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, many_partitions, name):
-    expected = stated(awkward_dir, name)
-    assert expected.num_rows > 0
-    assert_same_rows(all_jobs()[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
+@pytest.mark.parametrize("expected", [[], [(1, 0.5)], [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)], [(1, 0.5)] * 3])
+def test_the_comparison_notices_a_difference(spark, expected):
+    with pytest.raises(AssertionError):
+        assert_same_rows(frame(spark, "key int, share double", [(1, 0.5)] * 2), expected)
