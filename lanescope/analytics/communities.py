@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanescope.catalog import job
 from lanescope.functions.keys import chapter
-from lanescope.operators.networks import Network, cross_border_lanes, map_networks
+from lanescope.operators.networks import Network, cross_border_lanes, gather_networks, map_networks
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
@@ -59,8 +59,8 @@ def _move_countries(surplus: np.ndarray, labels: np.ndarray) -> bool:
 
 def find_communities(flows: DataFrame) -> DataFrame:
     """The ``community`` of every country in the undirected trade network of each product ``chapter``."""
-    lanes = cross_border_lanes(flows.withColumn("k", chapter("k")))
-    return map_networks(lanes, divide_network, "community string").withColumnRenamed("k", "chapter")
+    networks = gather_networks(cross_border_lanes(flows.withColumn("k", chapter("k"))))
+    return map_networks(networks, divide_network, "community string").withColumnRenamed("k", "chapter")
 
 
 @job

@@ -16,12 +16,15 @@ from lanescope.sources.tables import literal_table, read_table
 
 def account_for_flows(screening: Screening, year: int) -> DataFrame:
     """All raw flows counted and summed under the first step of the screening that drops them, or as matched."""
-    flows = normalize_code_columns(convert_units(screening.tables["trade_flows"]), k="k")
+    in_year = F.col("t").eqNullSafe(year)
+    # Flows of other years are settled already. With their keys blanked they pass every lookup without a search.
+    flows = screening.raw_flows().withColumns({key: F.when(in_year, F.col(key)) for key in ("i", "j", "k")})
+    flows = normalize_code_columns(convert_units(flows), k="k")
     flows = attach_trade_countries(flows, screening.country_codes, "left")
     flows = flag_countries(flows, "importer_iso3", screening.members, "to_member")
     flows = flag_countries(flows, "exporter_iso3", screening.index.origins(), "from_origin")
     outcomes = {
-        "other_year": ~F.col("t").eqNullSafe(year),
+        "other_year": ~in_year,
         "blank_code": F.col("k") == "",
         "unknown_exporter": F.col("exporter_iso3").isNull(),
         "unknown_importer": F.col("importer_iso3").isNull(),

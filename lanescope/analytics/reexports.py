@@ -1,15 +1,14 @@
 """How listed goods travel on through third countries, where screening by the direct exporter cannot see them."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
 from lanescope.functions.measures import VALUE, total
 from lanescope.operators.blocs import scope_importers
-from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import pin
-from lanescope.operators.networks import Network, cross_border_lanes, map_networks
+from lanescope.operators.networks import Network, cross_border_lanes, gather_networks, map_networks
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
@@ -18,17 +17,6 @@ PAGERANK_STEPS = 20
 PAGERANK_DAMPING = 0.85
 
 
-def flag_listed_ends(lanes: DataFrame, index: RuleIndex) -> DataFrame:
-    """Add whether each lane's exporter and importer are listed origins of its product."""
-    return index.flag(index.flag(lanes, name="exporter_listed"), name="importer_listed", origin="importer_iso3")
-
-
-def products_with_listed_exports(lanes: DataFrame) -> DataFrame:
-    """All lanes of the products that some listed origin exports."""
-    has_source = F.bool_or("exporter_listed").over(Window.partitionBy("k"))
-    return lanes.withColumn("has_source", has_source).where("has_source").drop("has_source")
-
-
 def trace_one_hub(flagged_lanes: DataFrame, members: DataFrame) -> DataFrame:
     """The value that reaches members from listed origins through one country that is not listed for the product.
 
@@ -90,7 +78,7 @@ def rank_hubs(network: Network) -> dict[str, np.ndarray]:
 
 def _product_networks(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     screening = Screening.of(spark, data_dir)
-    return flag_listed_ends(cross_border_lanes(screening.flows(year)), screening.index)
+    return gather_networks(cross_border_lanes(screening.flows(year)), screening.index)
 
 
 @job
@@ -109,12 +97,12 @@ def propagated_risk_share(spark: SparkSession, data_dir: str, year: int = REPORT
 @job
 def reexport_hops(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find for each product how many trade steps separate every reachable country from the nearest listed origin."""
-    lanes = products_with_listed_exports(_product_networks(spark, data_dir, year))
-    return map_networks(lanes, count_hops, "hops int, nearest_origin_iso3 string").where(F.col("hops") >= 0)
+    networks = _product_networks(spark, data_dir, year).where("has_source")
+    return map_networks(networks, count_hops, "hops int, nearest_origin_iso3 string").where(F.col("hops") >= 0)
 
 
 @job
 def trade_hub_rank(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Score the countries in which trade in each at-risk product collects, as places to focus controls."""
-    lanes = products_with_listed_exports(_product_networks(spark, data_dir, year))
-    return map_networks(lanes, rank_hubs, "hub_score double")
+    networks = _product_networks(spark, data_dir, year).where("has_source")
+    return map_networks(networks, rank_hubs, "hub_score double")

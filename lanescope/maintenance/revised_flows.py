@@ -21,9 +21,15 @@ from lanescope.sources.tables import read_table
 from lanescope.sources.workspace import output_folder
 
 
-def merge_revisions(table: StoredTable, feed: DataFrame) -> None:
-    """Merge a batch of the feed into a table of flow versions, rewriting only the years that it revises."""
+def merge_revisions(table: StoredTable, feed: DataFrame, raw_flows: DataFrame) -> None:
+    """Merge a batch of the feed into a table of flow versions, rewriting only the years that it revises.
+
+    The raw flows are read only to start the table.
+    """
     arrived = revised_versions(usable_revisions(feed))
+    if not table.exists():
+        table.overwrite(apply_versions(first_versions(keyed_flows(raw_flows)), arrived))
+        return
     years = years_in(arrived)
     table.replace_partitions(apply_versions(table.read().where(F.col("t").isin(years)), arrived), years)
 
@@ -76,9 +82,7 @@ def extend_history(table: StoredTable, feed: DataFrame) -> None:
 def merge_flow_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge corrections and deletions into the stored flows, with the same result in whatever order they arrive."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/merged_flows", partition_by="t")
-    if not table.exists():
-        table.overwrite(first_versions(keyed_flows(read_table(spark, data_dir, "trade_flows"))))
-    merge_revisions(table, read_table(spark, data_dir, "flow_revisions"))
+    merge_revisions(table, read_table(spark, data_dir, "flow_revisions"), read_table(spark, data_dir, "trade_flows"))
     return table.read().where(~F.col("deleted")).select(*FLOW_KEY, "v", "q", "revision_id")
 
 

@@ -10,6 +10,8 @@ from lanescope.sources.workspace import output_folder, shared_folder
 
 BROADCAST_SETTING = "spark.lanescope.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What a field takes in a hash table apart from its text, and how much larger a table may be there than in its files.
 _BYTES_PER_FIELD = 16
 _COMPRESSION_ALLOWANCE = 64
 
@@ -30,16 +32,9 @@ def pin_as_table(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def pin_and_sum(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    """Pin a table and, in the same pass, sum an amount over its rows."""
-    observation = Observation()
-    pinned = pin(table.observe(observation, F.sum(amount).alias("sum")))
-    return pinned, observation.get["sum"] or 0
-
-
 def pin_and_count(table: DataFrame) -> tuple[DataFrame, int]:
     """Pin a table and count its rows in the same pass."""
-    return pin_and_sum(table, F.lit(1))
+    return _pin_and_sum(table, F.lit(1))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -48,9 +43,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark cannot estimate the size of a join or an aggregate, and would start shuffling the flows before finding
     out that the other side is tiny. Beyond the limit the join shuffles, and adaptive execution splits hot keys.
     """
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    pinned, size = pin_and_sum(table, sum(text_bytes, F.lit(_BYTES_PER_FIELD * len(table.columns))))
+    pinned, size = _pin_and_sum(table, _row_bytes(table))
     return F.broadcast(pinned) if size <= _broadcast_limit(table) else pinned
 
 
@@ -64,15 +57,6 @@ def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if _has_tiny_files(table) else table
 
 
-def _has_tiny_files(table: DataFrame) -> bool:
-    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
-
-
-def _broadcast_limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 class KeySet:
     """The distinct keys of one table, for filtering larger ones. While the keys are few, those are not shuffled."""
 
@@ -95,3 +79,23 @@ def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a column's expression into every filter that mentions it, but never through a generator.
     """
     return table.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
+def _pin_and_sum(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    observation = Observation()
+    pinned = pin(table.observe(observation, F.sum(amount).alias("sum")))
+    return pinned, observation.get["sum"] or 0
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
+
+
+def _has_tiny_files(table: DataFrame) -> bool:
+    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -5,7 +5,8 @@ countries, however many flows lie behind it. Each network therefore fits a small
 the cluster by a single shuffle, where iterating with joins would shuffle every lane at every step.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanescope.functions.measures import VALUE
-from lanescope.operators.matching import sum_lanes
+from lanescope.operators.matching import RuleIndex, sum_lanes
 
 
 class Network(NamedTuple):
@@ -37,28 +38,45 @@ def cross_border_lanes(flows: DataFrame) -> DataFrame:
     return sum_lanes(flows.where(F.col("exporter_iso3") != F.col("importer_iso3")))
 
 
-def map_networks(lanes: DataFrame, method: Callable[[Network], Mapping[str, np.ndarray]], columns: str) -> DataFrame:
-    """Apply a method to the network of each ``k``, giving rows of ``k``, ``country_iso3`` and the declared columns.
+def gather_networks(lanes: DataFrame, index: RuleIndex | None = None) -> DataFrame:
+    """One row per ``k`` with its ``lanes``, and in ``has_source`` whether an origin listed in the index exports it."""
+    if index is None:
+        lanes = lanes.withColumns(dict.fromkeys(("exporter_listed", "importer_listed"), F.lit(False)))
+    else:
+        lanes = index.flag(index.flag(lanes, "exporter_listed"), "importer_listed", origin="importer_iso3")
+    lane = F.struct("exporter_iso3", "importer_iso3", VALUE, "exporter_listed", "importer_listed")
+    return lanes.groupBy("k").agg(F.collect_list(lane).alias("lanes"), F.bool_or("exporter_listed").alias("has_source"))
 
-    ``lanes`` has one row per lane, and may flag its ends as ``exporter_listed`` and ``importer_listed``. The method
-    returns one array per column, with an entry for every country.
-    """
-
-    def apply(group: pa.Table) -> pa.Table:
-        network = _as_network(group)
-        keys = pa.repeat(group["k"][0], len(network.countries))
-        return pa.table({"k": keys, "country_iso3": network.countries, **method(network)})
 
-    return lanes.groupBy("k").applyInArrow(apply, f"k string, country_iso3 string, {columns}")
+def map_networks(networks: DataFrame, method: Callable[[Network], Mapping[str, np.ndarray]], columns: str) -> DataFrame:
+    """Apply a method to every gathered network, giving rows of ``k``, ``country_iso3`` and the declared columns.
 
+    The method returns one array per declared column, with an entry for every country.
+    """
 
-def _as_network(lanes: pa.Table) -> Network:
-    countries = pc.unique(pa.chunked_array(lanes["exporter_iso3"].chunks + lanes["importer_iso3"].chunks)).sort()
-    ends = {end: pc.index_in(lanes[f"{end}_iso3"], countries).to_numpy() for end in ("exporter", "importer")}
-    values = np.zeros((len(countries), len(countries)))
-    values[ends["exporter"], ends["importer"]] = lanes[VALUE].to_numpy()
-    listed = np.zeros(len(countries), dtype=bool)
-    for end, places in ends.items():
-        if f"{end}_listed" in lanes.column_names:
-            listed[places] = lanes[f"{end}_listed"].to_numpy()
-    return Network(countries.to_numpy(zero_copy_only=False), values, listed)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [{"country_iso3": network.countries, **method(network)} for network in _unpack(batch["lanes"])]
+            keys = np.repeat(np.array(batch["k"]), [len(result["country_iso3"]) for result in results])
+            joined = {name: np.concatenate([result[name] for result in results]) for name in results[0]}
+            yield pa.RecordBatch.from_pydict({"k": keys, **joined})
+
+    return networks.select("k", "lanes").mapInArrow(apply, f"k string, country_iso3 string, {columns}")
+
+
+def _unpack(networks: pa.ListArray) -> Iterator[Network]:
+    lanes = networks.flatten()
+    ends = pa.concat_arrays([lanes.field("exporter_iso3"), lanes.field("importer_iso3")])
+    names = ends.unique().sort()
+    # Both have the exporters in their first row and the importers in their second.
+    numbers = np.array(pc.index_in(ends, names)).reshape(2, -1)
+    flags = np.array([lanes.field("exporter_listed"), lanes.field("importer_listed")])
+    names, amounts = np.array(names), np.array(lanes.field(VALUE))
+    for start, end in pairwise(accumulate(networks.value_lengths().to_pylist(), initial=0)):
+        countries = np.unique(numbers[:, start:end])
+        places = np.searchsorted(countries, numbers[:, start:end])
+        values = np.zeros((len(countries), len(countries)))
+        values[places[0], places[1]] = amounts[start:end]
+        listed = np.zeros(len(countries), dtype=bool)
+        listed[places] = flags[:, start:end]
+        yield Network(names[countries], values, listed)

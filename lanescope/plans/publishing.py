@@ -27,6 +27,9 @@ from lanescope.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
+# Exposure has at most one row per member and rule. Up to this many, its reports need no shuffle and are single files.
+MAX_ROWS_IN_ONE_FILE = 500_000
+
 
 class Report(NamedTuple):
     """A report's rows, with amounts still numeric, and the order in which they are written."""
@@ -47,14 +50,15 @@ def build_reports(screening: Screening, year: int = REPORT_YEAR, top: int = TOP_
             subset=matches,
             scoped_matches=exposure,
         )
+    if exposure_count <= MAX_ROWS_IN_ONE_FILE:
+        exposure = exposure.coalesce(1)
     reports = {
         "subset": Report(subset_rows(matches), SUBSET_ORDER),
         "by_origin": Report(flag_exporter_group(exposure, screening.tables["bloc_members"]), exposure_order()),
         "summary": Report(summary_rows(exposure), ["importer_iso3"]),
     }
-    all_blocs = pin(roll_up_blocs(exposure, screening.membership))
     for label in screening.blocs:
-        bloc = all_blocs.where(F.col("importer_iso3") == label)
+        bloc = roll_up_blocs(exposure, screening.membership.where(F.col("bloc") == label))
         ranking = top_goods(bloc, top).select("good", VALUE, WEIGHT)
         name = f"{label.lower()}_bloc"
         reports[name] = Report(bloc, exposure_order())
