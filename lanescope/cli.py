@@ -6,6 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from lanescope import presets
 from lanescope.catalog import all_jobs
 from lanescope.plans.guards import EmptyStageError
@@ -27,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return arguments.command(arguments)
     except EmptyStageError as error:
         print(f"Stopped at stage {error.stage}: {error}", file=sys.stderr)
-        return 1
+    except (AnalysisException, FileExistsError) as error:
+        print(error, file=sys.stderr)
+    return 1
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,6 +6,7 @@ opposite: broken lines must show, and every file has a header of its own.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -37,3 +38,13 @@ def split_fields(body: Column, padded: bool = False) -> Column:
 def field_text(field: Column) -> Column:
     """The text that a split field stands for, with doubled quotes made single; null if it is empty."""
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+
+
+def typed_field(text: Column, data_type: DataType) -> Column:
+    """A field's text as a value of a type, or null if it is none.
+
+    The usual marks of a missing number are caught first, because each failed cast costs an exception.
+    """
+    if isinstance(data_type, NumericType):
+        text = F.when(~F.trim(text).isin("", "NA"), text)
+    return text.try_cast(data_type)

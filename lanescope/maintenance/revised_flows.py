@@ -8,7 +8,7 @@ from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import AMOUNT_TYPE
 from lanescope.operators.cleaning import keyed_flows, years_in
 from lanescope.operators.materialize import KeySet, broadcast_if_small
-from lanescope.operators.ordering import BLOCK, POSITION, sorted_blocks
+from lanescope.operators.ordering import BLOCK, POSITION, by_group_size, sorted_blocks
 from lanescope.operators.revisions import (
     PUBLICATION_ORDER,
     apply_versions,
@@ -35,11 +35,20 @@ def merge_revisions(table: StoredTable, feed: DataFrame, raw_flows: DataFrame) -
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to``, when the key's next version was published, and ``version_no``, which counts its upserts.
+    """Each version once, with ``valid_to``, when its key's next one was published, and ``version_no`` among upserts."""
+    return by_group_size(versions, FLOW_KEY, in_one_task=_periods_by_window, in_blocks=_periods_across_blocks)
 
-    A key's versions may fill several blocks. Each block is then told how many upserts came before it and when the
-    next block starts, so no task needs a whole key.
-    """
+
+def _periods_by_window(versions: DataFrame) -> DataFrame:
+    history = Window.partitionBy(*FLOW_KEY).orderBy(*PUBLICATION_ORDER)
+    # Partitioning by key first lets one shuffle serve both the removal of copies and the window.
+    return versions.repartition(*FLOW_KEY).distinct().withColumns(
+        {"valid_to": F.lead("published_at").over(history), "version_no": F.count_if(~F.col("deleted")).over(history)}
+    )
+
+
+def _periods_across_blocks(versions: DataFrame) -> DataFrame:
+    """For keys that fill several blocks. Each block is told the upserts before it and when the next one starts."""
     blocks = sorted_blocks(versions.distinct(), [*FLOW_KEY, *PUBLICATION_ORDER])
     upserts = F.count_if(~F.col("deleted"))
     across_blocks = Window.partitionBy(*FLOW_KEY).orderBy(BLOCK)

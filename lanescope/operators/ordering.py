@@ -4,7 +4,7 @@ A plain window sends a whole group to a single task. Here the rows are sorted in
 block is worked on by itself, and only one small summary per block crosses between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from lanescope.operators.materialize import KeySet, broadcast_if_small, pin, pin_and_count
 
+Method = Callable[[DataFrame], DataFrame]
+
 BLOCK = "_block"
 POSITION = "_position"
-MAX_ROWS_PER_MEDIAN = 1_000_000
+GROUP_SIZE_SETTING = "spark.lanescope.maxRowsPerGroup"
+DEFAULT_ROWS_PER_GROUP = 200_000
 
 # monotonically_increasing_id keeps the partition in its upper bits and counts rows in the lower 33.
 _POSITIONS_PER_BLOCK = 1 << 33
@@ -72,22 +75,27 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     )
 
 
-def exact_medians(
-    rows: DataFrame, group: Sequence[str], value: str, max_group_rows: int = MAX_ROWS_PER_MEDIAN
-) -> DataFrame:
-    """The exact ``median`` of each group: the middle value, or the mean of the middle two. Nothing may be null.
+def by_group_size(rows: DataFrame, group: Sequence[str], in_one_task: Method, in_blocks: Method) -> DataFrame:
+    """Count the groups, and give those above ``spark.lanescope.maxRowsPerGroup`` to a method that can split them.
 
-    Spark's median holds all values of a group in one task, so it gets only groups of up to ``max_group_rows`` rows.
-    Larger ones are sorted across tasks.
+    All others go to the cheaper method, which may hold a group in one task. The group columns must not be null.
     """
-    rows = rows.select(*group, value)
-    large, large_count = pin_and_count(rows.groupBy(*group).count().where(F.col("count") > max_group_rows))
-    median = F.median(value).alias("median")
+    limit = int(rows.sparkSession.conf.get(GROUP_SIZE_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
+    large, large_count = pin_and_count(rows.groupBy(*group).count().where(F.col("count") > limit))
     if not large_count:
-        return rows.groupBy(*group).agg(median)
+        return in_one_task(rows)
     large_groups = KeySet(large, group)
-    ordinary = large_groups.exclude(rows).groupBy(*group).agg(median)
-    return ordinary.unionByName(_medians_by_sorting(pin(large_groups.keep(rows)), group, value))
+    return in_one_task(large_groups.exclude(rows)).unionByName(in_blocks(pin(large_groups.keep(rows))))
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each group: the middle value, or the mean of the middle two. Nothing may be null."""
+    return by_group_size(
+        rows.select(*group, value),
+        group,
+        in_one_task=lambda ordinary: ordinary.groupBy(*group).agg(F.median(value).alias("median")),
+        in_blocks=lambda large: _medians_by_sorting(large, group, value),
+    )
 
 
 def _medians_by_sorting(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -79,6 +79,7 @@ def mark_outermost(rules: DataFrame, *scope: str) -> DataFrame:
 
     ``is_outermost`` marks exactly one rule with that code. A flow that matches any rule of a scope thus matches
     exactly one marked rule, so flows can be counted once without a shuffle to remove their repeats.
+    Rules should be distinct first; a window then holds one row per code of up to six digits and good.
     """
     return _mark_outermost(rules, "origin_iso3", *scope)
 

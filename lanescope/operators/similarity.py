@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.operators.ordering import running_totals
 
+COPIES_PER_SLICE = 100
+
 
 def nearest_texts(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """For each ``text`` of a one-column table, the ``nearest`` known text within ``max_edits`` and its ``distance``.
@@ -57,8 +59,7 @@ def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFram
     elements = pin(elements.select(F.col(set_id).alias("set"), *element))
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), *element)) for seed in range(2)])
     sets = elements.groupBy("set").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
-    kinds = pin(sets.groupBy("size", "fingerprint").agg(F.min("set").alias("kind")))
-    copies = sets.join(kinds, ["size", "fingerprint"]).select("kind", "set")
+    kinds = pin(sets.groupBy("size", "fingerprint").agg(F.min("set").alias("kind"), F.count("*").alias("copies")))
 
     examples = elements.withColumnRenamed("set", "kind").join(kinds, "kind", "left_semi")
     of_a, of_b = (elements.withColumnRenamed("set", name) for name in ("kind_a", "kind_b"))
@@ -72,11 +73,21 @@ def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFram
         .where(F.col("shared") * 100 >= either * min_percent)
         .select("kind_a", "kind_b", "shared", (F.col("shared") / either).alias("similarity"))
     )
-    equal = kinds.select("kind", "kind", "size", F.lit(1.0)).toDF(*near.columns)
+    equal = kinds.where(F.col("copies") > 1).select("kind", "kind", "size", F.lit(1.0)).toDF(*near.columns)
+    return _pairs_of_copies(near.unionByName(equal), sets, kinds)
+
+
+def _pairs_of_copies(kind_pairs: DataFrame, sets: DataFrame, kinds: DataFrame) -> DataFrame:
+    """From pairs of kinds to pairs of sets. A kind with many copies is cut into slices, so many tasks pair it up."""
+    slices = F.ceil(F.col("copies") / COPIES_PER_SLICE)
+    copies = sets.join(kinds, ["size", "fingerprint"])
+    sliced_copies = copies.select("kind", F.pmod(F.hash("set"), slices), "set").toDF("kind_b", "slice", "b")
+    every_slice = kinds.select("kind", F.explode(F.sequence(F.lit(0), slices - 1))).toDF("kind_b", "slice")
     return (
-        near.unionByName(equal)
-        .join(copies.toDF("kind_a", "a"), "kind_a")
-        .join(copies.toDF("kind_b", "b"), "kind_b")
+        kind_pairs.join(every_slice, "kind_b")
+        .join(copies.select("kind", "set").toDF("kind_a", "a"), "kind_a")
+        .repartition("kind_b", "slice")
+        .join(sliced_copies, ["kind_b", "slice"])
         .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "similarity")
     )

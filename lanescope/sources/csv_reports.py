@@ -3,6 +3,7 @@
 A report is a folder of UTF-8 part files, each with the header, whose names sort in the order of the report's rows.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,9 +14,11 @@ from lanescope.functions.measures import VALUE, WEIGHT
 from lanescope.operators.cleaning import format_measures
 from lanescope.operators.materialize import pin
 from lanescope.operators.ordering import sort_evenly
+from lanescope.sources import files
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
+_REPORT_PART = re.compile(r"part-.*\.csv|for_\w+=.*")
 _DIALECT = {"header": True, "encoding": "UTF-8", "lineSep": "\n", "escape": '"'}
 _WRITING = {
     "emptyValue": "",
@@ -40,13 +43,13 @@ def write_report_csv(rows: DataFrame, order: Sequence[Column | str], path: str,
     """Sort, format and write a report in place of an earlier one, quoting only the fields that need it.
 
     With ``folder_per``, each value of that column gets a folder of its own; the column also stays in the files.
+    Raises ``FileExistsError`` if ``path`` holds anything but an earlier report.
     """
-    folders = []
-    if folder_per:
-        folders = [f"for_{folder_per}"]
-        rows = rows.withColumn(folders[0], F.col(folder_per))
-    text = as_report_text(sort_evenly(rows, [*folders, *order]))
-    text.write.mode("overwrite").partitionBy(folders).options(**_DIALECT, **_WRITING).csv(path)
+    if foreign := [name for name in files.list_names(rows.sparkSession, path) if not _REPORT_PART.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not replaced, because {foreign[0]} in it is no part of a report.")
+    folders = {f"for_{folder_per}": F.col(folder_per)} if folder_per else {}
+    text = as_report_text(sort_evenly(rows.withColumns(folders), [*folders, *order]))
+    text.write.mode("overwrite").partitionBy(*folders).options(**_DIALECT, **_WRITING).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

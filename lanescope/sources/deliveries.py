@@ -7,7 +7,7 @@ are bound by that header's names.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanescope.functions.csv_fields import field_text, line_body, split_fields
+from lanescope.functions.csv_fields import field_text, line_body, split_fields, typed_field
 from lanescope.functions.keys import ascii_lower
 from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows, normalize_code_columns
 from lanescope.operators.materialize import broadcast_if_small, pin, with_columns_once
@@ -67,7 +67,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 def delivered_flows(checked: DataFrame) -> DataFrame:
     """The typed flows of the readable lines that have a product code, with the file and line they came from."""
     readable = drop_blank_codes(checked.where(F.col("reason").isNull()), "k")
-    typed = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in _FLOW]
+    typed = [typed_field(F.col(field.name), field.dataType).alias(field.name) for field in _FLOW]
     return normalize_code_columns(readable.select("file_name", "line_no", *typed), k="k")
 
 
@@ -96,7 +96,7 @@ def lookup_table(records: DataFrame, name: str) -> DataFrame:
     """
     header = F.transform("names", ascii_lower)
     columns = [
-        F.get("contents", _place(header, field.name)).try_cast(field.dataType).alias(field.name)
+        typed_field(F.get("contents", _place(header, field.name)), field.dataType).alias(field.name)
         for field in SCHEMAS[name]
     ]
     table = records.select(*columns, "line_no")

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lanescope import presets
+from lanescope.functions.csv_fields import typed_field
 from lanescope.functions.keys import PRODUCT_DIGITS
 from lanescope.sources.schemas import SCHEMAS
 
@@ -47,9 +48,18 @@ def conform(table: DataFrame, name: str) -> DataFrame:
 
     Product codes that were stored as integers get their leading zeros back.
     """
-    if "k" in table.columns and isinstance(table.schema["k"].dataType, IntegralType):
-        table = table.withColumn("k", F.when(F.col("k").isNotNull(), F.format_string(f"%0{PRODUCT_DIGITS}d", "k")))
-    return table.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
+    declared = SCHEMAS[name]
+    picked = table.select(*declared.names)
+    return picked.select(*map(_as_declared, picked.schema, declared)).toDF(*declared.names)
+
+
+def _as_declared(found: StructField, declared: StructField) -> Column:
+    column = F.col(declared.name)
+    if isinstance(found.dataType, StringType):
+        return typed_field(column, declared.dataType)
+    if declared.name == "k" and isinstance(found.dataType, IntegralType):
+        return F.when(column.isNotNull(), F.format_string(f"%0{PRODUCT_DIGITS}d", column))
+    return column.try_cast(declared.dataType)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

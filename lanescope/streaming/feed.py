@@ -20,8 +20,12 @@ BURST_GAP = timedelta(minutes=30)
 
 
 def without_copies(feed: DataFrame) -> DataFrame:
-    """Each revision once, however far apart its copies arrive. The state is one id per revision."""
-    return feed.dropDuplicates(["revision_id"])
+    """Each revision once, however far apart its copies arrive.
+
+    The state is one entry per revision. If files are known to arrive in order of receipt, a watermark on the feed's
+    ``received_at`` bounds it: a copy carries the time of first receipt, so a forgotten one is dropped as too late.
+    """
+    return feed.dropDuplicates(["revision_id", "received_at"])
 
 
 def timely_revisions(feed: DataFrame) -> DataFrame:

@@ -6,8 +6,16 @@ from itertools import accumulate
 
 import pytest
 
-from lanescope.operators.ordering import BLOCK, exact_medians, number_rows, running_totals, sorted_blocks
-from tests.support import assert_same_rows, frame, rows_of
+from lanescope.catalog import all_jobs
+from lanescope.operators.ordering import (
+    BLOCK,
+    GROUP_SIZE_SETTING,
+    exact_medians,
+    number_rows,
+    running_totals,
+    sorted_blocks,
+)
+from tests.support import assert_same_rows, frame, rows_of, stated
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -46,10 +54,17 @@ def test_running_totals_continue_across_blocks(rows):
     assert_same_rows(running_totals(rows, ["key"], ["amount"], "amount"), expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [0, 100, 10_000])
-def test_medians_are_exact_for_small_and_large_groups(rows, max_group_rows):
+@pytest.mark.parametrize("max_group_rows", ["0", "100", "10000"])
+def test_medians_are_exact_for_small_and_large_groups(rows, configure, max_group_rows):
+    configure(GROUP_SIZE_SETTING, max_group_rows)
     expected = [(key, float(statistics.median(amounts))) for key, amounts in GROUPS.items()]
-    assert_same_rows(exact_medians(rows, ["key"], "amount", max_group_rows), expected)
+    assert_same_rows(exact_medians(rows, ["key"], "amount"), expected)
+
+
+@pytest.mark.parametrize("name", ["flow_version_history", "unit_value_outliers", "imputed_exposure_weight"])
+def test_jobs_give_the_same_rows_when_their_hot_key_is_split(spark, awkward_dir, configure, name):
+    configure(GROUP_SIZE_SETTING, "50")
+    assert_same_rows(all_jobs()[name](spark, awkward_dir), stated(awkward_dir, name))
 
 
 def test_empty_input_gives_empty_results(spark):

@@ -135,6 +135,13 @@ def test_the_command_reports_an_empty_stage(report_command, tmp_path, capsys):
     assert "subset" in capsys.readouterr().err and not (tmp_path / "out").exists()
 
 
+def test_a_folder_with_other_files_is_not_replaced(report_command, tmp_path, capsys):
+    (tmp_path / "out/summary").mkdir(parents=True)
+    (tmp_path / "out/summary/thesis.txt").write_text("kept")
+    assert report_command() == 1
+    assert "thesis.txt" in capsys.readouterr().err and (tmp_path / "out/summary/thesis.txt").read_text() == "kept"
+
+
 def test_jobs_are_listed_and_run_by_name(spark, command, awkward_dir, tmp_path, capsys):
     assert command("list") == 0 and "importer_summary" in capsys.readouterr().out
     assert command("run", "risk_rules", awkward_dir, "--year", 2023) == 2

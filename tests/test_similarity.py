@@ -36,7 +36,7 @@ def test_nearest_texts_are_those_of_a_full_search(spark):
 @pytest.mark.parametrize("percent", [55, 80])
 def test_similar_sets_include_copies_and_pairs_at_the_threshold(spark, many_partitions, percent):
     draw = random.Random(11)
-    sets = [{1}, {1}, {1, 2}, {1, 2, 3}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}, *[set(range(100, 120))] * 25]
+    sets = [{1}, {1}, {1, 2}, {1, 2, 3}, {1, 2, 3, 4}, {1, 2, 3, 4, 5}, *[set(range(100, 120))] * 210]
     sets += [set(draw.sample(range(100, 122), draw.randrange(12, 22))) for _ in range(30)]
     # Pairs of every size that only just reach the threshold, and differ in their rarest items.
     for size in range(3, 90):

@@ -7,6 +7,7 @@ from lanescope import Screening
 from lanescope.catalog import all_jobs
 from lanescope.sources.stored_table import StoredTable
 from lanescope.streaming.alerts import watch_for_new_lanes
+from lanescope.streaming.feed import track_bursts
 from lanescope.streaming.runner import read_stream
 from tests.made_up import awkward_tables
 from tests.support import add_file, assert_same_rows, rows_of, stated, stop_at_commit, write_tables
@@ -48,6 +49,20 @@ def test_a_stop_between_the_two_tables_of_a_batch_is_made_good(spark, tmp_path,
     assert_same_rows(run(spark, data_dir, output), stated(data_dir, name))
 
 
+def test_a_watermark_bounds_the_state_of_a_feed_that_arrives_in_order(spark, tmp_path):
+    revisions = sorted(awkward_tables()["flow_revisions"], key=lambda revision: revision[2])
+    data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
+    for batch in (revisions[:700], revisions[700:] + revisions[:50]):
+        add_file(data_dir, "flow_revisions", batch)
+        feed = read_stream(spark, data_dir, "flow_revisions").withWatermark("received_at", "1 hour")
+        stream = track_bursts(feed, output)
+        query = stream.start(availableNow=True)
+        query.awaitTermination()
+    assert_same_rows(stream.result(), stated(data_dir, "stream_revision_bursts"))
+    state = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+    assert state["dedupe"] < 20
+
+
 def test_no_lane_is_alerted_twice_when_files_arrive_out_of_order(spark, awkward_dir, tmp_path):
     feed = read_stream(spark, awkward_dir, "flow_revisions", files_per_batch=1)
     stream = watch_for_new_lanes(feed, Screening.of(spark, awkward_dir), str(tmp_path))
