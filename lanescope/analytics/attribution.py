@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
+from lanescope.functions.arrays import pairs_of
 from lanescope.functions.keys import LANE
 from lanescope.functions.measures import VALUE, counted_totals, ratio, recounted_totals, total, total_weight
 from lanescope.operators.components import connected_components
 from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import pin
 from lanescope.operators.rules import mark_outermost
-from lanescope.operators.similarity import pairs_within
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 
@@ -56,8 +56,9 @@ def claims_on_flows(imports: DataFrame, index: RuleIndex) -> DataFrame:
 
 
 def overlaps_between_goods(claims: DataFrame) -> DataFrame:
-    """The flows that each pair of goods both claim."""
-    return pairs_within(claims, "goods", "good_a", "good_b").groupBy("good_a", "good_b").agg(*recounted_totals())
+    """The flows that each pair of goods both claim. Pairs are formed once per set of goods, never per flow."""
+    pairs = claims.select("*", F.inline(pairs_of("goods")).alias("good_a", "good_b"))
+    return pairs.groupBy("good_a", "good_b").agg(*recounted_totals())
 
 
 def families_of_goods(claims: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lanescope.operators.cleaning import drop_incomplete_rows, normalize_name_co
 from lanescope.operators.countries import listed_origins
 from lanescope.operators.materialize import pin
 from lanescope.operators.rules import RULE
-from lanescope.operators.similarity import nearest_texts
+from lanescope.operators.similar_texts import nearest_texts
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 

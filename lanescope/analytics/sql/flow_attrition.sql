@@ -1,5 +1,5 @@
 -- uses: members, risk_rules
-WITH judged AS (
+WITH sorted_flows AS (
     SELECT v, q,
            CASE
                WHEN t IS DISTINCT FROM 2024 THEN 'other_year'
@@ -17,12 +17,12 @@ WITH judged AS (
     LEFT JOIN countries e ON e.country_code = i
     LEFT JOIN countries m ON m.country_code = j
 )
-SELECT outcomes.outcome, count(judged.outcome) AS flow_count,
+SELECT outcomes.outcome, count(sorted_flows.outcome) AS flow_count,
        (coalesce(sum(v), 0) * 1000)::BIGINT AS value_usd,
        coalesce(sum(q), 0)::DECIMAL(28, 3) AS weight_metric_tons
 FROM unnest([
     'other_year', 'blank_code', 'unknown_exporter', 'unknown_importer',
     'importer_not_member', 'origin_not_listed', 'product_not_listed', 'matched'
 ]) AS outcomes(outcome)
-LEFT JOIN judged ON judged.outcome = outcomes.outcome
+LEFT JOIN sorted_flows ON sorted_flows.outcome = outcomes.outcome
 GROUP BY ALL

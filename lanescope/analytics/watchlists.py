@@ -14,7 +14,7 @@ from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows,
 from lanescope.operators.matching import RuleIndex, sum_lanes
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.operators.rules import mark_outermost
-from lanescope.operators.similarity import similar_sets
+from lanescope.operators.similar_sets import similar_sets
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.tables import read_table

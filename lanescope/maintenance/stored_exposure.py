@@ -46,7 +46,7 @@ def refreshed_exposure(stored: DataFrame, screening: Screening, year: int) -> Da
     """The stored exposure after all revisions in the feed.
 
     Only the pairs of countries with a revision that bears on exposure are computed again, from their flows and not
-    from differences, so a second refresh changes nothing.
+    from differences, so a second refresh changes nothing. Flows and rules must be those of the stored rows.
     """
     feed = usable_revisions(filter_year(screening.tables["flow_revisions"], year))
     latest = pin(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
@@ -78,7 +78,9 @@ def backfill_exposure_years(
     """Build the stored exposure of every year of trade, resuming after a stop without redoing finished years."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/yearly_exposure", partition_by="t")
     screening = Screening.of(spark, data_dir)
-    if not backfill(table, screening, years_per_pass) and not table.exists():
+    backfill(table, screening, years_per_pass)
+    if not table.exists():
+        # Without a single year of trade nothing was written, and the table still needs its columns.
         store_years(table, screening, [])
     return table.read()
 

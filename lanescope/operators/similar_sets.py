@@ -1,51 +1,15 @@
-"""Finding near-equal texts and near-equal sets through equi-joins on signatures, without comparing all pairs."""
+"""Finding near-equal sets through an equi-join on signatures, without comparing all pairs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanescope.functions.arrays import pairs_of
 from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.operators.ordering import running_totals
 
 COPIES_PER_SLICE = 100
 
 
-def nearest_texts(unknown: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
-    """For each ``text`` of a one-column table, the ``nearest`` known text within ``max_edits`` and its ``distance``.
-
-    Ties go to the first by code point, and a text without such a neighbour gets no row. A known text is cut into one
-    piece more than there are edits, so one piece survives unchanged and only texts that share a piece are compared.
-    """
-    pieces = max_edits + 1
-    piece_numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
-    slack = F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits)))
-    cut = (
-        known.toDF("nearest")
-        .withColumn("length", F.length("nearest"))
-        .withColumn("piece_no", piece_numbers)
-        .withColumn("piece", _piece(F.col("nearest"), pieces, F.lit(0)))
-    )
-    probes = (
-        unknown.toDF("text")
-        .withColumn("growth", slack)
-        .withColumn("shift", slack)
-        .withColumn("piece_no", piece_numbers)
-        .withColumn("length", F.length("text") + F.col("growth"))
-        .withColumn("piece", _piece(F.col("text"), pieces, F.col("shift")))
-    )
-    compared = probes.join(cut, ["length", "piece_no", "piece"]).select(
-        "text", "nearest", F.levenshtein("text", "nearest", max_edits).alias("distance")
-    )
-    best = F.min(F.struct("distance", "nearest")).alias("best")
-    within_reach = compared.where(F.col("distance") >= 0)
-    return within_reach.groupBy("text").agg(best).select("text", "best.nearest", "best.distance")
-
-
-def _piece(text: Column, pieces: int, shift: Column) -> Column:
-    """The part of a text at which piece ``piece_no`` of a text of ``length`` would lie, moved by ``shift``."""
-    start, end = (F.floor(F.col("length") * (F.col("piece_no") + step) / pieces).cast("int") for step in (0, 1))
-    return text.substr(F.greatest(start + shift, F.lit(0)) + 1, end - start)
-
-
 def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFrame:
     """All pairs ``set_a`` < ``set_b`` with a Jaccard ``similarity`` of at least ``min_percent``, and what they share.
 
@@ -77,22 +41,6 @@ def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFram
     return _pairs_of_copies(near.unionByName(equal), sets, kinds)
 
 
-def _pairs_of_copies(kind_pairs: DataFrame, sets: DataFrame, kinds: DataFrame) -> DataFrame:
-    """From pairs of kinds to pairs of sets. A kind with many copies is cut into slices, so many tasks pair it up."""
-    slices = F.ceil(F.col("copies") / COPIES_PER_SLICE)
-    copies = sets.join(kinds, ["size", "fingerprint"])
-    sliced_copies = copies.select("kind", F.pmod(F.hash("set"), slices), "set").toDF("kind_b", "slice", "b")
-    every_slice = kinds.select("kind", F.explode(F.sequence(F.lit(0), slices - 1))).toDF("kind_b", "slice")
-    return (
-        kind_pairs.join(every_slice, "kind_b")
-        .join(copies.select("kind", "set").toDF("kind_a", "a"), "kind_a")
-        .repartition("kind_b", "slice")
-        .join(sliced_copies, ["kind_b", "slice"])
-        .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b")))
-        .select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "similarity")
-    )
-
-
 def _candidate_kinds(tokens: DataFrame, min_percent: int) -> DataFrame:
     """Pairs of different sets that share a signature and are close enough in size to be similar."""
     signed = pin(_signatures(tokens, min_percent))
@@ -108,9 +56,9 @@ def _candidate_kinds(tokens: DataFrame, min_percent: int) -> DataFrame:
 def _signatures(tokens: DataFrame, min_percent: int) -> DataFrame:
     """Each set's signatures, about one for every two of its tokens. A signature is a pair of its rarest tokens.
 
-    A similar set can lack only a few of a set's tokens. Among that many of the rarest, plus n + 1, it therefore has
-    n + 1 too, and when tokens are hashed into n bins two of those share a bin. Pairs within a bin are thus enough.
-    Popular tokens never sign a set, and unrelated sets seldom share two rare ones.
+    If a similar set can lack at most m of a set's tokens, the two have n + 1 in common among the m + n + 1 rarest.
+    When tokens are hashed into n bins, two of those share a bin, so pairs within a bin are enough. A bin holds about
+    two tokens. A set's most popular tokens never sign it, and unrelated sets seldom share two rare ones.
     """
     frequencies = tokens.groupBy("token").count().where(F.col("count") > 1)
     counted = tokens.join(broadcast_if_small(frequencies), "token", "left").withColumn("one", F.lit(1))
@@ -128,12 +76,20 @@ def _signatures(tokens: DataFrame, min_percent: int) -> DataFrame:
         .groupBy("kind", "size", "bins", F.pmod("token", "bins"))
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
-    pairs = pairs_within(bins, "tokens", "token_a", "token_b")
-    return pairs.select("kind", "size", F.xxhash64("bins", "token_a", "token_b"))
+    return bins.withColumn("pair", F.explode(pairs_of("tokens"))).select("kind", "size", F.xxhash64("bins", "pair"))
 
 
-def pairs_within(rows: DataFrame, array: str, first: str, second: str) -> DataFrame:
-    """Repeat each row for every two entries of a short array, adding the earlier one and the later one."""
-    later_entries = F.slice(array, F.col("_place") + 2, F.size(array))
-    pairs = rows.select("*", F.posexplode(array).alias("_place", first)).withColumn(second, F.explode(later_entries))
-    return pairs.drop("_place")
+def _pairs_of_copies(kind_pairs: DataFrame, sets: DataFrame, kinds: DataFrame) -> DataFrame:
+    """From pairs of kinds to pairs of sets. A kind with many copies is cut into slices, so many tasks pair it up."""
+    slices = F.ceil(F.col("copies") / COPIES_PER_SLICE)
+    copies = sets.join(kinds, ["size", "fingerprint"])
+    sliced_copies = copies.select("kind", F.pmod(F.hash("set"), slices), "set").toDF("kind_b", "slice", "b")
+    every_slice = kinds.select("kind", F.explode(F.sequence(F.lit(0), slices - 1))).toDF("kind_b", "slice")
+    return (
+        kind_pairs.join(every_slice, "kind_b")
+        .join(copies.select("kind", "set").toDF("kind_a", "a"), "kind_a")
+        .repartition("kind_b", "slice")
+        .join(sliced_copies, ["kind_b", "slice"])
+        .where((F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("set_a"), F.greatest("a", "b").alias("set_b"), "shared", "similarity")
+    )

@@ -14,7 +14,7 @@ from lanescope.operators.rules import outermost_rules
 from lanescope.plans.screening import Screening
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, append_batch, keep_table_current, read_stream
+from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, keep_table_current, read_stream
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -36,9 +36,9 @@ def timely_revisions(feed: DataFrame) -> DataFrame:
 def take_in_feed(feed: DataFrame, output: str) -> Stream:
     """Append each revision with its ``status`` to ``accepted`` or to ``quarantine`` under ``output``."""
     spark = feed.sparkSession
-    judged = without_copies(feed).withColumn("status", intake_status())
-    accepted = StoredTable(spark, f"{output}/accepted", schema=judged.schema)
-    quarantine = StoredTable(spark, f"{output}/quarantine", schema=judged.schema)
+    checked = without_copies(feed).withColumn("status", intake_status())
+    accepted = StoredTable(spark, f"{output}/accepted", schema=checked.schema)
+    quarantine = StoredTable(spark, f"{output}/quarantine", schema=checked.schema)
     is_usable = F.col("status").isin("on_time", "late")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -46,8 +46,9 @@ def take_in_feed(feed: DataFrame, output: str) -> Stream:
         append_batch(accepted, batch.where(is_usable), batch_id)
         append_batch(quarantine, batch.where(~is_usable), batch_id)
 
-    writer = judged.writeStream.foreachBatch(store)
-    return Stream(spark, writer, output, lambda: accepted.read().unionByName(quarantine.read()))
+    writer = checked.writeStream.foreachBatch(store)
+    checkpoint = checkpoint_for(output, "accepted")
+    return Stream(spark, writer, checkpoint, lambda: accepted.read().unionByName(quarantine.read()))
 
 
 def count_per_day(feed: DataFrame, screening: Screening, output: str) -> Stream:

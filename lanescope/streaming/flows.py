@@ -9,7 +9,7 @@ from lanescope.plans.reports import subset_rows, summary_rows
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, keep_table_current, read_stream
+from lanescope.streaming.runner import Stream, checkpoint_for, keep_table_current, read_stream
 
 
 def append_matches(raw_flows: DataFrame, screening: Screening, output: str, year: int = REPORT_YEAR) -> Stream:
@@ -18,7 +18,8 @@ def append_matches(raw_flows: DataFrame, screening: Screening, output: str, year
     matches = screening.index.match(screening.clean(filter_year(raw_flows, year)))
     subset = subset_rows(matches).drop("match_side", "matched_country_iso3")
     writer = subset.writeStream.format("parquet").option("path", path)
-    return Stream(spark, writer, output, lambda: spark.read.schema(subset.schema).parquet(path))
+    reader = spark.read.schema(subset.schema)
+    return Stream(spark, writer, checkpoint_for(output, "subset"), lambda: reader.parquet(path))
 
 
 def track_importer_summary(raw_flows: DataFrame, screening: Screening, output: str) -> Stream:

@@ -1,6 +1,6 @@
 """Bloc exposure that follows the feed of corrections.
 
-A ledger keeps every version of the flows that bear on exposure. For each batch, the keys it revises are looked up in
+A ledger keeps the versions of the flows that bear on exposure. For each batch, the keys it revises are looked up in
 the ledger, and only the difference between their old and new versions is added to the stored totals.
 """
 
@@ -25,7 +25,7 @@ from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, append_batch, has_batch, read_stream
+from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, has_batch, read_stream
 
 
 class RevisedTotals:
@@ -78,7 +78,8 @@ def track_revised_exposure(feed: DataFrame, screening: Screening, output: str, y
     """Keep the totals under ``output`` current. The rules must stay the same for as long as that folder is used."""
     totals = RevisedTotals(feed.sparkSession, screening, output, year)
     totals.initialize()
-    return Stream(feed.sparkSession, feed.writeStream.foreachBatch(totals.apply), output, totals.read)
+    writer = feed.writeStream.foreachBatch(totals.apply)
+    return Stream(feed.sparkSession, writer, checkpoint_for(output, "totals"), totals.read)
 
 
 @job

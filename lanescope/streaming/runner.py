@@ -13,6 +13,9 @@ from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.tables import empty_table, table_path
 
+# A long backlog is worked off in batches of this size, so that a stop loses no more than one.
+MAX_BYTES_PER_BATCH = 256 * 1024**3
+
 # State that grows with the feed belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,19 +32,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*SCHEMAS[name].names)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path).select(*SCHEMAS[name].names)
+
+
+def checkpoint_for(output: str, name: str) -> str:
+    """Where the stream that writes ``name`` under ``output`` records its progress and state."""
+    return f"{output}/_checkpoints/{name}"
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A streaming query that is ready to start. Started again on the same ``output``, it resumes where it stopped."""
+    """A streaming query that is ready to start. Given the same ``checkpoint`` again, it resumes where it stopped."""
 
     spark: SparkSession
     writer: DataStreamWriter
-    output: str
+    checkpoint: str
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
@@ -49,7 +55,7 @@ class Stream:
         # The number of state partitions is fixed by the first start, so Spark's default of 200 would stay for good.
         partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
-            return self.writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+            return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result so far."""
@@ -76,7 +82,7 @@ def keep_table_current(
     schema = finish(empty_table(spark, aggregate.schema)).schema
     table = StoredTable(spark, f"{output}/{name}", schema=schema)
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.overwrite(finish(rows)))
-    return Stream(spark, writer, output, table.read)
+    return Stream(spark, writer, checkpoint_for(output, name), table.read)
 
 
 @contextmanager

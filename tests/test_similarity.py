@@ -8,7 +8,8 @@ import pytest
 
 from lanescope.operators.components import connected_components
 from lanescope.operators.gram import column_products
-from lanescope.operators.similarity import nearest_texts, similar_sets
+from lanescope.operators.similar_sets import similar_sets
+from lanescope.operators.similar_texts import nearest_texts
 from tests.support import assert_same_rows, frame
 
 

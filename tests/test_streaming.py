@@ -30,8 +30,9 @@ def test_restarts_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path,
     assert_same_rows(all_jobs()[name](spark, data_dir, str(output)), stated(data_dir, name))
 
     # Without its commit marker, the batch looks as if the stream had died right after writing its output.
-    for marker in ("0", ".0.crc"):
-        (output / "checkpoint" / "commits" / marker).unlink(missing_ok=True)
+    (commits,) = output.glob("_checkpoints/*/commits")
+    (commits / "0").unlink()
+    (commits / ".0.crc").unlink(missing_ok=True)
     add_file(data_dir, source, tables[source][1::3])
     add_file(data_dir, source, tables[source][2::3])
     assert_same_rows(all_jobs()[name](spark, data_dir, str(output)), stated(data_dir, name))
