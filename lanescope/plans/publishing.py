@@ -23,6 +23,7 @@ from lanescope.sources import deliveries
 from lanescope.sources.csv_reports import read_report_csv, read_report_lines, write_report_csv
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.tables import TableFolder, preset_tables, read_location
+from lanescope.sources.text_lines import read_lines
 from lanescope.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -94,9 +95,9 @@ def open_inputs(spark: SparkSession, locations: Mapping[str, str], validate: boo
     tables = preset_tables(spark)
     for name, path in locations.items():
         if validate and name == "trade_flows":
-            tables[name] = _flows_of(deliveries.read_lines(spark, path))
+            tables[name] = _flows_of(read_lines(spark, path))
         elif validate and name in deliveries.LOOKUP_FILES:
-            tables[name] = deliveries.lookup_table(deliveries.lookup_records(deliveries.read_lines(spark, path)), name)
+            tables[name] = deliveries.lookup_table(deliveries.lookup_records(read_lines(spark, path)), name)
         else:
             tables[name] = read_location(spark, path, name)
     return tables

@@ -12,9 +12,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from lanescope.functions.measures import VALUE, WEIGHT
 from lanescope.operators.cleaning import format_measures
-from lanescope.operators.materialize import pin
+from lanescope.operators.materialize import KeySet, broadcast_if_small
 from lanescope.operators.ordering import sort_evenly
 from lanescope.sources import files
+from lanescope.sources.text_lines import read_lines
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -64,39 +65,43 @@ def read_report_lines(spark: SparkSession, folder: str, reports: Iterable[str])
 
     The header is line 0 and comes once per report, however many part files there are.
     """
-    records = pin(_records_by_file(spark, [f"{folder}/{report}" for report in reports]))
-    task, piece = (F.regexp_extract("file", r"/part-(\d+)-[^/]*c(\d+)\.csv$", group).cast("int") for group in (1, 2))
+    lines = read_lines(spark, [f"{folder}/{report}" for report in reports])
+    broken_lines = lines.where(_has_odd_quotes())
+    if not broken_lines.isEmpty():
+        affected = KeySet(broken_lines, ["file_name"])
+        lines = affected.exclude(lines).unionByName(_join_continued_lines(affected.keep(lines)))
+
+    task, piece = (F.regexp_extract("file_name", r"/part-(\d+)-[^/]*c(\d+)\.csv$", n).cast("int") for n in (1, 2))
     in_report = Window.partitionBy("report").orderBy(task, piece)
     parts = (
-        records.groupBy("file")
-        .agg(F.max("record").alias("rows"))
-        .withColumn("report", F.split_part("file", F.lit("/"), F.lit(-2)))
+        lines.groupBy("file_name")
+        .agg((F.count("*") - 1).alias("rows"))
+        .withColumn("report", F.split_part("file_name", F.lit("/"), F.lit(-2)))
         .withColumn("rows_before", F.sum("rows").over(in_report) - F.col("rows"))
         .withColumn("is_first_part", F.row_number().over(in_report) == 1)
     )
-    is_header = F.col("record") == 0
-    line_no = F.when(is_header, 0).otherwise(F.col("rows_before") + F.col("record"))
+    is_header = F.col("line_no") == 1
+    line_no = F.when(is_header, 0).otherwise(F.col("rows_before") + F.col("line_no") - 1)
     return (
-        records.join(parts, "file")
+        lines.join(broadcast_if_small(parts), "file_name")
         .where(~is_header | F.col("is_first_part"))
         .select("report", line_no.alias("line_no"), "line_text")
     )
 
 
-def _records_by_file(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each file's records, numbered from 0. A line break inside quotes does not end a record."""
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        "value",
-    )
-    so_far = Window.partitionBy("file").orderBy("split", "position").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    pieces = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
+def _has_odd_quotes() -> Column:
+    """Whether a line opens or closes a quoted field that holds a line break."""
+    return (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))) % 2 == 1
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record and number the records anew. A task holds one part file at a time."""
+    so_far = Window.partitionBy("file_name").orderBy("line_no")
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return (
-        lines.withColumn("ends_record", 1 - F.sum(quotes).over(so_far) % 2)
-        .withColumn("record", F.sum("ends_record").over(so_far) - F.col("ends_record"))
-        .groupBy("file", "record")
-        .agg(F.array_join(pieces, "\n").alias("line_text"))
+        lines.withColumn("ends_record", 1 - F.count_if(_has_odd_quotes()).over(so_far) % 2)
+        .withColumn("record", F.sum("ends_record").over(so_far) - F.col("ends_record") + 1)
+        .groupBy("file_name", "record")
+        .agg(F.array_join(pieces, "\n"))
+        .toDF(*lines.columns)
     )

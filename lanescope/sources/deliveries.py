@@ -4,13 +4,13 @@ A delivery is a table of ``file_name``, ``line_no`` and ``line_text``. Line 1 of
 are bound by that header's names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanescope.functions.csv_fields import field_text, line_body, split_fields, typed_field
 from lanescope.functions.keys import ascii_lower
 from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows, normalize_code_columns
-from lanescope.operators.materialize import broadcast_if_small, pin, with_columns_once
+from lanescope.operators.materialize import broadcast_if_small, with_columns_once
 from lanescope.sources.schemas import SCHEMAS
 
 LOOKUP_FILES = {"countries": "countries.csv", "risk_list": "risk_list.csv", "good_codes": "good_codes.csv"}
@@ -20,27 +20,6 @@ _KEY_FORMAT = "[0-9]{1,9}"
 _AMOUNT_FORMAT = r"(?:-?[0-9]{1,15}(?:\.[0-9]{1,3})?|NA|)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at ``path``, named by their full path. Large files are read in splits."""
-    lines = pin(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
-    shifts = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.min("position").alias("start"))
-        .select("file_name", "split", (lines_before + 1 - F.col("start")).alias("shift"))
-    )
-    return lines.join(broadcast_if_small(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
-
-
 def check_trade_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after its header, with the six flow fields as text and the ``reason`` to reject it, if any.
 

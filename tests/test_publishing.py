@@ -13,8 +13,8 @@ from lanescope import cli
 from lanescope.plans.guards import EmptyStageError, check_stages
 from lanescope.plans.publishing import export_importer_extracts, publish_from_locations, report_bundle
 from lanescope.plans.reports import bloc_summary, exposure_by_origin, trade_subset
-from lanescope.sources.deliveries import read_lines
 from lanescope.sources.tables import read_location
+from lanescope.sources.text_lines import read_lines
 from tests.made_up import awkward_tables
 from tests.support import assert_same_rows, stated, write_tables
 
