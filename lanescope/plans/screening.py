@@ -30,7 +30,7 @@ from lanescope.operators.rules import (
 from lanescope.sources.tables import TableFolder
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Screening:
     """Input tables together with the choices that decide what counts as exposure.
 

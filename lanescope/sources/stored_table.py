@@ -35,10 +35,11 @@ class StoredTable:
         self._commits = f"{path}/_commits"
         self._partition_by = partition_by
         self._schema = schema
+        self._last_seen = {"number": 0, "folders": [], "notes": {}}
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(files.list_names(self._spark, self._commits))
+        return self._last_commit()["number"] > 0
 
     def note(self, name: str, default=None):
         """The value last committed under this name."""
@@ -79,10 +80,15 @@ class StoredTable:
         return [f"{self._path}/{name}" for name in written if name not in used]
 
     def _last_commit(self) -> dict:
-        names = files.list_names(self._spark, self._commits)
-        if not names:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(files.read_text(self._spark, f"{self._commits}/{names[-1]}"))
+        """The newest commit. Once one is known, later ones are found by their numbers and not by listing them all."""
+        number = self._last_seen["number"]
+        if not number and (names := files.list_names(self._spark, self._commits)):
+            number = int(names[-1].removesuffix(".json"))
+        while files.is_file(self._spark, f"{self._commits}/{_commit_name(number + 1)}"):
+            number += 1
+        if number > self._last_seen["number"]:
+            self._last_seen = json.loads(files.read_text(self._spark, f"{self._commits}/{_commit_name(number)}"))
+        return self._last_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
@@ -99,4 +105,9 @@ class StoredTable:
             "folders": folders,
             "notes": {**last["notes"], **notes},
         }
-        files.create_text(self._spark, self._commits, f"{number:012d}.json", json.dumps(commit))
+        files.create_text(self._spark, self._commits, _commit_name(number), json.dumps(commit))
+        self._last_seen = commit
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -12,7 +12,7 @@ from lanescope.operators.revisions import UPSERT, usable_revisions
 from lanescope.plans.screening import Screening
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, read_stream
+from lanescope.streaming.runner import Stream, checkpoint_for, extend_log, read_stream
 
 # What an alert says about its lane. The first two columns decide which sighting came first.
 _SIGHTING = ("received_at", "revision_id", "t", VALUE)
@@ -52,7 +52,7 @@ def watch_for_new_lanes(feed: DataFrame, screening: Screening, output: str) -> S
     log = StoredTable(feed.sparkSession, f"{output}/alerts", schema=schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(log, new_alerts(batch, traded_lanes, log.read()), batch_id)
+        extend_log(log, new_alerts(batch, traded_lanes, log.read()), batch_id)
 
     writer = sightings.writeStream.foreachBatch(store)
     return Stream(feed.sparkSession, writer, checkpoint_for(output, "alerts"), lambda: first_sightings(log.read()))

@@ -25,7 +25,7 @@ from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, has_batch, read_stream
+from lanescope.streaming.runner import Stream, checkpoint_for, extend_log, has_batch, read_stream
 
 
 class RevisedTotals:
@@ -41,7 +41,7 @@ class RevisedTotals:
         """Fill both tables from the unrevised flows, unless an earlier run did."""
         if not self._ledger.exists():
             flows = keyed_flows(self._screening.raw_flows(self._year))
-            self._ledger.overwrite(first_versions(self._screening.bearing_on_exposure(flows)))
+            self._ledger.overwrite(first_versions(self._screening.bearing_on_exposure(flows)).orderBy(*FLOW_KEY))
         if not self._totals.exists():
             entries = self._ledger.read().withColumn("is_new", F.lit(True))
             self._totals.overwrite(self._sum_changes(entries))
@@ -54,16 +54,25 @@ class RevisedTotals:
         revisions = self._screening.bearing_on_exposure(usable_revisions(filter_year(batch, self._year)))
         arrived = pin(latest_versions(revised_versions(revisions)))
         if not has_batch(self._totals, batch_id):
-            known = KeySet(arrived, FLOW_KEY).keep(self._ledger.read())
+            known = self._known_versions(arrived)
             entries = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
             updated = self._totals.read().unionByName(self._sum_changes(entries))
             self._totals.overwrite(updated.groupBy("bloc", "good").agg(*recounted_totals()), batch_id=batch_id)
-        append_batch(self._ledger, arrived, batch_id)
+        extend_log(self._ledger, arrived, batch_id)
 
     def read(self) -> DataFrame:
         """Value and weight of every bloc and good that still has a matching flow."""
         return self._totals.read().where(F.col("flow_count") > 0).drop("flow_count")
 
+    def _known_versions(self, arrived: DataFrame) -> DataFrame:
+        """The ledger's entries for the arrived keys.
+
+        Exporters publish in bursts and the ledger starts out sorted by exporter, so naming the batch's exporters,
+        which are known countries, lets the scan skip most of it.
+        """
+        exporters = [code for (code,) in arrived.select("i").distinct().collect()]
+        return KeySet(arrived, FLOW_KEY).keep(self._ledger.read().where(F.col("i").isin(exporters)))
+
     def _sum_changes(self, entries: DataFrame) -> DataFrame:
         """What the entries marked ``is_new`` change for each bloc and good. One older than its key's latest adds 0."""
         version = F.struct(*VERSION)

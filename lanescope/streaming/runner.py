@@ -15,6 +15,7 @@ from lanescope.sources.tables import empty_table, table_path
 
 # A long backlog is worked off in batches of this size, so that a stop loses no more than one.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+BATCHES_PER_COMPACTION = 100
 
 # State that grows with the feed belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -74,6 +75,14 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch_id=batch_id)
 
 
+def extend_log(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    """Like :func:`append_batch`, for a table that every batch reads. Now and then it is rewritten into one folder."""
+    if (batch_id + 1) % BATCHES_PER_COMPACTION:
+        append_batch(table, rows, batch_id)
+    elif not has_batch(table, batch_id):
+        table.overwrite(table.read().unionByName(rows), batch_id=batch_id)
+
+
 def keep_table_current(
     aggregate: DataFrame, output: str, name: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Stream:

@@ -36,6 +36,14 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
     assert_same_rows(reopened.read(), [(1, "kept")])
 
 
+def test_a_reader_sees_the_later_commits_of_another_writer(spark, tmp_path):
+    reader, writer = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    for years in ([1], [2, 3]):
+        for year in years:
+            writer.overwrite(frame(spark, SCHEMA, [(year, "01")]))
+        assert_same_rows(reader.read(), [(years[-1], "01")])
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partition_by="t")
     assert not table.exists()

@@ -23,6 +23,12 @@ SOURCES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    """Let every second batch rewrite its log, so that both kinds of write are stopped and replayed."""
+    monkeypatch.setattr("lanescope.streaming.runner.BATCHES_PER_COMPACTION", 2)
+
+
 @pytest.mark.parametrize("name", SOURCES)
 def test_restarts_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path, name):
     tables, source = awkward_tables(), SOURCES[name]
