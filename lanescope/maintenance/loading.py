@@ -57,6 +57,6 @@ def load_lookup_files(spark: SparkSession, data_dir: str, output: str | None = N
 @job
 def clean_trade_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the flows by year, ready for screening: code keys, both ISO3 codes, and amounts in USD and tons."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/clean_flows", partition_by="t")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/clean_flows", partition_by=["t"])
     table.overwrite(Screening.of(spark, data_dir).flows())
     return table.read()

@@ -31,7 +31,8 @@ def merge_revisions(table: StoredTable, feed: DataFrame, raw_flows: DataFrame) -
         table.overwrite(apply_versions(first_versions(keyed_flows(raw_flows)), arrived))
         return
     years = years_in(arrived)
-    table.replace_partitions(apply_versions(table.read().where(F.col("t").isin(years)), arrived), years)
+    merged = apply_versions(table.read().where(F.col("t").isin(years)), arrived)
+    table.replace_partitions(merged, [(year,) for year in years])
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:
@@ -84,13 +85,13 @@ def extend_history(table: StoredTable, feed: DataFrame) -> None:
     stored = table.read().where(F.col("t").isin(years))
     revised = KeySet(arrived, FLOW_KEY)
     recomputed = validity_periods(revised.keep(stored).select(*arrived.columns).unionByName(arrived))
-    table.replace_partitions(revised.exclude(stored).unionByName(recomputed), years)
+    table.replace_partitions(revised.exclude(stored).unionByName(recomputed), [(year,) for year in years])
 
 
 @job
 def merge_flow_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge corrections and deletions into the stored flows, with the same result in whatever order they arrive."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/merged_flows", partition_by="t")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/merged_flows", partition_by=["t"])
     merge_revisions(table, read_table(spark, data_dir, "flow_revisions"), read_table(spark, data_dir, "trade_flows"))
     return table.read().where(~F.col("deleted")).select(*FLOW_KEY, "v", "q", "revision_id")
 
@@ -98,7 +99,7 @@ def merge_flow_revisions(spark: SparkSession, data_dir: str, output: str | None
 @job
 def flow_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every published version of each revised flow with the period in which it was valid."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/flow_history", partition_by="t")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/flow_history", partition_by=["t"])
     extend_history(table, read_table(spark, data_dir, "flow_revisions"))
     upserts = table.read().where(~F.col("deleted")).withColumnRenamed("published_at", "valid_from")
     amounts = [F.col(amount).cast(AMOUNT_TYPE) for amount in ("v", "q")]

@@ -30,7 +30,8 @@ def store_years(table: StoredTable, screening: Screening, years: Iterable[int])
     """Compute or redo some years in one pass. Their rows and their completion are committed together."""
     years = list(years)
     exposure = sum_exposure(screening.matched_imports().where(F.col("t").isin(years)), "t")
-    table.replace_partitions(exposure, years, finished_years=sorted({*finished_years(table), *years}))
+    finished = sorted({*finished_years(table), *years})
+    table.replace_partitions(exposure, [(year,) for year in years], finished_years=finished)
 
 
 def backfill(table: StoredTable, screening: Screening, years_per_pass: int = YEARS_PER_PASS) -> list[int]:
@@ -76,7 +77,7 @@ def backfill_exposure_years(
     spark: SparkSession, data_dir: str, output: str | None = None, years_per_pass: int = YEARS_PER_PASS
 ) -> DataFrame:
     """Build the stored exposure of every year of trade, resuming after a stop without redoing finished years."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/yearly_exposure", partition_by="t")
+    table = StoredTable(spark, f"{output_folder(spark, output)}/yearly_exposure", partition_by=["t"])
     screening = Screening.of(spark, data_dir)
     backfill(table, screening, years_per_pass)
     if not table.exists():

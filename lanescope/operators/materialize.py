@@ -57,6 +57,11 @@ def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
     return table.coalesce(1) if _has_tiny_files(table) else table
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a table's files. For a join or a table without files, Spark's estimate is far too high."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class KeySet:
     """The distinct keys of one table, for filtering larger ones. While the keys are few, those are not shuffled."""
 
@@ -93,8 +98,7 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def _has_tiny_files(table: DataFrame) -> bool:
-    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
+    return stored_bytes(table) * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -8,7 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,21 +21,26 @@ _WRITE_PREFIX = "write=w"
 
 
 class StoredTable:
-    """The table at ``path``, in one folder per value of ``partition_by`` if that is given.
+    """The table at ``path``, with one folder per value of the integer columns in ``partition_by``.
 
+    A table that exists keeps the partition columns of its first write.
     With a ``schema``, the table reads as empty until the first write; without one, reading it then is an error.
     Every write takes notes: small JSON values, such as a batch number, that are committed together with the rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, schema: StructType | None = None
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
     ):
         self._spark = spark
         self._path = path
         self._commits = f"{path}/_commits"
-        self._partition_by = partition_by
         self._schema = schema
-        self._last_seen = {"number": 0, "folders": [], "notes": {}}
+        self._last_seen = {"number": 0, "partition_by": list(partition_by), "folders": [], "notes": {}}
+
+    @property
+    def partition_by(self) -> list[str]:
+        """The partition columns."""
+        return self._last_commit()["partition_by"]
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -66,11 +71,12 @@ class StoredTable:
         last = self._last_commit()
         self._commit(last, rows, last["folders"] + self._write(rows), notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int], **notes) -> None:
-        """Replace the partitions with these values by ``rows``; a partition without new rows becomes empty."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[int]], **notes) -> None:
+        """Replace partitions, each given by its values, with ``rows``. One that gets no rows becomes empty."""
         last = self._last_commit()
-        replaced = tuple(f"/{self._partition_by}={value}" for value in values)
-        kept = [folder for folder in last["folders"] if not folder.endswith(replaced)]
+        columns = last["partition_by"]
+        replaced = {"/".join(f"{name}={value}" for name, value in zip(columns, values)) for values in partitions}
+        kept = [folder for folder in last["folders"] if folder.partition("/")[2] not in replaced]
         self._commit(last, rows, kept + self._write(rows), notes)
 
     def unused_folders(self) -> list[str]:
@@ -91,17 +97,23 @@ class StoredTable:
         return self._last_seen
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}", partitionBy=self._partition_by)
-        if self._partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in files.list_names(self._spark, f"{self._path}/{folder}")]
+        """Write rows to a new folder, and return its partitions' folders relative to the table."""
+        folders = [f"{_WRITE_PREFIX}{uuid.uuid4().hex}"]
+        rows.write.parquet(f"{self._path}/{folders[0]}", partitionBy=self.partition_by)
+        for _ in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self._spark, f"{self._path}/{folder}")
+            ]
+        return folders
 
     def _commit(self, last: dict, rows: DataFrame, folders: list[str], notes: dict) -> None:
         number = last["number"] + 1
         commit = {
             "number": number,
             "schema": rows.schema.jsonValue(),
+            "partition_by": last["partition_by"],
             "folders": folders,
             "notes": {**last["notes"], **notes},
         }

@@ -5,10 +5,12 @@ import pytest
 from lanescope import Screening
 from lanescope.catalog import all_jobs
 from lanescope.maintenance.loading import clean_trade_flows, load_lookup_files, load_trade_files
+from lanescope.maintenance.releases import open_flow_store, reload_delivered_slices
 from lanescope.maintenance.stored_exposure import backfill, finished_years, store_years
 from lanescope.sources.deliveries import LOOKUP_FILES
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
+from lanescope.sources.tables import read_table
 from tests.made_up import awkward_tables
 from tests.support import Stopped, add_file, assert_same_rows, rows_of, stated, stop_at_commit, write_tables
 
@@ -49,6 +51,17 @@ def test_a_stopped_update_leaves_the_previous_table_and_a_rerun_completes_it(spa
     assert_same_rows(run(spark, awkward_dir, output), stated(awkward_dir, name))
 
 
+def test_a_large_store_has_only_the_delivered_slices_rewritten(spark, awkward_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("lanescope.maintenance.releases.MIN_BYTES_FOR_SLICE_FOLDERS", 0)
+        store = open_flow_store(f"{tmp_path}/flow_store", read_table(spark, awkward_dir, "trade_flows"))
+    files = set(store.read().inputFiles())
+    expected = stated(awkward_dir, "reload_delivered_slices")
+    assert_same_rows(reload_delivered_slices(spark, awkward_dir, str(tmp_path)), expected)
+    touched = {tuple(name.split("/")[-3:-1]) for name in files ^ set(store.read().inputFiles())}
+    assert touched == {(f"t={t}", f"i={i}") for t, i, replaced, *_ in rows_of(expected) if replaced}
+
+
 def test_only_new_files_are_loaded(spark, tmp_path):
     lines = awkward_tables()["trade_lines"]
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
@@ -75,7 +88,7 @@ def test_one_year_of_clean_flows_is_read_from_its_own_files(spark, awkward_dir,
 
 
 def test_a_backfill_resumes_with_the_unfinished_years_and_can_redo_one(spark, awkward_dir, tmp_path):
-    table, screening = StoredTable(spark, str(tmp_path), partition_by="t"), Screening.of(spark, awkward_dir)
+    table, screening = StoredTable(spark, str(tmp_path), partition_by=["t"]), Screening.of(spark, awkward_dir)
     with stop_at_commit(2), pytest.raises(Stopped):
         backfill(table, screening, years_per_pass=4)
     assert finished_years(table) == list(range(2016, 2020))

@@ -14,12 +14,12 @@ SCHEMA = "t int, k string"
 
 
 def test_writes_overwrite_append_and_replace_partitions(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partition_by="t")
+    table = StoredTable(spark, str(tmp_path), partition_by=["t"])
     table.overwrite(frame(spark, SCHEMA, [(1, "gone")]))
     table.overwrite(frame(spark, SCHEMA, [(1, "01"), (2, "02"), (21, "21"), (3, "03"), (None, "04")]))
     table.append(frame(spark, SCHEMA, [(1, "05"), (3, "06")]))
     before = table.read()
-    table.replace_partitions(frame(spark, SCHEMA, [(1, "07")]), [1, 2])
+    table.replace_partitions(frame(spark, SCHEMA, [(1, "07")]), [(1,), (2,)])
     assert_same_rows(table.read(), [(1, "07"), (21, "21"), (3, "03"), (3, "06"), (None, "04")])
     assert before.count() == 7
     assert_same_rows(spark.read.parquet(*table.unused_folders()).select("t", "k"), [(1, "gone")])
@@ -45,7 +45,7 @@ def test_a_reader_sees_the_later_commits_of_another_writer(spark, tmp_path):
 
 
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partition_by="t")
+    table = StoredTable(spark, str(tmp_path), partition_by=["t"])
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
         table.read()
