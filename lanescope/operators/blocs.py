@@ -5,8 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanescope.functions.measures import largest_first, totals
-from lanescope.operators.exposure import good_totals, summarize_importers
+from lanescope.functions.measures import VALUE, WEIGHT, largest_first, totals
+from lanescope.operators.exposure import summarize_importers
 from lanescope.presets import TOP_GOODS
 from lanescope.sources.tables import literal_table
 
@@ -31,9 +31,10 @@ def scope_importers(flows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def roll_up_blocs(exposure: DataFrame, membership: DataFrame) -> DataFrame:
-    """Sum exposure over the importers of every bloc in one pass. ``importer_iso3`` then holds the bloc's label."""
+    """Sum exposure of any grain over the importers of every bloc. ``importer_iso3`` then holds the bloc's label."""
+    grain = [name for name in exposure.columns if name not in ("importer_iso3", VALUE, WEIGHT)]
     labelled = exposure.join(membership, F.col("importer_iso3") == F.col("iso3"))
-    return labelled.groupBy(F.col("bloc").alias("importer_iso3"), "exporter_iso3", "good", "hs_code").agg(*totals())
+    return labelled.groupBy(F.col("bloc").alias("importer_iso3"), *grain).agg(*totals())
 
 
 def rank_within_bloc(rows: DataFrame, *ties: str) -> DataFrame:
@@ -42,13 +43,13 @@ def rank_within_bloc(rows: DataFrame, *ties: str) -> DataFrame:
     return rows.withColumn("row_no", F.row_number().over(ranking).cast("long"))
 
 
-def top_goods(bloc_exposure: DataFrame, count: int = TOP_GOODS) -> DataFrame:
-    """The ``count`` goods with the greatest exposure in each bloc, with their place in ``row_no``."""
-    return rank_within_bloc(good_totals(bloc_exposure), "good").where(F.col("row_no") <= count)
+def top_goods(bloc_goods: DataFrame, count: int = TOP_GOODS) -> DataFrame:
+    """From totals per bloc and good, the ``count`` greatest of each bloc, with their place in ``row_no``."""
+    return rank_within_bloc(bloc_goods, "good").where(F.col("row_no") <= count)
 
 
-def summarize_blocs(bloc_exposure: DataFrame, labels: Iterable[str]) -> DataFrame:
-    """One summary line per label. A bloc without exposure has zeros and an empty top good."""
-    every_bloc = literal_table(bloc_exposure.sparkSession, ["importer_iso3"], [(label,) for label in labels])
-    summaries = summarize_importers(good_totals(bloc_exposure))
+def summarize_blocs(bloc_goods: DataFrame, labels: Iterable[str]) -> DataFrame:
+    """From totals per bloc and good, one line per label. A bloc without exposure has zeros and an empty top good."""
+    every_bloc = literal_table(bloc_goods.sparkSession, ["importer_iso3"], [(label,) for label in labels])
+    summaries = summarize_importers(bloc_goods)
     return every_bloc.join(summaries, "importer_iso3", "left").fillna(0).fillna("")

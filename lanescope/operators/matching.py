@@ -47,7 +47,8 @@ class RuleIndex:
 def _chapters_under(code: Column) -> Column:
     """The chapter keys of the products that a code can cover. A single digit covers itself and ten chapters."""
     ten_chapters = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(code, digit))
-    return F.when(F.length(code) < CHAPTER_DIGITS, F.array_append(ten_chapters, code)).otherwise(F.array(chapter(code)))
+    is_single_digit = F.length(code) < CHAPTER_DIGITS
+    return F.when(is_single_digit, F.array_append(ten_chapters, code)).otherwise(F.array(chapter(code)))
 
 
 def _matches(exporter: Column, product: Column) -> Column:

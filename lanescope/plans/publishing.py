@@ -13,7 +13,7 @@ from lanescope.concurrency import run_together
 from lanescope.functions.measures import VALUE, WEIGHT, largest_first
 from lanescope.operators.blocs import roll_up_blocs, summarize_blocs, top_goods
 from lanescope.operators.countries import listed_origins, unresolved_countries
-from lanescope.operators.exposure import flag_exporter_group, sum_exposure
+from lanescope.operators.exposure import flag_exporter_group, good_totals, sum_exposure
 from lanescope.operators.materialize import pin, pin_and_count
 from lanescope.plans.guards import mapped_goods, require_rows
 from lanescope.plans.reports import SUBSET_ORDER, exposure_order, subset_rows, summary_rows
@@ -60,10 +60,11 @@ def build_reports(screening: Screening, year: int = REPORT_YEAR, top: int = TOP_
     }
     for label in screening.blocs:
         bloc = roll_up_blocs(exposure, screening.membership.where(F.col("bloc") == label))
-        ranking = top_goods(bloc, top).select("good", VALUE, WEIGHT)
+        goods = good_totals(bloc)
+        ranking = top_goods(goods, top).select("good", VALUE, WEIGHT)
         name = f"{label.lower()}_bloc"
         reports[name] = Report(bloc, exposure_order())
-        reports[f"{name}_summary"] = Report(summarize_blocs(bloc, [label]), ["importer_iso3"])
+        reports[f"{name}_summary"] = Report(summarize_blocs(goods, [label]), ["importer_iso3"])
         reports[f"{name}_top_products"] = Report(ranking, largest_first("good"))
     return reports
 

@@ -84,13 +84,13 @@ def bloc_exposure(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -
 def bloc_summary(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Give each bloc's headline figures: its total exposure, and its top good with that good's value and weight."""
     screening = Screening.of(spark, data_dir)
-    return summarize_blocs(screening.bloc_exposure(year), screening.blocs)
+    return summarize_blocs(screening.bloc_goods(year), screening.blocs)
 
 
 @job
 def bloc_top_goods(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, count: int = TOP_GOODS) -> DataFrame:
     """Rank the listed goods with the greatest exposure in each bloc."""
-    ranked = top_goods(Screening.of(spark, data_dir).bloc_exposure(year), count)
+    ranked = top_goods(Screening.of(spark, data_dir).bloc_goods(year), count)
     return ranked.withColumnRenamed("importer_iso3", "bloc")
 
 

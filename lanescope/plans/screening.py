@@ -17,7 +17,7 @@ from lanescope.operators.countries import (
     override_aliases,
     resolve_countries,
 )
-from lanescope.operators.exposure import sum_exposure
+from lanescope.operators.exposure import good_totals, sum_exposure
 from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import sized_lookup, unshuffled_if_tiny
 from lanescope.operators.rules import (
@@ -166,3 +166,7 @@ class Screening:
     def bloc_exposure(self, year: int) -> DataFrame:
         """The exposure of each bloc as a single importer."""
         return roll_up_blocs(self.exposure(year), self.membership)
+
+    def bloc_goods(self, year: int) -> DataFrame:
+        """The exposure of each bloc per good."""
+        return roll_up_blocs(good_totals(self.matched_imports(year)), self.membership)

@@ -203,8 +203,7 @@ def top_good_per_importer(spark: SparkSession, data_dir: str, year: int = REPORT
 @job
 def bloc_good_totals(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Sum each bloc's exposure per good."""
-    goods = exposure.good_totals(Screening.of(spark, data_dir).bloc_exposure(year))
-    return goods.withColumnRenamed("importer_iso3", "bloc")
+    return Screening.of(spark, data_dir).bloc_goods(year).withColumnRenamed("importer_iso3", "bloc")
 
 
 @job

@@ -23,8 +23,9 @@ _WRITE_PREFIX = "write=w"
 class StoredTable:
     """The table at ``path``, with one folder per value of the integer columns in ``partition_by``.
 
-    A table that exists keeps the partition columns of its first write.
-    With a ``schema``, the table reads as empty until the first write; without one, reading it then is an error.
+    A table keeps the partition columns of its first write. Before that write it reads as empty if it is given a
+    ``schema``, and cannot be read otherwise.
+
     Every write takes notes: small JSON values, such as a batch number, that are committed together with the rows.
     """
 

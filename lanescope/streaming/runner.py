@@ -53,9 +53,11 @@ class Stream:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="1 minute"``."""
-        # The number of state partitions is fixed by the first start, so Spark's default of 200 would stay for good.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, {**_STATE_SETTINGS, **partitions}):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # State partitions are never coalesced, and one machine has no use for Spark's default of 200.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, settings):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
