@@ -12,6 +12,7 @@ from lanescope.sources import files
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.tables import empty_table, table_path
+from lanescope.sources.workspace import is_local
 
 # A long backlog is worked off in batches of this size, so that a stop loses no more than one.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
