@@ -32,9 +32,16 @@ def pin_as_table(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def pin_and_sum(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Pin a table and sum an amount over its rows in the same pass."""
+    observation = Observation()
+    pinned = pin(table.observe(observation, F.sum(amount).alias("sum")))
+    return pinned, observation.get["sum"] or 0
+
+
 def pin_and_count(table: DataFrame) -> tuple[DataFrame, int]:
     """Pin a table and count its rows in the same pass."""
-    return _pin_and_sum(table, F.lit(1))
+    return pin_and_sum(table, F.lit(1))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Spark cannot estimate the size of a join or an aggregate, and would start shuffling the flows before finding
     out that the other side is tiny. Beyond the limit the join shuffles, and adaptive execution splits hot keys.
     """
-    pinned, size = _pin_and_sum(table, _row_bytes(table))
+    pinned, size = pin_and_sum(table, _row_bytes(table))
     return F.broadcast(pinned) if size <= _broadcast_limit(table) else pinned
 
 
@@ -86,12 +93,6 @@ def with_columns_once(table: DataFrame, **columns: Column) -> DataFrame:
     return table.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
-def _pin_and_sum(table: DataFrame, amount: Column) -> tuple[DataFrame, int]:
-    observation = Observation()
-    pinned = pin(table.observe(observation, F.sum(amount).alias("sum")))
-    return pinned, observation.get["sum"] or 0
-
-
 def _row_bytes(table: DataFrame) -> Column:
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)

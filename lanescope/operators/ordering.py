@@ -4,7 +4,7 @@ A plain window sends a whole group to a single task. Here the rows are sorted in
 block is worked on by itself, and only one small summary per block crosses between them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,10 +41,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, counting all rows from 1 in the given order."""
     blocks = sorted_blocks(rows, order)
     # One count per partition, however many rows there are.
-    sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col(BLOCK)]
-    return blocks.select(*rows.columns, (start + F.col(POSITION) % _POSITIONS_PER_BLOCK).alias("row_no"))
+    before = _sum_of_earlier_blocks(dict(blocks.groupBy(BLOCK).count().collect()))
+    return blocks.select(*rows.columns, (before + 1 + F.col(POSITION) % _POSITIONS_PER_BLOCK).alias("row_no"))
+
+
+def running_sums(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name, the sum of an integer amount over all rows up to this one. Amounts must not be null."""
+    blocks = sorted_blocks(rows.withColumns(dict(amounts)), order)
+    totals = blocks.groupBy(BLOCK).agg(*[F.sum(name).alias(name) for name in amounts]).collect()
+    in_block = Window.partitionBy(BLOCK).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    before = {name: _sum_of_earlier_blocks({row[BLOCK]: row[name] for row in totals}) for name in amounts}
+    return blocks.select(*rows.columns, *[(before[name] + F.sum(name).over(in_block)).alias(name) for name in amounts])
+
+
+def _sum_of_earlier_blocks(amounts: Mapping[int, int]) -> Column:
+    sums = accumulate((amounts.get(block, 0) for block in range(max(amounts, default=0))), initial=0)
+    return F.from_json(F.lit(str(list(sums))), "array<bigint>")[F.col(BLOCK)]
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
