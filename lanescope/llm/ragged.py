@@ -50,3 +50,12 @@ def byte_strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Lists of bytes as a binary Arrow column."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The bytes of a string or binary Arrow column without nulls, end to end."""
+    strings = strings.cast(pa.large_binary())
+    strings = strings.combine_chunks() if isinstance(strings, pa.ChunkedArray) else strings
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[[strings.offset, strings.offset + len(strings)]]
+    return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[1]]
