@@ -7,6 +7,7 @@ from lanescope.llm.bpe import BytePairCodec, encode_documents
 from lanescope.llm.corpus import or_empty
 from lanescope.llm.decontamination import find_contamination
 from lanescope.llm.jaccard_join import near_duplicate_groups
+from lanescope.llm.lm_scoring import score_documents, train_language_model
 from lanescope.llm.pii import CORE_DETECTORS, find_pii
 from lanescope.llm.quality import score_quality
 from lanescope.llm.sharding import assign_shards
@@ -78,6 +79,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that learnt from all but a held-out seventh of them."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40, record_overhead: int = 16) -> DataFrame:
     """Each document's shard and slot, with its size as a record and its checksum. The texts are not shuffled."""
     text = or_empty("text").cast("binary")

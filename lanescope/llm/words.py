@@ -47,8 +47,8 @@ class Words:
     def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE, lower: bool = False):
         joined = b" ".join([*texts.cast(pa.large_binary()).to_pylist(), b" " * 8])
         joined = joined.lower() if lower else joined
-        in_word = np.frombuffer(joined.translate(bytes(byte not in separators for byte in range(256))), dtype=bool)
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self._in_word = np.frombuffer(joined.translate(bytes(byte not in separators for byte in range(256))), bool)
+        edges = np.flatnonzero(np.diff(self._in_word, prepend=False))
         self.data = np.frombuffer(joined, dtype=np.uint8)
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.text_starts = ragged.offsets_of(pc.binary_length(texts).to_numpy() + 1)
@@ -60,9 +60,9 @@ class Words:
 
     def strings(self) -> pa.Array:
         """Every word as a string."""
-        return self.passages(slice(None), slice(None))
+        return ragged.byte_strings(self.data[self._in_word], self.ends - self.starts).cast(pa.string())
 
-    def passages(self, first: np.ndarray | slice, last: np.ndarray | slice) -> pa.Array:
+    def passages(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The text from each first word to the end of its last word."""
         lengths = self.ends[last] - self.starts[first]
         return ragged.byte_strings(self.data[ragged.ranges(self.starts[first], lengths)], lengths).cast(pa.string())
