@@ -18,7 +18,7 @@ from lanescope.operators.materialize import with_columns_once
 
 MIN_SCORE = 50
 CUE_BONUS, DOUBT_PENALTY = 30, 20
-CHARACTERS_BEFORE, CHARACTERS_AFTER = 40, 20
+CHARACTERS_BEFORE, CHARACTERS_AFTER = 40, 30
 
 # Words which suggest that a number stands for a thing rather than a person.
 DOUBTS = "version|release|build|commit|checksum|order|invoice|isbn|sku|serial|tracking"
