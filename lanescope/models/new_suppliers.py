@@ -1,7 +1,7 @@
 """The chance that a member starts to buy a product from a listed origin that never supplied it.
 
 A candidate lane joins a member that imports a product with a listed origin that exports it, so a product has at most
-one candidate per member and listed origin. Few lanes open in a year, so the model learns from several past years.
+one candidate per member and listed origin. Few lanes open in a year, so the model learns from all past years.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,9 +19,7 @@ from lanescope.presets import FIRST_COMPLETE_YEAR, REPORT_YEAR
 # demand for it, and of all trade on the route between the two. The year follows the drift in how many lanes open.
 INPUTS = ("supply_lanes", "supply_value", "demand_lanes", "demand_value", "route_lanes", "route_value", "t")
 RECENT_YEARS = 3
-TRAINING_YEARS = 4
 PENALTY = 0.0001
-ORIGINS_PER_PRODUCT = 3
 
 
 def candidate_lanes(screening: Screening, known_years: range, target_years: range) -> DataFrame:
@@ -60,29 +58,36 @@ def candidate_lanes(screening: Screening, known_years: range, target_years: rang
     )
 
 
-def _fit_for(spark: SparkSession, data_dir: str, known_years: range, year: int) -> tuple[DataFrame, Column]:
-    """The candidates of a year, and their probability as learned from the years before it."""
-    candidates = candidate_lanes(Screening.of(spark, data_dir), known_years, range(year - TRAINING_YEARS, year + 1))
-    return candidates.where(F.col("t") == year), fit_probability(candidates.where(F.col("t") < year), INPUTS, PENALTY)
+def _candidates_up_to(spark: SparkSession, data_dir: str, known_years: range, last_year: int) -> DataFrame:
+    """The candidates of every year that has a known year before it."""
+    return candidate_lanes(Screening.of(spark, data_dir), known_years, range(known_years.start + 1, last_year + 1))
 
 
 @job
 def next_supplier_prediction(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, first_year: int = FIRST_COMPLETE_YEAR
 ) -> DataFrame:
-    """Name the listed origins from which each member is likeliest to start buying each of its products next year."""
-    candidates, probability = _fit_for(spark, data_dir, range(first_year, year + 1), year + 1)
+    """Rank all listed origins from which a member could start buying one of its products next year, by that chance."""
+    candidates = _candidates_up_to(spark, data_dir, range(first_year, year + 1), year + 1)
+    probability = fit_probability(candidates.where(F.col("t") <= year), INPUTS, PENALTY)
     ranking = Window.partitionBy("importer_iso3", "k").orderBy(F.desc("probability"), "exporter_iso3")
     return (
-        candidates.select("importer_iso3", "k", "exporter_iso3", "t", probability.alias("probability"))
+        candidates.where(F.col("t") > year)
+        .select("importer_iso3", "k", "exporter_iso3", "t", probability.alias("probability"))
         .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= ORIGINS_PER_PRODUCT)
     )
 
 
 @job
 def supplier_model_backtest(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, first_year: int = FIRST_COMPLETE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    year: int = REPORT_YEAR,
+    first_year: int = FIRST_COMPLETE_YEAR,
+    held_out_years: int = 3,
 ) -> DataFrame:
-    """Check how well the supplier model would have foreseen this year's new lanes, against ranking by supply alone."""
-    return held_out_accuracy(*_fit_for(spark, data_dir, range(first_year, year + 1), year), baseline="supply_value")
+    """Check how well the supplier model would have foreseen the last years' new lanes, against ranking by supply."""
+    candidates = _candidates_up_to(spark, data_dir, range(first_year, year + 1), year)
+    held_out = F.col("t") > year - held_out_years
+    probability = fit_probability(candidates.where(~held_out), INPUTS, PENALTY)
+    return held_out_accuracy(candidates.where(held_out), probability, baseline="supply_value")

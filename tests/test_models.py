@@ -152,19 +152,39 @@ def test_only_pairs_that_are_not_flagged_now_are_ranked(spark, awkward_dir):
 
 
 def test_supplier_model_foresees_a_held_out_year(spark, large_sample_dir):
-    # In the smaller sample only eight candidate lanes open, too few to measure anything.
+    # In the smaller sample too few candidate lanes open to measure anything.
     backtest = supplier_model_backtest(spark, large_sample_dir).first()
     assert backtest.positives > 10
     assert backtest.model_auc > max(0.8, backtest.baseline_auc)
 
 
+def test_supplier_model_learns_that_large_origins_spread_and_ranks_every_candidate(spark, tmp_path):
+    origins, members, years = range(1, 6), range(10, 22), range(2017, 2025)
+    flows = [(year, 30, member, "610910", Decimal(1), None) for year in years for member in members]
+    flows += [(year, origin, 30, "610910", Decimal(10**origin), None) for year in years for origin in origins]
+    # Every year, the largest origin gains one more member as a customer.
+    flows += [(year, 5, member, "610910", Decimal(1), None) for year in years for member in members[: year - 2017]]
+    tables = {
+        "trade_flows": flows,
+        "countries": [(code, f"Land {code}", None, f"L{code:02d}") for code in (*origins, *members, 30)],
+        "bloc_members": [("EU", f"L{member}") for member in members],
+        "risk_list": [(f"Land {origin}", "Garments", None, "X", None) for origin in origins],
+    }
+    predicted = next_supplier_prediction(spark, write_tables(tmp_path, {**awkward_tables(), **tables}))
+    ranked = predicted.where("importer_iso3 = 'L21'").orderBy("place").collect()
+    assert [(row.place, row.exporter_iso3) for row in ranked] == [(6 - n, f"L0{n}") for n in reversed(origins)]
+    assert ranked[0].probability > 3 * ranked[1].probability
+
+
 def test_predicted_suppliers_are_listed_and_new(spark, data_dir):
     traded = set(yearly_values(data_dir).index)
     rules = rows_of(stated(data_dir, "risk_rules").select(["origin_iso3", "hs_code"]))
     members = set(stated(data_dir, "members")["iso3"].to_pylist())
     found = by_lane(next_supplier_prediction(spark, data_dir))
     assert len(found) and traded.isdisjoint(found.index)
-    assert found["probability"].between(0, 1).all() and found["place"].between(1, 3).all()
+    assert found["probability"].between(0, 1).all()
+    places = found.groupby(["importer_iso3", "k"])["place"]
+    assert (places.min() == 1).all() and (places.max() == places.nunique()).all()
     listed = set(rules)
     for exporter, importer, k in found.index:
         assert importer in members and exporter != importer
