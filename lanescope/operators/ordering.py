@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanescope.operators.materialize import KeySet, broadcast_if_small, pin, pin_and_count
+from lanescope.operators.materialize import KeySet, broadcast_if_small, pin, pin_and_count, pin_and_sum
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -19,6 +19,9 @@ POSITION = "_position"
 GROUP_SIZE_SETTING = "spark.lanescope.maxRowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 200_000
 
+# The rank of a sketched quantile is off by at most one part in this many.
+_SKETCH_ACCURACY = 10_000
+
 # monotonically_increasing_id keeps the partition in its upper bits and counts rows in the lower 33.
 _POSITIONS_PER_BLOCK = 1 << 33
 
@@ -92,39 +95,42 @@ def by_group_size(rows: DataFrame, group: Sequence[str], in_one_task: Method, in
 
     All others go to the cheaper method, which may hold a group in one task. The group columns must not be null.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_SIZE_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
-    large, large_count = pin_and_count(rows.groupBy(*group).count().where(F.col("count") > limit))
+    large, large_count = pin_and_count(rows.groupBy(*group).count().where(F.col("count") > _group_limit(rows)))
     if not large_count:
         return in_one_task(rows)
     large_groups = KeySet(large, group)
     return in_one_task(large_groups.exclude(rows)).unionByName(in_blocks(pin(large_groups.keep(rows))))
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of each group: the middle value, or the mean of the middle two. Nothing may be null."""
-    return by_group_size(
-        rows.select(*group, value),
-        group,
-        in_one_task=lambda ordinary: ordinary.groupBy(*group).agg(F.median(value).alias("median")),
-        in_blocks=lambda large: _medians_by_sorting(large, group, value),
-    )
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_SIZE_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
 
 
-def _medians_by_sorting(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    blocks = sorted_blocks(rows, [*group, value])
-    whole = Window.partitionBy(*group)
-    spans = (
-        blocks.groupBy(*group, BLOCK)
-        .agg(F.count("*").alias("rows"), F.min(POSITION).alias("start"))
-        .withColumn("before", F.sum("rows").over(whole.orderBy(BLOCK)) - F.col("rows"))
-        .withColumn("size", F.sum("rows").over(whole))
-    )
-    middle_ranks = F.array(F.shiftright(F.col("size") - 1, 1), F.shiftright("size", 1))
-    offset = F.col("rank") - F.col("before")
-    middles = (
-        spans.withColumn("rank", F.explode(middle_ranks))
-        .where((offset >= 0) & (offset < F.col("rows")))
-        .select((F.col("start") + offset).alias(POSITION))
-    )
-    picked = blocks.join(broadcast_if_small(middles), POSITION, "left_semi")
-    return picked.groupBy(*group).agg(F.avg(value).alias("median"))
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each group: the middle value, or the mean of the middle two. Nothing may be null.
+
+    One pass counts each group and sketches its quantiles. The sketch of a small group holds all its values, which
+    settles it. That of a large group gives a narrow bracket, in which a second pass finds the middle.
+    """
+    rows, margin = rows.select(*group, F.col(value).cast("double").alias("value")), 3 / _SKETCH_ACCURACY
+    sketch = F.percentile_approx("value", [0.5 - margin, 0.5, 0.5 + 1e-9, 0.5 + margin], _SKETCH_ACCURACY)
+    sketches = rows.groupBy(*group).agg(F.count("*").alias("size"), sketch.alias("quantiles"))
+    is_large = F.col("size") > min(_group_limit(rows), _SKETCH_ACCURACY // 4)
+    sketches, large_count = pin_and_sum(sketches, is_large.cast("int"))
+
+    low, lower_middle, upper_middle, high = (F.col("quantiles")[place] for place in range(4))
+    medians = sketches.where(~is_large).select(*group, ((lower_middle + upper_middle) / 2).alias("median"))
+    if not large_count:
+        return medians
+    brackets = sketches.where(is_large).select(*group, "size", low.alias("low"), high.alias("high"))
+    return medians.unionByName(_medians_in_brackets(rows.join(broadcast_if_small(brackets), list(group)), group))
+
+
+def _medians_in_brackets(bracketed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Count each value inside its group's bracket, and all below it as one null. Only those counts are sorted."""
+    inside = F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value")
+    counted = bracketed.where(F.col("value") <= F.col("high")).groupBy(*group, "size", inside).count()
+    ranked = counted.withColumn("rank", F.sum("count").over(Window.partitionBy(*group).orderBy("value")))
+    lower_middle = F.min(F.when(2 * F.col("rank") >= F.col("size"), F.col("value")))
+    upper_middle = F.min(F.when(2 * F.col("rank") > F.col("size"), F.col("value")))
+    return ranked.groupBy(*group).agg(((lower_middle + upper_middle) / 2).alias("median"))

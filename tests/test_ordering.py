@@ -61,6 +61,14 @@ def test_medians_are_exact_for_small_and_large_groups(rows, configure, max_group
     assert_same_rows(exact_medians(rows, ["key"], "amount"), expected)
 
 
+def test_medians_stay_exact_where_the_sketch_drops_values(spark):
+    sizes = [2499, 2500, 2501, 9000, 150_000, 150_001]
+    numbers = spark.range(0, max(sizes), 1, 3).selectExpr("id", f"explode(array{tuple(sizes)}) AS rows")
+    squares = numbers.where("id < rows").selectExpr("rows", "pow(id * 7919 % rows, 2) AS amount")
+    expected = [(size, float(statistics.median(n * n for n in range(size)))) for size in sizes]
+    assert_same_rows(exact_medians(squares, ["rows"], "amount"), expected)
+
+
 @pytest.mark.parametrize("name", ["flow_version_history", "unit_value_outliers", "imputed_exposure_weight"])
 def test_jobs_give_the_same_rows_when_their_hot_key_is_split(spark, awkward_dir, configure, name):
     configure(GROUP_SIZE_SETTING, "50")
