@@ -1,5 +1,7 @@
 """Finding near-equal sets through an equi-join on signatures, without comparing all pairs."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,12 @@ from lanescope.operators.materialize import broadcast_if_small, pin
 from lanescope.operators.ordering import running_totals
 
 COPIES_PER_SLICE = 100
+# A signature that more sets share is lengthened. One that still fills several tiles is compared by several tasks.
+CROWDED_ABOVE = 16
+SETS_PER_TILE = 2000
+
+_BITMAP_WORDS = 4
+_MAX_BITMAP_SLICES = 8
 
 
 def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFrame:
@@ -42,17 +50,63 @@ def similar_sets(elements: DataFrame, set_id: str, min_percent: int) -> DataFram
 
 
 def _candidate_kinds(tokens: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of different sets that share a signature and are close enough in size to be similar."""
-    signed = pin(_signatures(tokens, min_percent))
-    pairs = signed.toDF("kind_a", "size_a", "signature").join(signed.toDF("kind_b", "size_b", "signature"), "signature")
+    """Pairs of different sets that share a signature, and whose sizes and bitmaps are close enough to be similar.
+
+    Each token flips one bit of its set's bitmap, so two bitmaps differ in no more bits than the sets do in tokens.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright("token", 32), F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("token", 40), F.lit(_BITMAP_WORDS))
+    bitmap = F.array(*[F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(_BITMAP_WORDS)])
+    signed = pin(_signatures(tokens, min_percent).join(tokens.groupBy("kind").agg(bitmap.alias("bitmap")), "kind"))
+
+    sizes = F.col("size_a") + F.col("size_b")
     close_in_size = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * min_percent
+    differing = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_BITMAP_WORDS))
+    close_in_bits = differing * (100 + min_percent) <= sizes * (100 - min_percent)
     return (
-        pairs.where((F.col("kind_a") < F.col("kind_b")) & close_in_size)
-        .select("kind_a", "kind_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        _join_in_tiles(_lengthen_crowded(signed, min_percent))
+        .where((F.col("kind_a") < F.col("kind_b")) & close_in_size & close_in_bits)
+        .select("kind_a", "kind_b", sizes.alias("sizes"))
         .distinct()
     )
 
 
+def _with_crowd(signed: DataFrame, above: int) -> DataFrame:
+    """Add ``crowd``: the number of sets with the same signature if there are more than ``above``, or else null."""
+    crowds = signed.groupBy("signature").agg(F.count("*").alias("crowd")).where(F.col("crowd") > above)
+    return signed.join(broadcast_if_small(crowds), "signature", "left")
+
+
+def _lengthen_crowded(signed: DataFrame, min_percent: int) -> DataFrame:
+    """Replace a crowded signature by one for each slice of the bitmap.
+
+    With one more slice than a similar pair can differ in tokens, the pair agrees in some slice. The smaller set has
+    fewer than eight tokens per bin, which bounds that difference.
+    """
+    slices = F.call_function("div", (8 * F.col("bins") - 1) * (100 - min_percent), F.lit(min_percent)).cast("int") + 1
+    width = (64 / slices).cast("int")
+    folded = reduce(lambda a, b: a.bitwiseXOR(b), [F.col("bitmap")[place] for place in range(_BITMAP_WORDS)])
+
+    def with_slice(number: Column) -> Column:
+        bits = F.call_function("shiftleft", F.call_function("shiftright", folded, number * width), 64 - width)
+        return F.xxhash64("signature", number, bits)
+
+    worthwhile = F.col("crowd").isNotNull() & (slices <= _MAX_BITMAP_SLICES)
+    longer = F.when(worthwhile, F.transform(F.sequence(F.lit(0), slices - 1), with_slice)).otherwise(F.array("signature"))
+    return _with_crowd(signed, CROWDED_ABOVE).select("kind", "size", "bitmap", F.explode(longer).alias("signature"))
+
+
+def _join_in_tiles(signed: DataFrame) -> DataFrame:
+    """Join sets with the same signature, with each pair of that signature's tiles under a join key of its own."""
+    tiles = F.coalesce(F.ceil(F.col("crowd") / SETS_PER_TILE), F.lit(1))
+    tiled = _with_crowd(signed, SETS_PER_TILE).select(
+        "signature", F.pmod(F.hash("kind"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1)), "kind", "size", "bitmap"
+    )
+    first = tiled.toDF("signature", "tile_a", "tile_b", "kind_a", "size_a", "bits_a")
+    second = tiled.toDF("signature", "tile_b", "tile_a", "kind_b", "size_b", "bits_b")
+    return first.join(second, ["signature", "tile_a", "tile_b"])
+
+
 def _signatures(tokens: DataFrame, min_percent: int) -> DataFrame:
     """Each set's signatures, about one for every two of its tokens. A signature is a pair of its rarest tokens.
 
@@ -76,7 +130,8 @@ def _signatures(tokens: DataFrame, min_percent: int) -> DataFrame:
         .groupBy("kind", "size", "bins", F.pmod("token", "bins"))
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
     )
-    return bins.withColumn("pair", F.explode(pairs_of("tokens"))).select("kind", "size", F.xxhash64("bins", "pair"))
+    pairs = bins.withColumn("pair", F.explode(pairs_of("tokens")))
+    return pairs.select("kind", "size", "bins", F.xxhash64("bins", "pair").alias("signature"))
 
 
 def _pairs_of_copies(kind_pairs: DataFrame, sets: DataFrame, kinds: DataFrame) -> DataFrame:

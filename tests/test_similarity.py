@@ -8,7 +8,7 @@ import pytest
 
 from lanescope.operators.components import connected_components
 from lanescope.operators.gram import column_products
-from lanescope.operators.similar_sets import similar_sets
+from lanescope.operators.similar_sets import _candidate_kinds, similar_sets
 from lanescope.operators.similar_texts import nearest_texts
 from tests.support import assert_same_rows, frame
 
@@ -52,6 +52,18 @@ def test_similar_sets_include_copies_and_pairs_at_the_threshold(spark, many_part
     assert_same_rows(similar_sets(frame(spark, "id long, item int", elements), "id", percent), expected)
 
 
+def test_sets_drawn_from_few_popular_items_give_few_candidates_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("lanescope.operators.similar_sets.SETS_PER_TILE", 4)
+    draw = random.Random(23)
+    sets = [set(draw.sample(range(40), draw.randint(7, 17))) for _ in range(2000)]
+    sets += [items ^ set(draw.sample(range(40), 2)) for items in sets[:200]]
+    pairs = combinations(enumerate(sets), 2)
+    similar = {(a, b) for (a, first), (b, second) in pairs if 5 * len(first & second) >= 4 * len(first | second)}
+    elements = frame(spark, "kind long, item int", [(kind, item) for kind, items in enumerate(sets) for item in items])
+    candidates = _candidate_kinds(elements.selectExpr("kind", "xxhash64(item) AS token"), 80).collect()
+    assert len(similar) > 100 and similar <= {row[:2] for row in candidates} and len(candidates) < 1000
+
+
 def test_column_products_equal_the_dense_product(spark, many_partitions):
     draw = np.random.default_rng(13)
     matrix = draw.integers(1, 9, (300, 6)) * (draw.random((300, 6)) < [0.9, 0.5, 0.3, 0.05, 0.01, 0.01])
