@@ -76,9 +76,11 @@ def rank_hubs(network: Network) -> dict[str, np.ndarray]:
     return {"hub_score": scores}
 
 
-def _product_networks(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def _networks_with_source(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The networks in which a listed origin exports. Products that no rule covers go before the first shuffle."""
     screening = Screening.of(spark, data_dir)
-    return gather_networks(cross_border_lanes(screening.flows(year)), screening.index)
+    lanes = cross_border_lanes(screening.index.of_listed_products(screening.flows(year)))
+    return gather_networks(lanes, screening.index).where("has_source")
 
 
 @job
@@ -91,18 +93,20 @@ def indirect_exposure(spark: SparkSession, data_dir: str, year: int = REPORT_YEA
 @job
 def propagated_risk_share(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Estimate what share of each country's supply of a product stems from listed origins, through re-exports."""
-    return map_networks(_product_networks(spark, data_dir, year), propagate_shares, "listed boolean, risk_share double")
+    screening = Screening.of(spark, data_dir)
+    networks = gather_networks(cross_border_lanes(screening.flows(year)), screening.index)
+    return map_networks(networks, propagate_shares, "listed boolean, risk_share double")
 
 
 @job
 def reexport_hops(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find for each product how many trade steps separate every reachable country from the nearest listed origin."""
-    networks = _product_networks(spark, data_dir, year).where("has_source")
+    networks = _networks_with_source(spark, data_dir, year)
     return map_networks(networks, count_hops, "hops int, nearest_origin_iso3 string").where(F.col("hops") >= 0)
 
 
 @job
 def trade_hub_rank(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Score the countries in which trade in each at-risk product collects, as places to focus controls."""
-    networks = _product_networks(spark, data_dir, year).where("has_source")
+    networks = _networks_with_source(spark, data_dir, year)
     return map_networks(networks, rank_hubs, "hub_score double")

@@ -20,7 +20,7 @@ class RuleIndex:
     """
 
     def __init__(self, rules: DataFrame):
-        self._rules = broadcast_if_small(rules.withColumn("_chapter", F.explode(_chapters_under(F.col("hs_code")))))
+        self._rules = _by_chapter(rules)
 
     def match(self, flows: DataFrame, how: str = "inner") -> DataFrame:
         """One row per flow and matching rule, with the rule's columns. ``how="left"`` keeps unmatched flows too."""
@@ -39,11 +39,24 @@ class RuleIndex:
         """The flows whose exporter has any rule. Only these can match, and finding them needs no product code."""
         return flows.join(self.origins(), F.col("exporter_iso3") == F.col("iso3"), "left_semi")
 
+    def of_listed_products(self, flows: DataFrame) -> DataFrame:
+        """The flows whose product falls under the code of any rule, whichever its origin."""
+        return match_products(flows, self._rules.select("hs_code").distinct(), "left_semi")
+
     def origins(self) -> DataFrame:
         """The ``iso3`` of every rule's origin, repeats included."""
         return self._rules.select(F.col("origin_iso3").alias("iso3"))
 
 
+def match_products(flows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join flows to the rows whose ``hs_code`` their product starts with, whatever their exporter."""
+    return flows.join(_by_chapter(codes), _covers(F.col("k")), how).drop("_chapter")
+
+
+def _by_chapter(codes: DataFrame) -> DataFrame:
+    return broadcast_if_small(codes.withColumn("_chapter", F.explode(_chapters_under(F.col("hs_code")))))
+
+
 def _chapters_under(code: Column) -> Column:
     """The chapter keys of the products that a code can cover. A single digit covers itself and ten chapters."""
     ten_chapters = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(code, digit))
@@ -51,9 +64,12 @@ def _chapters_under(code: Column) -> Column:
     return F.when(is_single_digit, F.array_append(ten_chapters, code)).otherwise(F.array(chapter(code)))
 
 
+def _covers(product: Column) -> Column:
+    return (chapter(product) == F.col("_chapter")) & product.startswith(F.col("hs_code"))
+
+
 def _matches(exporter: Column, product: Column) -> Column:
-    same_key = (exporter == F.col("origin_iso3")) & (chapter(product) == F.col("_chapter"))
-    return same_key & product.startswith(F.col("hs_code"))
+    return (exporter == F.col("origin_iso3")) & _covers(product)
 
 
 def annotate_matches(matches: DataFrame) -> DataFrame:
@@ -66,10 +82,11 @@ def repeat_per_listing(matches: DataFrame) -> DataFrame:
     return matches.withColumn("_copy", F.explode(F.sequence(F.lit(1), "listings"))).drop("_copy", "listings")
 
 
-def union_matches(matches: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack the matches of several named rule sets, repeats kept, with the name in ``rule_set``."""
-    named = [rows.select(F.lit(name).alias("rule_set"), "*") for name, rows in matches.items()]
-    return reduce(DataFrame.unionByName, named)
+def union_matches(flows: DataFrame, rule_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """The matches of several named rule sets, repeats kept, with the name in ``rule_set``. Flows are read once."""
+    named = [rules.select(F.lit(name).alias("rule_set"), "*") for name, rules in rule_sets.items()]
+    matches = RuleIndex(reduce(lambda above, below: above.unionByName(below), named)).match(flows)
+    return matches.select("rule_set", *matches.drop("rule_set").columns)
 
 
 def sum_lanes(flows: DataFrame, *per: str) -> DataFrame:

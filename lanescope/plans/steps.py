@@ -3,13 +3,15 @@
 Steps that yield a lookup table show beside each entry how much of the year's trade depends on it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
 from lanescope.functions.measures import VALUE, WEIGHT, counted_totals
 from lanescope.operators import cleaning, countries, exposure, matching, rules
-from lanescope.operators.materialize import broadcast_if_small, pin
+from lanescope.operators.materialize import pin
 from lanescope.operators.ordering import number_rows
 from lanescope.plans.reports import SUBSET_ORDER, exposure_order, importer_summary, subset_rows
 from lanescope.plans.screening import Screening
@@ -19,11 +21,15 @@ from lanescope.sources.tables import read_table
 from lanescope.sources.workspace import output_folder
 
 
+def _beside(lookup: DataFrame, trade: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the counted totals of ``trade`` to the lookup's rows with the same key, and zeros to the others."""
+    amounts = ["flow_count", VALUE, WEIGHT]
+    return lookup.join(trade, list(key), "left").select(*lookup.columns, *amounts).fillna(0, amounts)
+
+
 def _with_trade(lookup: DataFrame, column: str, flows: DataFrame, flow_column: str) -> DataFrame:
     """Add the number, value and weight of the flows whose ``flow_column`` equals each entry's ``column``."""
-    trade = flows.groupBy(F.col(flow_column).alias(column)).agg(*counted_totals())
-    measures = ["flow_count", VALUE, WEIGHT]
-    return lookup.join(trade, column, "left").fillna(0, measures).select(*lookup.columns, *measures)
+    return _beside(lookup, flows.groupBy(F.col(flow_column).alias(column)).agg(*counted_totals()), [column])
 
 
 @job
@@ -93,9 +99,12 @@ def union_bloc_members(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 
 @job
 def filter_flagged_goods(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Keep the flagged rows of the risk list, each with all exports of its country."""
+    """Keep the flagged rows of the risk list, each with its country's exports of its good, every flow counted once."""
     screening = Screening.of(spark, data_dir)
-    return _with_trade(screening.listed.drop("country_norm"), "country_iso3", screening.flows(year), "exporter_iso3")
+    outermost = rules.mark_outermost(screening.rules, "good").where("is_outermost")
+    matches = matching.RuleIndex(outermost).match(screening.flows(year))
+    trade = matches.groupBy(F.col("origin_iso3").alias("country_iso3"), "good").agg(*counted_totals())
+    return _beside(screening.listed.drop("country_norm"), trade, ["country_iso3", "good"])
 
 
 @job
@@ -118,18 +127,19 @@ def normalize_name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def expand_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treat the watchlists as risk lists: repeat each entry once per code that the mapping gives its good."""
+def expand_risk_rules(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Repeat each flagged list row per code of its good, with the flows it matches. They add up to the subset report."""
     screening = Screening.of(spark, data_dir)
-    entries = cleaning.drop_incomplete_rows(screening.tables["watch_rules"], "origin_iso3").drop("hs_code")
-    pairs = broadcast_if_small(rules.good_code_pairs(screening.mapping))
-    return rules.expand_risk_rules(entries, pairs).select("watchlist_id", *rules.RULE)
+    expanded = screening.rules_of(screening.flagged(screening.lookup("risk_list"))).select("country", *rules.RULE)
+    return _beside(expanded, screening.matches(year).groupBy(*rules.RULE).agg(*counted_totals()), rules.RULE)
 
 
 @job
-def distinct_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the expanded watchlists to distinct rules, with the number of entries behind each."""
-    return rules.distinct_risk_rules(expand_risk_rules(spark, data_dir))
+def distinct_risk_rules(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """List each distinct rule with the members' imports that it matches. They add up to the report by origin."""
+    screening = Screening.of(spark, data_dir)
+    imports = screening.matched_imports(year).groupBy(*rules.RULE).agg(*counted_totals())
+    return _beside(screening.rules, imports, rules.RULE)
 
 
 @job
@@ -153,8 +163,8 @@ def project_report_columns(spark: SparkSession, data_dir: str, year: int = REPOR
 @job
 def union_matches(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Stack the matches under each flag by itself, which shows the flag that a match comes from."""
-    screenings = {flag: Screening.of(spark, data_dir, flags=[flag]) for flag in FORCED_LABOR_FLAGS}
-    return matching.union_matches({flag: each.matches(year) for flag, each in screenings.items()})
+    rule_sets = {flag: Screening.of(spark, data_dir, flags=[flag]).rules for flag in FORCED_LABOR_FLAGS}
+    return matching.union_matches(Screening.of(spark, data_dir).flows(year), rule_sets)
 
 
 @job
