@@ -38,10 +38,15 @@ def reduce_watchlists(rules: DataFrame) -> DataFrame:
     return nests.agg((F.count("*") - 1).alias("covered_rules"))
 
 
+def total_per_code(flows: DataFrame) -> DataFrame:
+    """The flows summed under every pair of origin and code that a rule could have."""
+    sources = flows.groupBy(*_SOURCE).agg(*counted_totals())
+    return _under_covering_codes(sources).groupBy(*_CODE).agg(*recounted_totals())
+
+
 def total_per_watchlist(flows: DataFrame, watch_rules: DataFrame) -> DataFrame:
     """Every watchlist's rules, matched rules, and matching flows, each flow counted once."""
-    sources = flows.groupBy(*_SOURCE).agg(*counted_totals())
-    per_code = _under_covering_codes(sources).groupBy(*_CODE).agg(*recounted_totals())
+    per_code = broadcast_if_small(total_per_code(flows))
     rules = mark_outermost(compile_watchlists(watch_rules), "watchlist_id").join(per_code, _CODE, "left")
     # Bare ids add nothing to the sums, but give a row to lists without a single usable rule.
     every_list = rules.unionByName(watch_rules.select("watchlist_id"), allowMissingColumns=True)

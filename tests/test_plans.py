@@ -3,8 +3,9 @@
 import pytest
 
 from lanescope import Screening
+from lanescope.analytics.watchlists import total_per_code, total_per_watchlist
 from lanescope.catalog import all_jobs
-from lanescope.operators.materialize import BROADCAST_SETTING, broadcast_if_small
+from lanescope.operators.materialize import BROADCAST_SETTING, broadcast_if_small, pin
 from lanescope.plans.reports import importer_summary
 from tests.support import assert_same_rows, stated
 
@@ -23,7 +24,7 @@ def test_flows_are_matched_without_a_shuffle_and_the_year_reaches_the_scan(spark
 
 
 @pytest.mark.parametrize(
-    "name", ["importer_summary", "flows_touching_origins", "flow_attrition", "exposure_cube", "watchlist_exposure"]
+    "name", ["importer_summary", "flows_touching_origins", "flow_attrition", "exposure_cube", "union_matches"]
 )
 def test_flows_are_read_once_and_meet_no_nested_loop_or_python(spark, sample_dir, capsys, configure, name):
     configure("spark.sql.maxMetadataStringLength", "1000")
@@ -32,6 +33,25 @@ def test_flows_are_read_once_and_meet_no_nested_loop_or_python(spark, sample_dir
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin(skew=true)")])
+def test_a_rule_on_every_watchlist_is_broadcast_or_split(spark, awkward_dir, capsys, configure, limit, join):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(BROADCAST_SETTING, limit)
+    flows = Screening.of(spark, awkward_dir).imports(2024)
+    assert plan_of(total_per_code(flows), capsys).count("trade_flows") == 1
+
+    rules = spark.range(20_000).selectExpr("id AS watchlist_id", "'AAA' AS origin_iso3", "'61' AS hs_code")
+    totals = total_per_watchlist(flows, pin(rules))
+    assert {row.matched_rules for row in totals.collect()} == {1}
+    plan = plan_of(totals, capsys)
+    assert join in plan
+    assert not any(part in plan for part in ("trade_flows", "CartesianProduct", "NestedLoopJoin", "EvalPython"))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, capsys, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(BROADCAST_SETTING, "10000")
