@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--top", type=int, default=presets.TOP_GOODS, help="goods in each bloc's ranking")
     report.add_argument("--flags", nargs="+", default=presets.FORCED_LABOR_FLAGS, help="flag columns that count")
     report.add_argument("--validate", action="store_true", help="check CSV inputs line by line and skip broken lines")
+    report.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields of the flows")
     report.add_argument("--expand-ranges", action="store_true", help="read 50-63 in the mapping as a range of codes")
     report.add_argument("--legacy", action="store_true", help="drop leading zeros and count EFTA importers as EU")
 
@@ -58,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--year", type=int)
     run.add_argument("--output", help="folder for the tables or reports that the job keeps; reuse it to resume")
+    run.add_argument("--buckets", type=int, help="exporter buckets per year, for a job that creates a flow store")
     run.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
@@ -73,6 +75,7 @@ def _report(arguments: argparse.Namespace) -> int:
         year=arguments.year,
         top=arguments.top,
         validate=arguments.validate,
+        multi_line=arguments.multi_line,
         flags=arguments.flags,
         expand_ranges=arguments.expand_ranges,
         **(LEGACY_CHOICES if arguments.legacy else {}),
@@ -86,7 +89,8 @@ def _report(arguments: argparse.Namespace) -> int:
 
 def _run(arguments: argparse.Namespace) -> int:
     function = all_jobs()[arguments.job]
-    options = {name: value for name in ("year", "output") if (value := getattr(arguments, name)) is not None}
+    given = vars(arguments)
+    options = {name: given[name] for name in ("year", "output", "buckets") if given[name] is not None}
     if unknown := sorted(options.keys() - inspect.signature(function).parameters.keys()):
         print(f"{arguments.job} takes no --{unknown[0]}", file=sys.stderr)
         return 2

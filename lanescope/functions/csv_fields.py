@@ -21,6 +21,11 @@ def line_body(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line opens or closes a quoted field that holds a line break."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def split_fields(body: Column, padded: bool = False) -> Column:
     """The fields of a line without their outer quotes, or null if its quoting is broken. Inner quotes stay doubled.
 

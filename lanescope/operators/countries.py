@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from lanescope.functions.keys import name_key
 from lanescope.operators.cleaning import normalize_name_columns
+from lanescope.sources.schemas import LINE_ORDER
 
-# A country table that comes from a delivered file has this column. Its codes may repeat, and the later line wins.
-LINE_ORDER = "line_no"
+
+def _usable(countries: DataFrame) -> DataFrame:
+    """The countries with a code and an ISO3, and the ``priority`` of each row: its line if known, or else its code."""
+    complete = countries.where(F.col("country_code").isNotNull() & (F.col("country_iso3") != ""))
+    return complete.withColumn("priority", F.col(LINE_ORDER if LINE_ORDER in countries.columns else "country_code"))
 
 
 def country_code_lookup(countries: DataFrame) -> DataFrame:
-    """One row per ``country_code`` with its ``country_iso3``. Several codes may share an ISO3."""
-    if LINE_ORDER not in countries.columns:
-        return countries.select("country_code", "country_iso3")
-    return countries.groupBy("country_code").agg(F.max_by("country_iso3", LINE_ORDER).alias("country_iso3"))
+    """One row per ``country_code`` with its ``country_iso3``. Several codes may share an ISO3.
+
+    Rows without either are ignored. Among rows with the same code the later line wins, or else the greatest ISO3.
+    """
+    winner = F.max(F.struct("priority", "country_iso3"))["country_iso3"]
+    return _usable(countries).groupBy("country_code").agg(winner.alias("country_iso3"))
 
 
 def attach_trade_countries(flows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
@@ -29,9 +35,9 @@ def attach_trade_countries(flows: DataFrame, codes: DataFrame, how: str = "inner
 
 def alias_offers(countries: DataFrame) -> DataFrame:
     """The non-empty name keys of each country's name, ISO2 and ISO3, with the priority of the row that offers them."""
-    priority = LINE_ORDER if LINE_ORDER in countries.columns else "country_code"
-    names = countries.withColumn("name", F.explode(F.array("country_name", "country_iso2", "country_iso3")))
-    offers = names.select(name_key("name"), "country_iso3", priority).toDF("name_key", "iso3", "priority")
+    spellings = F.explode(F.array("country_name", "country_iso2", "country_iso3"))
+    names = _usable(countries).withColumn("name", spellings)
+    offers = names.select(name_key("name"), "country_iso3", "priority").toDF("name_key", "iso3", "priority")
     return offers.where(F.col("name_key") != "")
 
 

@@ -23,14 +23,11 @@ from lanescope.sources import deliveries
 from lanescope.sources.csv_reports import read_report_csv, read_report_lines, write_report_csv
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.tables import TableFolder, preset_tables, read_location
-from lanescope.sources.text_lines import read_lines
+from lanescope.sources.text_lines import read_lines, read_unnumbered_lines
 from lanescope.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-# Exposure has at most one row per member and rule. Up to this many, its reports need no shuffle and are single files.
-MAX_ROWS_IN_ONE_FILE = 500_000
-
 
 class Report(NamedTuple):
     """A report's rows, with amounts still numeric, and the order in which they are written."""
@@ -51,20 +48,21 @@ def build_reports(screening: Screening, year: int = REPORT_YEAR, top: int = TOP_
             subset=matches,
             scoped_matches=exposure,
         )
-    if exposure_count <= MAX_ROWS_IN_ONE_FILE:
-        exposure = exposure.coalesce(1)
     reports = {
         "subset": Report(subset_rows(matches), SUBSET_ORDER),
         "by_origin": Report(flag_exporter_group(exposure, screening.tables["bloc_members"]), exposure_order()),
         "summary": Report(summary_rows(exposure), ["importer_iso3"]),
     }
+    blocs = pin(roll_up_blocs(exposure, screening.membership))
+    goods = good_totals(blocs)
+    rankings, summaries = run_together(
+        blocs.sparkSession, [partial(pin, top_goods(goods, top)), partial(pin, summarize_blocs(goods, screening.blocs))]
+    )
     for label in screening.blocs:
-        bloc = roll_up_blocs(exposure, screening.membership.where(F.col("bloc") == label))
-        goods = good_totals(bloc)
-        ranking = top_goods(goods, top).select("good", VALUE, WEIGHT)
-        name = f"{label.lower()}_bloc"
-        reports[name] = Report(bloc, exposure_order())
-        reports[f"{name}_summary"] = Report(summarize_blocs(goods, [label]), ["importer_iso3"])
+        name, own = f"{label.lower()}_bloc", F.col("importer_iso3") == label
+        reports[name] = Report(blocs.where(own), exposure_order())
+        reports[f"{name}_summary"] = Report(summaries.where(own), ["importer_iso3"])
+        ranking = rankings.where(own).select("good", VALUE, WEIGHT)
         reports[f"{name}_top_products"] = Report(ranking, largest_first("good"))
     return reports
 
@@ -88,19 +86,22 @@ def publish(screening: Screening, output: str, year: int = REPORT_YEAR, top: int
     return reports
 
 
-def open_inputs(spark: SparkSession, locations: Mapping[str, str], validate: bool = False) -> dict[str, DataFrame]:
+def open_inputs(
+    spark: SparkSession, locations: Mapping[str, str], validate: bool = False, multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Open input tables from their paths by table name. Aliases and bloc members default to the presets.
 
     With ``validate``, the flows and the three lookups are CSV deliveries, whose unreadable lines are left out.
+    Without it, ``multi_line`` allows line breaks inside the quoted fields of the flows.
     """
     tables = preset_tables(spark)
     for name, path in locations.items():
         if validate and name == "trade_flows":
-            tables[name] = _flows_of(read_lines(spark, path))
+            tables[name] = _flows_of(read_unnumbered_lines(spark, path))
         elif validate and name in deliveries.LOOKUP_FILES:
             tables[name] = deliveries.lookup_table(deliveries.lookup_records(read_lines(spark, path)), name)
         else:
-            tables[name] = read_location(spark, path, name)
+            tables[name] = read_location(spark, path, name, multi_line)
     return tables
 
 
@@ -111,10 +112,11 @@ def publish_from_locations(
     year: int = REPORT_YEAR,
     top: int = TOP_GOODS,
     validate: bool = False,
+    multi_line: bool = False,
     **choices,
 ) -> dict[str, Report]:
     """From input files to written reports in one call. ``choices`` are those of :class:`Screening`."""
-    return publish(Screening(open_inputs(spark, locations, validate), **choices), output, year, top)
+    return publish(Screening(open_inputs(spark, locations, validate, multi_line), **choices), output, year, top)
 
 
 def _flows_of(trade_lines: DataFrame) -> DataFrame:

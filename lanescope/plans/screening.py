@@ -58,7 +58,7 @@ class Screening:
     @cached_property
     def country_codes(self) -> DataFrame:
         """The ISO3 of every numeric country code."""
-        return sized_lookup(country_code_lookup(self.tables["countries"]))
+        return sized_lookup(country_code_lookup(self.lookup("countries")))
 
     @cached_property
     def aliases(self) -> DataFrame:

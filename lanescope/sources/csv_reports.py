@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from lanescope.functions.csv_fields import has_odd_quotes
 from lanescope.functions.measures import VALUE, WEIGHT
 from lanescope.operators.cleaning import format_measures
 from lanescope.operators.materialize import KeySet, broadcast_if_small
@@ -28,7 +29,6 @@ _WRITING = {
     # A first field that starts with the comment character gets quoted. Fields with quotes are quoted anyway.
     "comment": '"',
     "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
-    "partitionOverwriteMode": "static",
 }
 
 
@@ -50,7 +50,7 @@ def write_report_csv(rows: DataFrame, order: Sequence[Column | str], path: str,
         raise FileExistsError(f"{path} is not replaced, because {foreign[0]} in it is no part of a report.")
     folders = {f"for_{folder_per}": F.col(folder_per)} if folder_per else {}
     text = as_report_text(sort_evenly(rows.withColumns(folders), [*folders, *order]))
-    text.write.mode("overwrite").partitionBy(*folders).options(**_DIALECT, **_WRITING).csv(path)
+    files.replace_folder(rows.sparkSession, path, text.write.partitionBy(*folders).options(**_DIALECT, **_WRITING).csv)
 
 
 def read_report_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ def read_report_lines(spark: SparkSession, folder: str, reports: Iterable[str])
     The header is line 0 and comes once per report, however many part files there are.
     """
     lines = read_lines(spark, [f"{folder}/{report}" for report in reports])
-    broken_lines = lines.where(_has_odd_quotes())
+    broken_lines = lines.where(has_odd_quotes(F.col("line_text")))
     if not broken_lines.isEmpty():
         affected = KeySet(broken_lines, ["file_name"])
         lines = affected.exclude(lines).unionByName(_join_continued_lines(affected.keep(lines)))
@@ -89,17 +89,12 @@ def read_report_lines(spark: SparkSession, folder: str, reports: Iterable[str])
     )
 
 
-def _has_odd_quotes() -> Column:
-    """Whether a line opens or closes a quoted field that holds a line break."""
-    return (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))) % 2 == 1
-
-
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of each record and number the records anew. A task holds one part file at a time."""
     so_far = Window.partitionBy("file_name").orderBy("line_no")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return (
-        lines.withColumn("ends_record", 1 - F.count_if(_has_odd_quotes()).over(so_far) % 2)
+        lines.withColumn("ends_record", 1 - F.count_if(has_odd_quotes(F.col("line_text"))).over(so_far) % 2)
         .withColumn("record", F.sum("ends_record").over(so_far) - F.col("ends_record") + 1)
         .groupBy("file_name", "record")
         .agg(F.array_join(pieces, "\n"))

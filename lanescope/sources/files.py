@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark writes to: local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,23 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name}")
+
+
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, and put that in the place of an earlier one.
+
+    The earlier folder stays readable until the new one is complete. It is then kept under ``_replaced`` beside it,
+    for its owner to expire.
+    """
+    file_system, target = _locate(spark, path)
+    if not file_system.exists(target):
+        write(path)
+        return
+    parent = file_system.makeQualified(target).getParent().toString()
+    version = f"{target.getName()}-{uuid.uuid4().hex}"
+    _, draft = _locate(spark, f"{parent}/_draft-{version}")
+    _, retired = _locate(spark, f"{parent}/_replaced/{version}")
+    write(draft.toString())
+    file_system.mkdirs(retired.getParent())
+    if not (file_system.rename(target, retired) and file_system.rename(draft, target)):
+        raise OSError(f"{path} could not be replaced with {draft.toString()}")

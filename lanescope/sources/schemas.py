@@ -34,3 +34,6 @@ SCHEMAS = {
     table: StructType([StructField(name, data_type) for name, data_type in columns.items()])
     for table, columns in _COLUMNS.items()
 }
+
+# A country table that comes from a CSV file has this column too. Its codes may repeat, and the later line wins.
+LINE_ORDER = "line_no"

@@ -2,14 +2,17 @@
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from lanescope import presets
-from lanescope.functions.csv_fields import typed_field
+from lanescope.functions.csv_fields import has_odd_quotes, typed_field
 from lanescope.functions.keys import PRODUCT_DIGITS
-from lanescope.sources.schemas import SCHEMAS
+from lanescope.sources import files
+from lanescope.sources.schemas import LINE_ORDER, SCHEMAS
+
+_MISSHAPEN = "_misshapen_line"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,6 +26,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.names)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write plain Parquet in place of an earlier table, and return it as read back."""
+    spark = rows.sparkSession
+    files.replace_folder(spark, path, rows.write.partitionBy(*partition_by).parquet)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 class TableFolder(Mapping[str, DataFrame]):
     """The tables of a data folder by name. Each is opened on first use, so a job needs only those it reads."""
 
@@ -43,14 +53,14 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
+def conform(table: DataFrame, name: str, *kept: str) -> DataFrame:
     """Pick a table's declared columns by name and give them their declared types; what does not fit becomes null.
 
-    Product codes that were stored as integers get their leading zeros back.
+    Product codes that were stored as integers get their leading zeros back. The ``kept`` columns follow unchanged.
     """
     declared = SCHEMAS[name]
-    picked = table.select(*declared.names)
-    return picked.select(*map(_as_declared, picked.schema, declared)).toDF(*declared.names)
+    found = table.select(*declared.names).schema
+    return table.select(*map(_as_declared, found, declared), *kept).toDF(*declared.names, *kept)
 
 
 def _as_declared(found: StructField, declared: StructField) -> Column:
@@ -62,22 +72,41 @@ def _as_declared(found: StructField, declared: StructField) -> Column:
     return column.try_cast(declared.dataType)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read UTF-8 CSV files that share one header, binding columns by name in any case and ignoring others.
 
-    Text is kept as written, and a file whose header differs from the others stops the job. Deliveries with mixed
-    headers or broken lines belong to :mod:`lanescope.sources.deliveries`.
-    """
-    # Allowing line breaks inside fields keeps a file from being split between tasks, so flows go without.
-    multi_line = name != "trade_flows"
-    return conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line), name)
-
+    Text is kept as written, and a file whose header differs from the others stops the job. Countries also get their
+    ``line_no``. Deliveries with mixed headers or broken lines belong to :mod:`lanescope.sources.deliveries`.
 
-def read_location(spark: SparkSession, path: str, name: str) -> DataFrame:
+    Allowing line breaks inside quoted fields keeps a file from being split between tasks. Lookups always allow them.
+    Flows do so only with ``multi_line``; otherwise such a record stops the job.
+    """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    if name == "trade_flows" and not multi_line:
+        # Spark notices a line with too few fields only if it parses all of them.
+        schema = StructType([*reader.csv(path).schema, StructField(_MISSHAPEN, StringType())])
+        lines = reader.schema(schema).options(columnPruning=False, columnNameOfCorruptRecord=_MISSHAPEN).csv(path)
+        return conform(_refuse_torn_records(lines, SCHEMAS[name].names), name)
+    records = reader.csv(path, multiLine=True)
+    if name != "countries":
+        return conform(records, name)
+    placed = records.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
+    line_no = 1 + F.row_number().over(Window.partitionBy("_file").orderBy("_place")).cast("long")
+    return conform(placed.withColumn(LINE_ORDER, line_no), name, LINE_ORDER)
+
+
+def _refuse_torn_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The check is part of every column, so that no filter can drop a torn record before it is seen."""
+    advice = "A quoted field is not closed on its line. Read such files with multi_line (--multi-line). The line is: "
+    refusal = F.when(has_odd_quotes(F.col(_MISSHAPEN)), F.raise_error(F.concat(F.lit(advice), F.col(_MISSHAPEN))))
+    return lines.select(*[refusal.otherwise(F.col(column)).alias(column) for column in columns])
+
+
+def read_location(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read an input table from Parquet if its path ends in ``.parquet``, and from CSV otherwise."""
     if path.rstrip("/").endswith(".parquet"):
         return conform(spark.read.parquet(path), name)
-    return read_csv_table(spark, path, name)
+    return read_csv_table(spark, path, name, multi_line)
 
 
 def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence]) -> DataFrame:

@@ -29,3 +29,16 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return lines.join(broadcast_if_small(shifts), ["file_name", "split"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, for callers that need only tell each file's header. Nothing is pinned.
+
+    The first line of a file comes with the ``line_no`` 1, and every line, the first again included, with 2.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    first_splits = text.where(F.col("_metadata.file_block_start") == 0)
+    placed = first_splits.select(file_name, "value", F.monotonically_increasing_id().alias("position"))
+    headers = placed.groupBy("file_name").agg(F.lit(1).alias("line_no"), F.min_by("value", "position").alias("line_text"))
+    return headers.union(text.select(file_name, F.lit(2), "value"))

@@ -8,8 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lanescope import cli
+from lanescope.operators.countries import country_code_lookup
 from lanescope.plans.guards import EmptyStageError, check_stages
 from lanescope.plans.publishing import export_importer_extracts, publish_from_locations, report_bundle
 from lanescope.plans.reports import bloc_summary, exposure_by_origin, trade_subset
@@ -114,6 +116,32 @@ def test_reports_hold_the_figures_worked_out_by_hand(spark, locations, tmp_path,
     assert subset[9] == '2024,1,2,611691,"1,000",,AAA,BEL,exporter,AAA,Gloves,611691'
 
 
+@pytest.mark.parametrize("validate", [False, True])
+@pytest.mark.parametrize("line", ["1,Alpha,NA,AAA", "7,Alpha,QQ,QQQ\n1,Other,ZZ,ZZZ", "9,Nine,NN,"])
+def test_later_country_lines_win_and_incomplete_ones_are_ignored(spark, locations, tmp_path, validate, line):
+    Path(locations["countries"]).write_text(INPUTS["countries"].replace("\n", f"\n{line}\n", 1))
+    out = tmp_path / "out"
+    publish_from_locations(spark, locations, str(out), validate=validate)
+    assert data_lines(out / "summary") == ['BEL,"27,000",6,Garments,"16,000"', 'NOR,"20,000",0,Gold,"20,000"']
+    assert len(data_lines(out / "subset")) == 12
+
+
+def test_a_parquet_country_table_is_reduced_to_one_row_per_code(spark, tmp_path):
+    rows = [(1, "Alpha", "AA", iso3) for iso3 in ("AAA", "ZZZ", "AAA", None)] + [(2, "Beta", "", ""), (None, "", "", "X")]
+    path = write_tables(tmp_path, {"countries": rows}) + "/countries.parquet"
+    assert_same_rows(country_code_lookup(read_location(spark, path, "countries")), [(1, "ZZZ")])
+
+
+@pytest.mark.parametrize("record", ['2024,1,2,"610910 see\nnote",10.000,2.000,', '2024,1,2,610910,10,2,"see\nnote"'])
+def test_a_quoted_line_break_is_read_on_request_and_refused_otherwise(spark, tmp_path, record):
+    path = tmp_path / "flows.csv"
+    path.write_text(f"t,i,j,k,v,q,note\n{record}\n")
+    flows = read_location(spark, str(path), "trade_flows", multi_line=True)
+    assert_same_rows(flows.selectExpr("t", "left(k, 6)", "v", "q"), [(2024, "610910", 10, 2)])
+    with pytest.raises(SparkRuntimeException, match="multi_line"):
+        read_location(spark, str(path), "trade_flows").where("t = 2024").select("v").collect()
+
+
 def test_legacy_choices_reproduce_the_older_figures(report_command, tmp_path, capsys):
     assert report_command("--legacy") == 0
     assert data_lines(tmp_path / "out/eu_bloc_summary") == ['EU,"42,000",12,Gold,"25,000",9']
