@@ -13,7 +13,7 @@ from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources import deliveries
 from lanescope.sources.stored_table import StoredTable
-from lanescope.sources.tables import read_table
+from lanescope.sources.tables import read_table, replace_table
 from lanescope.sources.workspace import output_folder
 
 
@@ -38,9 +38,8 @@ def load_trade_files(
 @job
 def quarantine_trade_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every unreadable line of the delivered trade files with its reason, so that it can be sent back."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/quarantined_lines")
-    table.overwrite(deliveries.rejected_lines(deliveries.check_trade_lines(read_table(spark, data_dir, "trade_lines"))))
-    return table.read()
+    rejected = deliveries.rejected_lines(deliveries.check_trade_lines(read_table(spark, data_dir, "trade_lines")))
+    return replace_table(rejected, f"{output_folder(spark, output)}/quarantined_lines")
 
 
 @job
@@ -50,13 +49,11 @@ def load_lookup_files(spark: SparkSession, data_dir: str, output: str | None = N
     is_lookup_file = F.col("file_name").isin(*deliveries.LOOKUP_FILES.values())
     records = pin(deliveries.lookup_records(read_table(spark, data_dir, "lookup_lines").where(is_lookup_file)))
     tables = deliveries.split_lookup_tables(records)
-    run_together(spark, [partial(StoredTable(spark, f"{output}/{name}").overwrite, tables[name]) for name in tables])
+    run_together(spark, [partial(replace_table, table, f"{output}/{name}") for name, table in tables.items()])
     return deliveries.lookup_fields(records)
 
 
 @job
 def clean_trade_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the flows by year, ready for screening: code keys, both ISO3 codes, and amounts in USD and tons."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/clean_flows", partition_by=["t"])
-    table.overwrite(Screening.of(spark, data_dir).flows())
-    return table.read()
+    return replace_table(Screening.of(spark, data_dir).flows(), f"{output_folder(spark, output)}/clean_flows", ["t"])

@@ -10,15 +10,13 @@ from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import totals
 from lanescope.operators.cleaning import convert_units, keyed_flows
-from lanescope.operators.materialize import KeySet, pin, stored_bytes
+from lanescope.operators.materialize import KeySet, pin
 from lanescope.sources.deliveries import check_trade_lines, delivered_flows
-from lanescope.sources.stored_table import StoredTable
+from lanescope.sources.flow_store import EXPORTER_BUCKETS, FlowStore
 from lanescope.sources.tables import read_table
 from lanescope.sources.workspace import output_folder
 
 SLICE = ["t", "i"]
-# From this size on, a store has a folder per slice. A smaller one is kept by year, since its files would be tiny.
-MIN_BYTES_FOR_SLICE_FOLDERS = 100 * 1024**3
 
 
 def read_release(trade_lines: DataFrame) -> DataFrame:
@@ -50,26 +48,10 @@ def compare_release(stored: DataFrame, release: DataFrame) -> DataFrame:
     return compared.where(F.col("change_kind").isNotNull())
 
 
-def replace_slices(store: StoredTable, release: DataFrame) -> None:
-    """Swap the release's slices into the store, all in one commit.
-
-    In a store with a folder per slice, only the release is written. In one kept by year, its years are rewritten.
-    """
-    rows = release.withColumn("replaced", F.lit(True))
-    partitions = release.select(store.partition_by).distinct().collect()
-    if store.partition_by != SLICE:
-        same_years = store.read().where(F.col("t").isin([partition.t for partition in partitions]))
-        rows = KeySet(release, SLICE).exclude(same_years).unionByName(rows)
-    store.replace_partitions(rows, partitions)
-
-
-def open_flow_store(path: str, raw_flows: DataFrame) -> StoredTable:
-    """The flow store at a path, started from the raw flows if it does not exist yet."""
-    layout = SLICE if stored_bytes(raw_flows) >= MIN_BYTES_FOR_SLICE_FOLDERS else ["t"]
-    store = StoredTable(raw_flows.sparkSession, path, partition_by=layout)
-    if not store.exists():
-        store.overwrite(raw_flows.withColumn("replaced", F.lit(False)))
-    return store
+def replace_slices(store: FlowStore, release: DataFrame) -> None:
+    """Swap the release's slices into the store in one commit, rewriting only the folders that hold them."""
+    delivered = release.withColumn("replaced", F.lit(True))
+    store.update(release, lambda stored: KeySet(release, SLICE).exclude(stored).unionByName(delivered))
 
 
 @job
@@ -80,9 +62,13 @@ def release_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def reload_delivered_slices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reload_delivered_slices(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = EXPORTER_BUCKETS
+) -> DataFrame:
     """Load a release into the flow store, replacing only the years and exporters it covers, and sum up each slice."""
-    store = open_flow_store(f"{output_folder(spark, output)}/flow_store", read_table(spark, data_dir, "trade_flows"))
+    store = FlowStore(spark, f"{output_folder(spark, output)}/flow_store", buckets)
+    if not store.exists():
+        store.create(read_table(spark, data_dir, "trade_flows").withColumn("replaced", F.lit(False)))
     replace_slices(store, read_release(read_table(spark, data_dir, "trade_lines")))
     slices = convert_units(store.read()).groupBy(*SLICE)
     return slices.agg(F.bool_or("replaced").alias("replaced"), F.count("*").alias("row_count"), *totals())

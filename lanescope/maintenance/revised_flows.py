@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanescope.catalog import job
 from lanescope.functions.keys import FLOW_KEY
 from lanescope.functions.measures import AMOUNT_TYPE
-from lanescope.operators.cleaning import keyed_flows, years_in
+from lanescope.operators.cleaning import keyed_flows
 from lanescope.operators.materialize import KeySet, broadcast_if_small
 from lanescope.operators.ordering import BLOCK, POSITION, by_group_size, sorted_blocks
 from lanescope.operators.revisions import (
@@ -16,23 +16,21 @@ from lanescope.operators.revisions import (
     revised_versions,
     usable_revisions,
 )
-from lanescope.sources.stored_table import StoredTable
+from lanescope.sources.flow_store import EXPORTER_BUCKETS, FlowStore
 from lanescope.sources.tables import read_table
 from lanescope.sources.workspace import output_folder
 
 
-def merge_revisions(table: StoredTable, feed: DataFrame, raw_flows: DataFrame) -> None:
-    """Merge a batch of the feed into a table of flow versions, rewriting only the years that it revises.
+def merge_revisions(store: FlowStore, feed: DataFrame, raw_flows: DataFrame) -> None:
+    """Merge a batch of the feed into a store of flow versions, rewriting only the folders that it revises.
 
-    The raw flows are read only to start the table.
+    The raw flows are read only to start the store.
     """
     arrived = revised_versions(usable_revisions(feed))
-    if not table.exists():
-        table.overwrite(apply_versions(first_versions(keyed_flows(raw_flows)), arrived))
-        return
-    years = years_in(arrived)
-    merged = apply_versions(table.read().where(F.col("t").isin(years)), arrived)
-    table.replace_partitions(merged, [(year,) for year in years])
+    if store.exists():
+        store.update(arrived, lambda stored: apply_versions(stored, arrived))
+    else:
+        store.create(apply_versions(first_versions(keyed_flows(raw_flows)), arrived))
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:
@@ -72,35 +70,41 @@ def _periods_across_blocks(versions: DataFrame) -> DataFrame:
     )
 
 
-def extend_history(table: StoredTable, feed: DataFrame) -> None:
+def extend_history(store: FlowStore, feed: DataFrame) -> None:
     """Add a batch of the feed to the history, recomputing the periods of the keys that it revises.
 
     Deletes are stored too, because a version that arrives later may end at one.
     """
     arrived = revised_versions(usable_revisions(feed))
-    if not table.exists():
-        table.overwrite(validity_periods(arrived))
-        return
-    years = years_in(arrived)
-    stored = table.read().where(F.col("t").isin(years))
-    revised = KeySet(arrived, FLOW_KEY)
-    recomputed = validity_periods(revised.keep(stored).select(*arrived.columns).unionByName(arrived))
-    table.replace_partitions(revised.exclude(stored).unionByName(recomputed), [(year,) for year in years])
+
+    def extend(stored: DataFrame) -> DataFrame:
+        revised = KeySet(arrived, FLOW_KEY)
+        recomputed = validity_periods(revised.keep(stored).select(*arrived.columns).unionByName(arrived))
+        return revised.exclude(stored).unionByName(recomputed)
+
+    if store.exists():
+        store.update(arrived, extend)
+    else:
+        store.create(validity_periods(arrived))
 
 
 @job
-def merge_flow_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_flow_revisions(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = EXPORTER_BUCKETS
+) -> DataFrame:
     """Merge corrections and deletions into the stored flows, with the same result in whatever order they arrive."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/merged_flows", partition_by=["t"])
-    merge_revisions(table, read_table(spark, data_dir, "flow_revisions"), read_table(spark, data_dir, "trade_flows"))
-    return table.read().where(~F.col("deleted")).select(*FLOW_KEY, "v", "q", "revision_id")
+    store = FlowStore(spark, f"{output_folder(spark, output)}/merged_flows", buckets)
+    merge_revisions(store, read_table(spark, data_dir, "flow_revisions"), read_table(spark, data_dir, "trade_flows"))
+    return store.read().where(~F.col("deleted")).select(*FLOW_KEY, "v", "q", "revision_id")
 
 
 @job
-def flow_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def flow_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = EXPORTER_BUCKETS
+) -> DataFrame:
     """Keep every published version of each revised flow with the period in which it was valid."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/flow_history", partition_by=["t"])
-    extend_history(table, read_table(spark, data_dir, "flow_revisions"))
-    upserts = table.read().where(~F.col("deleted")).withColumnRenamed("published_at", "valid_from")
+    store = FlowStore(spark, f"{output_folder(spark, output)}/flow_history", buckets)
+    extend_history(store, read_table(spark, data_dir, "flow_revisions"))
+    upserts = store.read().where(~F.col("deleted")).withColumnRenamed("published_at", "valid_from")
     amounts = [F.col(amount).cast(AMOUNT_TYPE) for amount in ("v", "q")]
     return upserts.select("revision_id", *FLOW_KEY, *amounts, "valid_from", "valid_to", "version_no")

@@ -15,6 +15,7 @@ from lanescope.operators.materialize import KeySet, pin
 from lanescope.operators.revisions import latest_versions, revised_versions, usable_revisions
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
+from lanescope.sources.flow_store import FlowStore
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
 
@@ -43,16 +44,27 @@ def backfill(table: StoredTable, screening: Screening, years_per_pass: int = YEA
     return pending
 
 
-def refreshed_exposure(stored: DataFrame, screening: Screening, year: int) -> DataFrame:
-    """The stored exposure after all revisions in the feed.
+def record_revisions(versions: FlowStore, screening: Screening, year: int) -> DataFrame:
+    """Merge the feed's revisions that bear on exposure into the latest ``versions``, and return those revisions."""
+    feed = usable_revisions(filter_year(screening.tables["flow_revisions"], year))
+    arrived = pin(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
+    if versions.exists():
+        versions.update(arrived, lambda stored: latest_versions(stored.unionByName(arrived)))
+    else:
+        versions.create(arrived)
+    return arrived
+
 
-    Only the pairs of countries with a revision that bears on exposure are computed again, from their flows and not
+def refreshed_exposure(
+    stored: DataFrame, arrived: DataFrame, versions: DataFrame, screening: Screening, year: int
+) -> DataFrame:
+    """The stored exposure after the arrived revisions. ``versions`` has the latest of this and all earlier batches.
+
+    Only the pairs of countries with an arrived revision are computed again, from their flows and versions and not
     from differences, so a second refresh changes nothing. Flows and rules must be those of the stored rows.
     """
-    feed = usable_revisions(filter_year(screening.tables["flow_revisions"], year))
-    latest = pin(latest_versions(revised_versions(screening.bearing_on_exposure(feed))))
-    latest = attach_trade_countries(latest, screening.country_codes)
-    pairs = KeySet(latest, ["importer_iso3", "exporter_iso3"])
+    pairs = KeySet(attach_trade_countries(arrived, screening.country_codes), ["importer_iso3", "exporter_iso3"])
+    latest = pairs.keep(attach_trade_countries(versions, screening.country_codes))
     flows = pairs.keep(screening.bearing_on_exposure(keyed_flows(screening.raw_flows(year))))
     upserts = latest.where(~F.col("deleted")).select(*flows.columns)
     current = convert_units(KeySet(latest, FLOW_KEY).exclude(flows).unionByName(upserts))
@@ -97,6 +109,8 @@ def refresh_exposure(
     screening = Screening.of(spark, data_dir)
     if not unrevised.exists():
         unrevised.overwrite(screening.exposure(year))
+    versions = FlowStore(spark, f"{output}/revised_flows_{year}")
+    arrived = record_revisions(versions, screening, year)
     stored = current if current.exists() else unrevised
-    current.overwrite(refreshed_exposure(stored.read(), screening, year))
+    current.overwrite(refreshed_exposure(stored.read(), arrived, versions.read(), screening, year))
     return compare_exposure(unrevised.read(), current.read())

@@ -3,12 +3,13 @@
 Spark's own overwrite mode deletes first and writes second, and it cannot write to a folder that it is reading.
 Here every write goes to a new folder and then adds one small commit file, which lists the folders that now make up
 the table. A job that stops halfway therefore leaves the previous table readable, and nothing is ever deleted.
+The writes lie under a hidden folder, so a plain Parquet read finds no files instead of adding up old and new rows.
 A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +35,7 @@ class StoredTable:
     ):
         self._spark = spark
         self._path = path
-        self._commits = f"{path}/_commits"
+        self._commits, self._writes = f"{path}/_commits", f"{path}/_writes"
         self._schema = schema
         self._last_seen = {"number": 0, "partition_by": list(partition_by), "folders": [], "notes": {}}
 
@@ -51,16 +52,17 @@ class StoredTable:
         """The value last committed under this name."""
         return self._last_commit()["notes"].get(name, default)
 
-    def read(self) -> DataFrame:
-        """The rows as of the last commit. Later writes do not change the returned DataFrame."""
+    def read(self, partitions: Iterable[Sequence[int]] | None = None) -> DataFrame:
+        """The rows as of the last commit, or those of some partitions. Later writes do not change the DataFrame."""
         commit = self._last_commit()
         schema = StructType.fromJson(commit["schema"]) if commit["number"] else self._schema
         if schema is None:
             raise FileNotFoundError(f"No table has been committed at {self._path}")
-        if not commit["folders"]:
+        folders = commit["folders"] if partitions is None else _folders_of(commit, partitions)
+        if not folders:
             return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*[f"{self._path}/{folder}" for folder in commit["folders"]]).select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", self._writes)
+        return reader.parquet(*[f"{self._writes}/{folder}" for folder in folders]).select(*schema.names)
 
     def overwrite(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
@@ -75,16 +77,25 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[int]], **notes) -> None:
         """Replace partitions, each given by its values, with ``rows``. One that gets no rows becomes empty."""
         last = self._last_commit()
-        columns = last["partition_by"]
-        replaced = {"/".join(f"{name}={value}" for name, value in zip(columns, values)) for values in partitions}
-        kept = [folder for folder in last["folders"] if folder.partition("/")[2] not in replaced]
+        replaced = set(_folders_of(last, partitions))
+        kept = [folder for folder in last["folders"] if folder not in replaced]
         self._commit(last, rows, kept + self._write(rows), notes)
 
+    def update(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> list[Sequence[int]]:
+        """Rewrite the partitions in which ``changes`` has rows with ``apply`` of their stored rows, and name them.
+
+        No other partition is read or written.
+        """
+        touched = changes.select(self.partition_by).distinct().collect()
+        if touched:
+            self.replace_partitions(apply(self.read(touched)), touched)
+        return touched
+
     def unused_folders(self) -> list[str]:
-        """The writes that the table no longer reads, superseded or never committed. Its owner may expire them."""
-        used = {folder.split("/")[0] for folder in self._last_commit()["folders"]}
-        written = (name for name in files.list_names(self._spark, self._path) if name.startswith(_WRITE_PREFIX))
-        return [f"{self._path}/{name}" for name in written if name not in used]
+        """The folders that the table no longer reads, superseded or never committed. Its owner may expire them."""
+        used = set(self._last_commit()["folders"])
+        written = self._partition_folders(files.list_names(self._spark, self._writes))
+        return [f"{self._writes}/{folder}" for folder in written if folder not in used]
 
     def _last_commit(self) -> dict:
         """The newest commit. Once one is known, later ones are found by their numbers and not by listing them all."""
@@ -99,13 +110,16 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, and return its partitions' folders relative to the table."""
-        folders = [f"{_WRITE_PREFIX}{uuid.uuid4().hex}"]
-        rows.write.parquet(f"{self._path}/{folders[0]}", partitionBy=self.partition_by)
+        write = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._writes}/{write}", partitionBy=self.partition_by)
+        return self._partition_folders([write])
+
+    def _partition_folders(self, folders: list[str]) -> list[str]:
         for _ in self.partition_by:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in files.list_names(self._spark, f"{self._path}/{folder}")
+                for name in files.list_names(self._spark, f"{self._writes}/{folder}")
             ]
         return folders
 
@@ -122,5 +136,11 @@ class StoredTable:
         self._last_seen = commit
 
 
+def _folders_of(commit: dict, partitions: Iterable[Sequence[int]]) -> list[str]:
+    columns = commit["partition_by"]
+    wanted = {"/".join(f"{name}={value}" for name, value in zip(columns, values)) for values in partitions}
+    return [folder for folder in commit["folders"] if folder.partition("/")[2] in wanted]
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"

@@ -1,16 +1,18 @@
 """Stored tables under repeated, batched and interrupted runs."""
 
+from decimal import Decimal
+
 import pytest
 
 from lanescope import Screening
 from lanescope.catalog import all_jobs
+from lanescope.maintenance.adoption import adopt_new_release
 from lanescope.maintenance.loading import clean_trade_flows, load_lookup_files, load_trade_files
-from lanescope.maintenance.releases import open_flow_store, reload_delivered_slices
 from lanescope.maintenance.stored_exposure import backfill, finished_years, store_years
+from lanescope.plans.guards import EmptyStageError
 from lanescope.sources.deliveries import LOOKUP_FILES
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
-from lanescope.sources.tables import read_table
 from tests.made_up import awkward_tables
 from tests.support import Stopped, add_file, assert_same_rows, rows_of, stated, stop_at_commit, write_tables
 
@@ -28,8 +30,7 @@ def test_older_revisions_may_arrive_after_newer_ones_and_twice(spark, awkward_di
     tables = awkward_tables()
     newest_first = sorted(tables["flow_revisions"], key=lambda revision: revision[1], reverse=True)
     output = str(tmp_path / "out")
-    # The refresh reads the whole feed each time, while the other two also take separate batches.
-    batches = [newest_first[:500], newest_first if name == "refresh_exposure" else newest_first[400:]]
+    batches = [newest_first[:500], newest_first[400:]]
     for number, batch in enumerate([*batches, batches[-1]]):
         data_dir = write_tables(tmp_path / str(number), {**tables, "flow_revisions": batch})
         result = all_jobs()[name](spark, data_dir, output)
@@ -51,15 +52,63 @@ def test_a_stopped_update_leaves_the_previous_table_and_a_rerun_completes_it(spa
     assert_same_rows(run(spark, awkward_dir, output), stated(awkward_dir, name))
 
 
-def test_a_large_store_has_only_the_delivered_slices_rewritten(spark, awkward_dir, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setattr("lanescope.maintenance.releases.MIN_BYTES_FOR_SLICE_FOLDERS", 0)
-        store = open_flow_store(f"{tmp_path}/flow_store", read_table(spark, awkward_dir, "trade_flows"))
-    files = set(store.read().inputFiles())
-    expected = stated(awkward_dir, "reload_delivered_slices")
-    assert_same_rows(reload_delivered_slices(spark, awkward_dir, str(tmp_path)), expected)
-    touched = {tuple(name.split("/")[-3:-1]) for name in files ^ set(store.read().inputFiles())}
-    assert touched == {(f"t={t}", f"i={i}") for t, i, replaced, *_ in rows_of(expected) if replaced}
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("merge_flow_revisions", "merged_flows"),
+        ("flow_version_history", "flow_history"),
+        ("reload_delivered_slices", "flow_store"),
+    ],
+)
+def test_one_exporters_batch_leaves_the_files_of_all_other_partitions(spark, awkward_dir, tmp_path, name, table):
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    all_jobs()[name](spark, awkward_dir, output, buckets=5)
+    stored = StoredTable(spark, f"{output}/{table}")
+    files = set(stored.read().inputFiles())
+    ((bucket,),) = stored.read().where("i = 4").select("bucket").distinct().collect()
+
+    published = max(revision[1] for revision in tables["flow_revisions"])
+    batch = {
+        "flow_revisions": [(10_000, published, published, "upsert", 2024, 4, 2, "424242", Decimal(1), None)],
+        "trade_lines": [("new.csv", 1, "t,i,j,k,v,q"), ("new.csv", 2, "2024,4,2,424242,1,")],
+    }
+    all_jobs()[name](spark, write_tables(tmp_path / "batch", {**tables, **batch}), output)
+    touched = {tuple(path.split("/")[-3:-1]) for path in files ^ set(stored.read().inputFiles())}
+    assert touched == {("t=2024", f"bucket={bucket}")} and sum("/t=2024/" in path for path in files) > 1
+    assert stored.read().where("k = '424242'").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("clean_trade_flows", "clean_flows"),
+        ("quarantine_trade_lines", "quarantined_lines"),
+        ("load_lookup_files", "countries"),
+    ],
+)
+def test_an_ordinary_reader_sees_one_runs_rows(spark, awkward_dir, tmp_path, name, table):
+    runs = []
+    for _ in range(2):
+        all_jobs()[name](spark, awkward_dir, str(tmp_path))
+        runs.append(rows_of(spark.read.parquet(f"{tmp_path}/{table}")))
+    assert runs[0] == runs[1] != []
+
+
+def test_a_release_is_published_only_if_it_passes_the_guards_and_can_be_adopted_again(spark, awkward_dir, tmp_path):
+    tables, output = awkward_tables(), tmp_path / "out"
+    no_goods = [line for line in tables["lookup_lines"] if line[0] != "good_codes.csv" or line[1] == 1]
+    with pytest.raises(EmptyStageError):
+        adopt_new_release(spark, write_tables(tmp_path / "bad", {**tables, "lookup_lines": no_goods}), str(output))
+    assert {folder.name for folder in output.iterdir()} == {"quarantined_lines", "unresolved_countries"}
+
+    adopt_new_release(spark, awkward_dir, str(output))
+    assert len(list(output.glob("[!_]*"))) == 12
+    assert_same_rows(spark.read.parquet(f"{output}/quarantined_lines"), stated(awkward_dir, "quarantine_trade_lines"))
+    changes = spark.read.parquet(f"{output}/changes")
+    assert_same_rows(changes, stated(awkward_dir, "adopt_new_release"))
+    final = changes.where("step_no = 4 AND total_value_usd != 0").collect()
+    published = spark.read.csv(f"{output}/summary", header=True, escape='"').select("importer_iso3", "total_value_usd")
+    assert_same_rows(published, [(row.importer_iso3, f"{row.total_value_usd:,}") for row in final])
 
 
 def test_only_new_files_are_loaded(spark, tmp_path):
@@ -74,7 +123,7 @@ def test_only_new_files_are_loaded(spark, tmp_path):
 
 def test_lookup_files_become_typed_tables(spark, awkward_dir, tmp_path):
     load_lookup_files(spark, awkward_dir, str(tmp_path))
-    tables = {name: StoredTable(spark, f"{tmp_path}/{name}").read() for name in LOOKUP_FILES}
+    tables = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in LOOKUP_FILES}
     for name, table in tables.items():
         assert table.drop("line_no").schema == SCHEMAS[name]
     assert (5, 'Delta "League"', "NA", "DDD", 6) in rows_of(tables["countries"])

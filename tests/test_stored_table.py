@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lanescope.sources import files
@@ -22,7 +23,9 @@ def test_writes_overwrite_append_and_replace_partitions(spark, tmp_path):
     table.replace_partitions(frame(spark, SCHEMA, [(1, "07")]), [(1,), (2,)])
     assert_same_rows(table.read(), [(1, "07"), (21, "21"), (3, "03"), (3, "06"), (None, "04")])
     assert before.count() == 7
-    assert_same_rows(spark.read.parquet(*table.unused_folders()).select("t", "k"), [(1, "gone")])
+    assert_same_rows(spark.read.parquet(*table.unused_folders()).select("k"), [("gone",), ("01",), ("02",), ("05",)])
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(spark, tmp_path):
