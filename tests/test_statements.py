@@ -3,18 +3,27 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.types import StructType
 
 from lanescope import specs
 from lanescope.catalog import all_jobs
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_same_rows, frame, stated
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if specs.has_statement(name)}
 
 
+def assert_declared_types(result, name):
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+
+
 def compare_with_statement(spark, data_dir, name):
     expected = stated(data_dir, name)
     assert expected.num_rows > 0
-    assert_same_rows(STATED_JOBS[name](spark, data_dir), expected)
+    result = STATED_JOBS[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    if name in RESULT_COLUMNS:
+        assert_declared_types(result, name)
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +48,11 @@ def test_job_matches_its_statement(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
+@pytest.mark.parametrize("name", sorted(RESULT_COLUMNS.keys() - STATED_JOBS.keys()))
+def test_job_without_a_statement_has_its_declared_types(spark, awkward_dir, name):
+    assert_declared_types(all_jobs()[name](spark, awkward_dir), name)
+
+
 @pytest.mark.parametrize("expected", [[], [(1, 0.5)], [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)], [(1, 0.5)] * 3])
 def test_the_comparison_notices_a_difference(spark, expected):
     with pytest.raises(AssertionError):
