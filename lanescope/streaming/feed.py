@@ -1,6 +1,7 @@
 """Taking in the feed of corrections and watching its activity."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from lanescope.operators.materialize import pin
 from lanescope.operators.revisions import DELETE, UPSERT, intake_status, is_late, usable_revisions
 from lanescope.operators.rules import outermost_rules
 from lanescope.plans.screening import Screening
+from lanescope.sources.flow_store import exporter_bucket
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.workspace import output_folder
-from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, keep_table_current, read_stream
+from lanescope.streaming.runner import Stream, append_batch, checkpoint_for, keep_parts_current, read_stream
 
 BURST_GAP = timedelta(minutes=30)
 
@@ -61,7 +63,8 @@ def count_per_day(feed: DataFrame, screening: Screening, output: str) -> Stream:
         F.count_if(F.col("change_kind") == DELETE).alias("delete_count"),
         F.count("hs_code").alias("at_risk_count"),
     )
-    return keep_table_current(days, output, "daily_revisions")
+    month = 100 * F.year("published_day") + F.month("published_day")
+    return keep_parts_current(days, ["published_day", "exporter_iso3"], month, output, "daily_revisions")
 
 
 def track_bursts(feed: DataFrame, output: str, gap: timedelta = BURST_GAP) -> Stream:
@@ -77,7 +80,7 @@ def track_bursts(feed: DataFrame, output: str, gap: timedelta = BURST_GAP) -> St
         F.min("t").alias("earliest_year"),
         F.max("t").alias("latest_year"),
     )
-    return keep_table_current(slots, output, "bursts", lambda rows: _join_slots(rows, gap))
+    return keep_parts_current(slots, ["i", "slot"], exporter_bucket(), output, "bursts", partial(_join_slots, gap=gap))
 
 
 def _join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:

@@ -58,7 +58,7 @@ class RevisedTotals:
             entries = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
             updated = self._totals.read().unionByName(self._sum_changes(entries))
             self._totals.overwrite(updated.groupBy("bloc", "good").agg(*recounted_totals()), batch_id=batch_id)
-        extend_log(self._ledger, arrived, batch_id)
+        extend_log(self._ledger, arrived, batch_id, lambda entries: latest_versions(entries).orderBy(*FLOW_KEY))
 
     def read(self) -> DataFrame:
         """Value and weight of every bloc and good that still has a matching flow."""
@@ -67,8 +67,8 @@ class RevisedTotals:
     def _known_versions(self, arrived: DataFrame) -> DataFrame:
         """The ledger's entries for the arrived keys.
 
-        Exporters publish in bursts and the ledger starts out sorted by exporter, so naming the batch's exporters,
-        which are known countries, lets the scan skip most of it.
+        Exporters publish in bursts and compaction keeps the ledger sorted by exporter, so naming the batch's
+        exporters, which are known countries, lets the scan skip most of it.
         """
         exporters = [code for (code,) in arrived.select("i").distinct().collect()]
         return KeySet(arrived, FLOW_KEY).keep(self._ledger.read().where(F.col("i").isin(exporters)))

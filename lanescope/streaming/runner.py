@@ -1,18 +1,20 @@
 """What the streaming jobs share: file sources, sinks that take each batch exactly once, and starting a query."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lanescope.operators.materialize import pin
 from lanescope.sources import files
 from lanescope.sources.schemas import SCHEMAS
 from lanescope.sources.stored_table import StoredTable
 from lanescope.sources.tables import empty_table, table_path
-from lanescope.sources.workspace import is_local
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # A long backlog is worked off in batches of this size, so that a stop loses no more than one.
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -54,11 +56,7 @@ class Stream:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger such as ``processingTime="1 minute"``."""
-        settings = dict(_STATE_SETTINGS)
-        if is_local(self.spark):
-            # State partitions are never coalesced, and one machine has no use for Spark's default of 200.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, settings):
+        with _SETTINGS_LOCK, _settings_unless_chosen(self.spark, _STATE_SETTINGS):
             return self.writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -78,17 +76,15 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, batch_id=batch_id)
 
 
-def extend_log(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Like :func:`append_batch`, for a table that every batch reads. Now and then it is rewritten into one folder."""
+def extend_log(table: StoredTable, rows: DataFrame, batch_id: int, compact: Transform = lambda rows: rows) -> None:
+    """Like :func:`append_batch`, for a table that every batch reads. Now and then ``compact`` of it replaces it."""
     if (batch_id + 1) % BATCHES_PER_COMPACTION:
         append_batch(table, rows, batch_id)
     elif not has_batch(table, batch_id):
-        table.overwrite(table.read().unionByName(rows), batch_id=batch_id)
+        table.overwrite(compact(table.read().unionByName(rows)), batch_id=batch_id)
 
 
-def keep_table_current(
-    aggregate: DataFrame, output: str, name: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> Stream:
+def keep_table_current(aggregate: DataFrame, output: str, name: str, finish: Transform) -> Stream:
     """After every batch, store ``finish`` of a whole streaming aggregate, which must have few groups."""
     spark = aggregate.sparkSession
     schema = finish(empty_table(spark, aggregate.schema)).schema
@@ -97,6 +93,36 @@ def keep_table_current(
     return Stream(spark, writer, checkpoint_for(output, name), table.read)
 
 
+def keep_parts_current(
+    aggregate: DataFrame, key: Sequence[str], part: Column, output: str, name: str, finish: Transform | None = None
+) -> Stream:
+    """Store a growing streaming aggregate in one folder per ``part``, and rewrite only those that a batch changes.
+
+    ``part`` is an integer that follows from the ``key``. With ``finish``, the table holds that function of each part,
+    and the groups are kept beside it. Replaying a batch writes the same rows again.
+    """
+    spark = aggregate.sparkSession
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", part).hint("rebalance", "part")
+
+    def table_for(rows: DataFrame, folder: str) -> StoredTable:
+        return StoredTable(spark, f"{output}/{folder}", ["part"], placed(rows).schema)
+
+    nothing = empty_table(spark, aggregate.schema)
+    groups = table_for(nothing, f"{name}_groups" if finish else name)
+    table = table_for(finish(nothing), name) if finish else groups
+
+    def store(batch: DataFrame, _: int) -> None:
+        changed = pin(batch.withColumn("part", part))
+        touched = groups.update(changed, lambda old: placed(old.join(changed, list(key), "anti").unionByName(changed)))
+        if finish and touched:
+            table.replace_partitions(placed(finish(groups.read(touched))), touched)
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    return Stream(spark, writer, checkpoint_for(output, name), lambda: table.read().drop("part"))
+
+
 @contextmanager
 def _settings_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A query copies them when it starts."""

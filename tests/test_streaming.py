@@ -8,6 +8,7 @@ from lanescope.catalog import all_jobs
 from lanescope.sources.stored_table import StoredTable
 from lanescope.streaming.alerts import watch_for_new_lanes
 from lanescope.streaming.feed import track_bursts
+from lanescope.streaming.revised_exposure import track_revised_exposure
 from lanescope.streaming.runner import read_stream
 from tests.made_up import awkward_tables
 from tests.support import add_file, assert_same_rows, rows_of, stated, stop_at_commit, write_tables
@@ -56,6 +57,28 @@ def test_a_stop_between_the_two_tables_of_a_batch_is_made_good(spark, tmp_path,
     assert_same_rows(run(spark, data_dir, output), stated(data_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_revisions", "stream_revision_bursts"])
+def test_a_batch_rewrites_only_the_part_that_it_changes(spark, tmp_path, name):
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "data", tables)
+    files = set(all_jobs()[name](spark, data_dir, output).inputFiles())
+    published = tables["flow_revisions"][0][1]
+    add_file(data_dir, "flow_revisions", [(10_000, published, published, "delete", 2024, 1, 2, "61", None, None)])
+    result = all_jobs()[name](spark, data_dir, output)
+    assert_same_rows(result, stated(data_dir, name))
+    assert len(files) > 1 and len(files - set(result.inputFiles())) == 1
+
+
+def test_the_compacted_ledger_has_one_row_per_key(spark, tmp_path):
+    tables, output = awkward_tables(), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "data", tables, files=2)
+    feed = read_stream(spark, data_dir, "flow_revisions", files_per_batch=1)
+    result = track_revised_exposure(feed, Screening.of(spark, data_dir), output).catch_up()
+    assert_same_rows(result, stated(data_dir, "stream_revised_exposure"))
+    keys = rows_of(StoredTable(spark, f"{output}/ledger").read().select("t", "i", "j", "k"))
+    assert len(keys) == len(set(keys)) > 0
+
+
 def test_a_watermark_bounds_the_state_of_a_feed_that_arrives_in_order(spark, tmp_path):
     revisions = sorted(awkward_tables()["flow_revisions"], key=lambda revision: revision[2])
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "out")
