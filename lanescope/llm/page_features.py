@@ -112,7 +112,8 @@ class _Nodes:
         looks = zip(self.trees.parents, self.trees.tags, (names.rstrip("0123456789") for names in self.trees.names))
         kind = np.fromiter((kinds.setdefault(look, len(kinds)) for look in looks), dtype=np.int64, count=self.count)
         repeated = (np.bincount(kind)[kind] > 1) & ~self.tag["page"]
-        kind_share = np.where(self.tag["page"], 1, _ratio(np.bincount(kind, self.chars)[kind], self.chars[self.parents]))
+        kind_chars = np.bincount(kind, self.chars)[kind]
+        kind_share = np.where(self.tag["page"], 1, _ratio(kind_chars, self.chars[self.parents]))
         records = repeated & (self.of_children(~self.tag["text"]) > 0)
         return [repeated, kind_share, records, _ratio(self.of_children(records * self.chars), self.chars)]
 
@@ -121,18 +122,20 @@ class _Nodes:
         headline, surely_headline = self._headline()
         set_apart = self.forest.any_above(self.furniture & ~self.holds(surely_headline | self.tag["main"]))
         free_prose = self.forest.sum_below(self.own_prose * ~set_apart)
-        lead = self.forest.best(self.follows(headline) & ~set_apart & (self.own_prose >= 40))
-        body = self.forest.best(self.of_children(free_prose * (self.blocks == 1)) * (self.blocks > 1))
+        no_headline, several_blocks = ~self.of_page(self.holds(headline)), self.blocks > 1
+        lead = self.forest.best((self.follows(headline) | no_headline) & ~set_apart & (self.own_prose >= 40))
+        body = self.forest.best(self.of_children(free_prose * (self.blocks == 1)) * several_blocks)
         only_wraps = ~self.furniture & (self.of_children(free_prose == free_prose[self.parents]) > 0)
-        features = [set_apart, only_wraps, _ratio(free_prose, self.of_page(free_prose)), _ratio(free_prose, self.prose)]
+        shares = [_ratio(free_prose, self.of_page(free_prose)), _ratio(free_prose, self.prose)]
+        features = [set_apart, only_wraps, no_headline, self.chars == self.of_page(self.chars), *shares]
 
         for landmark in (headline, lead, body):
             around, after = self.holds(landmark), self.follows(landmark)
             features += [around, after, self.of_page(around) & ~around & ~after]
-        with_headline, with_body = self.holds(headline), self.holds(body)
+        with_headline, with_body = self.holds(headline) | no_headline, self.holds(body)
         regions = [
             self.forest.best(around * (self.depths + 1))
-            for around in (with_headline & self.holds(lead), with_headline & with_body, with_body)
+            for around in (with_headline & self.holds(lead) & several_blocks, with_headline & with_body, with_body)
         ]
         for region in (*regions, self.tag["article"] & ~set_apart, self.marked_as_content & ~set_apart):
             around, inside = self.holds(region), self.forest.any_above(region)
@@ -146,7 +149,7 @@ class _Nodes:
         for node in np.flatnonzero(in_h1 | in_heading):
             titled[node] = self.trees.titles[self.forest.tree_of[node]].startswith(self.trees.texts[node])
         site_header = (self.tag["header"] | self.named["header"]) & ~self.in_article
-        aside = self.forest.any_above(self.furniture | site_header)
+        aside = self.forest.any_above((self.furniture | site_header) & (self.chars < self.of_page(self.chars)))
         beside_prose = np.minimum(self.prose[self.parents[self.parents]] / 1000, 1)
         merit = 5 + 2 * titled + in_h1 + self.in_article + 2 * beside_prose - 2 * aside - 2 * self.linked
         headline = self.forest.best((in_h1 | titled) * merit)

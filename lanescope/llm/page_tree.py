@@ -69,7 +69,7 @@ def read_pages(pages: list[str]) -> PageTrees:
 
 
 def _plain(text: str) -> str:
-    return " ".join((html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text).split())
+    return " ".join((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text).split())
 
 
 def _names_and_hidden(attributes: str) -> tuple[str, bool]:
