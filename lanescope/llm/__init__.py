@@ -3,7 +3,8 @@
 An operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless its docstring says otherwise:
 
 - Every row is a document and gives one result row, even if its id is null or repeated or the whole row is.
-- A null text is an empty text, and an empty table gives an empty result with the usual columns.
+- A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
+- An empty table gives an empty result with the usual columns.
 - Other columns are neither read nor returned, so their names and their nulls do not matter.
 - Texts are processed whole. A task holds a few megabytes of them at a time, or one text if that is longer.
 """

@@ -17,6 +17,7 @@ from lanescope.llm import ragged
 from lanescope.llm.words import chunks
 from lanescope.operators.materialize import pin_and_sum
 
+# Rows stay well filled while a block has about ten times the square root of the corpus's bytes: 3 MiB for 100 GB.
 BLOCK_BYTES_SETTING = "spark.lanescope.textBytesPerBlock"
 DEFAULT_BLOCK_BYTES = 3 << 20
 BLOCKS_PER_SHARD = 4
@@ -36,7 +37,7 @@ class Blocks:
 
     def __init__(self, texts: DataFrame):
         block_bytes = int(texts.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-        packed = texts.mapInArrow(lambda batches: map(_pack, chunks(batches, size=block_bytes)), "size long, rows binary")
+        packed = texts.mapInArrow(lambda rows: map(_pack, chunks(rows, size=block_bytes)), "size long, rows binary")
         self._table, size = pin_and_sum(packed.withColumn("block", F.monotonically_increasing_id()), F.col("size"))
         self.shards = size // (block_bytes * BLOCKS_PER_SHARD) + 1
 

@@ -10,7 +10,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -120,9 +119,10 @@ class BytePairCodec:
         tokens = np.append(self._byte_ids[ragged.flat_bytes(words)], _NO_TOKEN)
         short = lengths <= MAX_SCANNED_BYTES
         self._merge_by_scanning(tokens, offsets[:-1][short], lengths[short])
+        rank_of = {} if short.all() else {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         for word in np.flatnonzero(~short):
             own = slice(offsets[word], offsets[word + 1])
-            tokens[own] = self._merge_with_heap(tokens[own].tolist())
+            tokens[own] = self._merge_with_heap(tokens[own].tolist(), rank_of)
         left = np.flatnonzero(tokens != _NO_TOKEN)
         return ragged.list_array(tokens[left].astype(np.int32), np.diff(np.searchsorted(left, offsets)))
 
@@ -157,12 +157,8 @@ class BytePairCodec:
             for place in (at - 1, at):
                 ranks[rows, place] = self._ranks(tokens[bounds[rows, place]], tokens[bounds[rows, place + 1]])
 
-    @cached_property
-    def _rank_of_pair(self) -> dict[int, int]:
-        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
-
-    def _merge_with_heap(self, word: list[int]) -> list[int]:
-        tokens, rank_of = [_NO_TOKEN, *word, _NO_TOKEN], self._rank_of_pair
+    def _merge_with_heap(self, word: list[int], rank_of: dict[int, int]) -> list[int]:
+        tokens = [_NO_TOKEN, *word, _NO_TOKEN]
         before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
         heap: list[int] = []
 

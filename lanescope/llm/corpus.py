@@ -13,8 +13,8 @@ _SPLITTABLE_BYTES_PER_CORE = 4 << 20
 
 
 def or_empty(column: str) -> Column:
-    """A string column with the empty text in place of null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A string column with the empty text in place of null, and U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def text_hash(column: str = "text") -> Column:

@@ -246,5 +246,5 @@ def find_pii(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_sco
 
 def redact_pii(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, min_score: int = MIN_SCORE) -> DataFrame:
     """All rows and columns, with the ``text`` :func:`redacted`."""
-    text = F.col("text").cast("string")
-    return spread(docs).withColumn("text", redacted(text, pii_spans(text, detectors, min_score)))
+    valid = F.make_valid_utf8(F.col("text").cast("string"))
+    return spread(docs).withColumn("text", let(valid, lambda t: redacted(t, pii_spans(t, detectors, min_score))))

@@ -85,8 +85,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    scored = score_documents(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40, record_overhead: int = 16) -> DataFrame:

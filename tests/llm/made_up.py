@@ -44,7 +44,7 @@ def odd_documents() -> list[tuple]:
         (9003, " \t\n\v\f\r "),
         (9004, "Word"),
         (9005, "word"),
-        (9006, "ÉCOLE école no break\x1cfile 😀 😀 \0 end"),
+        (9006, "ÉCOLE école\u00a0no break\x1cfile 😀 😀 \0 end"),
         (None, prose(9007)),
         (None, None),
         (9008, prose(9007)),

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, frame
 
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE))
 
-PIECES = [*"'''stmdrevlS  \n\t19.!é中😀\0\x1c\x85 　²", "<|endoftext|>", "<|endof", "text|>", "the", "ll", "re"]
+PIECES = [*"'''stmdrevlS  \n\t19.!é中😀\0\x1c\x85\u00a0\u3000²", "<|endoftext|>", "<|endof", "text|>", "the", "ll", "re"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(), min_size=1, max_size=8)
 
 
@@ -44,7 +44,8 @@ def test_every_assigned_character_is_classed_as_the_library_does(codec):
 
 def test_words_on_both_sides_of_the_scanning_limit_merge_alike(codec):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(letters, k=n)) for letters in ("a", "ab", "thein", "=-", "é") for n in range(55, 75)]
+    alphabets = ("a", "ab", "thein", "=-", "é")
+    texts = ["".join(chance.choices(letters, k=length)) for letters in alphabets for length in range(55, 75)]
     assert codec.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
 
 

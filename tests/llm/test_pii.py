@@ -37,8 +37,9 @@ def found_plainly(text):
 
 def test_core_spans_match_the_plain_patterns(spark):
     chance = random.Random(3)
-    pieces = [*"a_.@-+ \n😀é0199", "x@y.z", "10.0.0.255", "256.", "0000000000007", "4111 1111-1111 1111", "+1 (555) 010"]
-    rows = odd_documents() + [(n, "".join(chance.choices([*pieces, " order "], k=n % 40))) for n in range(1500)]
+    pieces = [*"a_.@-+ \n😀é0199", "x@y.z", "10.0.0.255", "256.", "0000000000007"]
+    pieces += ["4111 1111-1111 1111", "+1 (555) 010", " order "]
+    rows = odd_documents() + [(n, "".join(chance.choices(pieces, k=n % 40))) for n in range(1500)]
     found = find_pii(documents(spark, rows), CORE_DETECTORS)
     expected = [(doc_id, found_plainly(text)) for doc_id, text in rows]
     assert {span[0] for _, spans in expected for span in spans} == set(CORE)

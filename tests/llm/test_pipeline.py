@@ -51,3 +51,10 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name, row
 def test_redaction_updates_the_length(spark, data_dir):
     docs = frame(spark, "doc_id long, text string, n_chars long", [(1, "é ann@example.com", 17), (2, None, 5)])
     assert_same_bag(corpus_pipeline.redact(spark, docs, data_dir), [(1, "é [EMAIL]", 9), (2, None, 5)])
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, data_dir):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('a', string(x'ff'), ' b@example.com!') AS text")
+    assert_same_bag(corpus_pipeline.redact(spark, docs, data_dir), [(1, "a\ufffd [EMAIL]!")])
+    assert_same_bag(corpus_pipeline.tokenize(spark, docs, data_dir).select("text"), [("a\ufffd b@example.com!",)])

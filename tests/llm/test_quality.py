@@ -25,7 +25,7 @@ def counted_plainly(doc_id, text):
 
 def test_signals_match_a_plain_count(spark):
     chance = random.Random(1)
-    pieces = ["a", "b", "A", "#", "<é>", "😀", " ", " ", " ", "\n", "\n", "\r", "\v", " "]
+    pieces = ["a", "b", "A", "#", "<é>", "😀", " ", " ", " ", "\n", "\n", "\r", "\v", "\u00a0"]
     rows = odd_documents() + [(n, "".join(chance.choices(pieces, k=n))) for n in range(150)] + [(200, "a a a a")]
     scored = score_quality(documents(spark, rows))
     assert_same_bag(scored.select(*SIGNALS), [counted_plainly(*row) for row in rows])
