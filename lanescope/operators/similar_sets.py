@@ -92,7 +92,8 @@ def _lengthen_crowded(signed: DataFrame, min_percent: int) -> DataFrame:
         return F.xxhash64("signature", number, bits)
 
     worthwhile = F.col("crowd").isNotNull() & (slices <= _MAX_BITMAP_SLICES)
-    longer = F.when(worthwhile, F.transform(F.sequence(F.lit(0), slices - 1), with_slice)).otherwise(F.array("signature"))
+    per_slice = F.transform(F.sequence(F.lit(0), slices - 1), with_slice)
+    longer = F.when(worthwhile, per_slice).otherwise(F.array("signature"))
     return _with_crowd(signed, CROWDED_ABOVE).select("kind", "size", "bitmap", F.explode(longer).alias("signature"))
 
 

@@ -128,7 +128,7 @@ def normalize_name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def expand_risk_rules(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Repeat each flagged list row per code of its good, with the flows it matches. They add up to the subset report."""
+    """Repeat each flagged list row per code of its good, with its matches. They add up to the subset report."""
     screening = Screening.of(spark, data_dir)
     expanded = screening.rules_of(screening.flagged(screening.lookup("risk_list"))).select("country", *rules.RULE)
     return _beside(expanded, screening.matches(year).groupBy(*rules.RULE).agg(*counted_totals()), rules.RULE)

@@ -40,5 +40,5 @@ def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
     file_name = F.col("_metadata.file_path").alias("file_name")
     first_splits = text.where(F.col("_metadata.file_block_start") == 0)
     placed = first_splits.select(file_name, "value", F.monotonically_increasing_id().alias("position"))
-    headers = placed.groupBy("file_name").agg(F.lit(1).alias("line_no"), F.min_by("value", "position").alias("line_text"))
-    return headers.union(text.select(file_name, F.lit(2), "value"))
+    headers = placed.groupBy("file_name").agg(F.lit(1), F.min_by("value", "position"))
+    return headers.union(text.select(file_name, F.lit(2), "value")).toDF("file_name", "line_no", "line_text")

@@ -127,7 +127,8 @@ def test_later_country_lines_win_and_incomplete_ones_are_ignored(spark, location
 
 
 def test_a_parquet_country_table_is_reduced_to_one_row_per_code(spark, tmp_path):
-    rows = [(1, "Alpha", "AA", iso3) for iso3 in ("AAA", "ZZZ", "AAA", None)] + [(2, "Beta", "", ""), (None, "", "", "X")]
+    rows = [(1, "Alpha", "AA", iso3) for iso3 in ("AAA", "ZZZ", "AAA", None)]
+    rows += [(2, "Beta", "", ""), (None, "", "", "XXX")]
     path = write_tables(tmp_path, {"countries": rows}) + "/countries.parquet"
     assert_same_rows(country_code_lookup(read_location(spark, path, "countries")), [(1, "ZZZ")])
 

@@ -117,7 +117,8 @@ EXAMPLES = {
     "trade_quality_profile": example(
         (2024, 1, 3, 1, 1, 1, 1, 1, 2, 1), (None, None, 1, 1, 0, 1, 0, 0, 0, 1),
         trade_flows=[
-            flow(1, 2, SHIRT, 1, 1), flow(1, 99, "6109.10", None, 0), flow(1, 2, "x", -1), flow(None, 2, "61", 1, 1, None)
+            flow(1, 2, SHIRT, 1, 1), flow(1, 99, "6109.10", None, 0), flow(1, 2, "x", -1),
+            flow(None, 2, "61", 1, 1, None),
         ],
     ),
     "duplicate_flow_keys": example(
@@ -160,7 +161,8 @@ EXAMPLES = {
     ),
     "unit_value_outliers": example(
         *[(2024, A, D, "99", 1, 1, 1.0, 20.0), (2024, A, D, "99", 201, 1, 201.0, 20.0)] * 2,
-        trade_flows=[flow(1, 5, "99", 5, 0), *(flow(1, 5, "99", usd, 1) for usd in (0, 1, 1, 2, 10, 30, 200, 201, 201))],
+        trade_flows=[flow(1, 5, "99", usd, 1) for usd in (0, 1, 1, 2, 10, 30, 200, 201, 201)]
+        + [flow(1, 5, "99", 5, 0)],
     ),
     "imputed_exposure_weight": example(
         (B, 3, 50 / 30 + 60 / 20, 2, 1), (G, 4, 0.0, 0, 0),
@@ -251,7 +253,9 @@ EXAMPLES = {
     ),
     "lane_spells": example(
         (A, B, SHIRT, 2018, 2019, 5, None), (A, B, SHIRT, 2022, 2022, 4, 2),
-        trade_flows=[flow(1, 2, SHIRT, usd, 1, t) for t, usd in [(2018, 1), (2019, 2), (2019, 2), (2020, 0), (2022, 4)]],
+        trade_flows=[
+            flow(1, 2, SHIRT, usd, 1, year) for year, usd in [(2018, 1), (2019, 2), (2019, 2), (2020, 0), (2022, 4)]
+        ],
     ),
     "exposure_by_vintage": example(
         (date(2025, 1, 1), B, 30, 3), (date(2025, 1, 1), G, 20, 2), (date(2025, 3, 1), B, 30, 3),
@@ -270,7 +274,9 @@ EXAMPLES = {
     "minimal_watch_rules": example((1, A, "61", 1), (1, A, "99", 0), (2, D, "6", 0), (2, "aaa", "61", 0)),
     "similar_watchlists": example(
         (1, 2, 4, 0.8), (3, 4, 3, 1.0),
-        watch_rules=[(n, A, str(n), f"1{'.' * n}{code}") for n, size in enumerate([5, 4, 3, 3], 1) for code in range(size)],
+        watch_rules=[
+            (n, A, str(n), f"1{'.' * n}{code}") for n, size in enumerate([5, 4, 3, 3], 1) for code in range(size)
+        ],
     ),
     "exposure_forecast": example(
         (B, A, "Coffee", 1, 7.0, 42.0), (B, A, "Gold", 1, -7.0, 0.0),
