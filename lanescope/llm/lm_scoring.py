@@ -9,7 +9,6 @@ train side by side from the same weights, which are then averaged.
 """
 
 import math
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,8 +88,8 @@ def train_language_model(
     drawn = texts.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
     own_words = pa.array(vocabulary.words[: shape.rare - 1].to_pylist(), pa.string())
     for part in range(parts):
-        dealt = drawn.where(F.pmod("lot", F.lit(parts)) == part).repartition(replicas, "lot").sortWithinPartitions("lot")
-        weights = _train_replicas(dealt, own_words, shape, weights, learning_rate * (1 - part / parts))
+        own = drawn.where(F.pmod("lot", F.lit(parts)) == part)
+        weights = _train_replicas(own, replicas, own_words, shape, weights, learning_rate * (1 - part / parts))
     return LanguageModel(word_counts, vocabulary, shape, weights)
 
 
@@ -158,9 +157,10 @@ def _stream(words: Words, ranks: np.ndarray, shape: Shape) -> np.ndarray:
 
 
 def _train_replicas(
-    dealt: DataFrame, own_words: pa.Array, shape: Shape, weights: np.ndarray, learning_rate: float
+    drawn: DataFrame, replicas: int, own_words: pa.Array, shape: Shape, weights: np.ndarray, learning_rate: float
 ) -> np.ndarray:
-    """Train one replica on each partition, and average their weights by the tokens that each saw."""
+    """Stream the texts to the replicas in the order of their lots, and average the trained weights piece by piece."""
+    pieces = math.isqrt(replicas)
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in chunks(batches):
@@ -169,12 +169,25 @@ def _train_replicas(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(shape, weights)
-        if tokens := network.train(streams(batches), learning_rate):
-            yield pa.record_batch({"sums": [(tokens * np.append(network.weights.flat.astype(float), 1)).tobytes()]})
-
-    replicas = dealt.mapInArrow(train, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    sums = replicas.treeAggregate(np.zeros(1), operator.add, operator.add, depth=3)
-    return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else weights
+        tokens = network.train(streams(batches), learning_rate)
+        trained = [piece.tobytes() for piece in np.array_split(network.weights.flat, pieces)]
+        yield pa.record_batch({"piece": np.arange(pieces), "tokens": [tokens] * pieces, "weights": trained})
+
+    dealt = drawn.withColumn("replica", F.pmod(F.hash("lot"), F.lit(replicas))).repartition(4 * replicas, "replica")
+    by_replica = dealt.sortWithinPartitions("replica", "lot").groupBy("replica")
+    trained = by_replica.applyInArrow(train, "piece long, tokens long, weights binary")
+    averaged = sorted(trained.groupBy("piece").applyInArrow(_average, "piece long, weights binary").collect())
+    return np.frombuffer(b"".join(row.weights for row in averaged), dtype=np.float32) if averaged else weights
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one piece of the weights over all replicas, each counted by the tokens that it saw."""
+    sums = tokens = 0
+    for batch in batches:
+        seen = batch["tokens"].to_numpy().astype(float)
+        sums += seen @ ragged.flat_bytes(batch["weights"]).view(np.float32).reshape(len(batch), -1)
+        tokens += seen.sum()
+    yield pa.record_batch({"piece": batch["piece"][:1], "weights": [(sums / tokens).astype(np.float32).tobytes()]})
 
 
 def _look_up(chunk: pa.RecordBatch, vocabulary: Vocabulary, shape: Shape) -> tuple[np.ndarray, pa.RecordBatch]:
