@@ -54,15 +54,14 @@ def build_reports(screening: Screening, year: int = REPORT_YEAR, top: int = TOP_
         "summary": Report(summary_rows(exposure), ["importer_iso3"]),
     }
     blocs = pin(roll_up_blocs(exposure, screening.membership))
-    goods = good_totals(blocs)
-    rankings, summaries = run_together(
-        blocs.sparkSession, [partial(pin, top_goods(goods, top)), partial(pin, summarize_blocs(goods, screening.blocs))]
-    )
+    goods = pin(good_totals(blocs))
     for label in screening.blocs:
         name, own = f"{label.lower()}_bloc", F.col("importer_iso3") == label
+        # A bloc's goods, at most one row for each on the list, have to meet in one task to be ranked.
+        own_goods = goods.where(own).coalesce(1)
+        ranking = top_goods(own_goods, top).select("good", VALUE, WEIGHT)
         reports[name] = Report(blocs.where(own), exposure_order())
-        reports[f"{name}_summary"] = Report(summaries.where(own), ["importer_iso3"])
-        ranking = rankings.where(own).select("good", VALUE, WEIGHT)
+        reports[f"{name}_summary"] = Report(summarize_blocs(own_goods, [label]), ["importer_iso3"])
         reports[f"{name}_top_products"] = Report(ranking, largest_first("good"))
     return reports
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanescope.sources.stored_table import StoredTable
 
-EXPORTER_BUCKETS = 16
+EXPORTER_BUCKETS = 8
 
 
 def exporter_bucket(buckets: int = EXPORTER_BUCKETS) -> Column:
