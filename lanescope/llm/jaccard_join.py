@@ -5,8 +5,8 @@ into neighbourhoods, and each neighbourhood gets a tree:
 
 1. Shingles are ordered from rare to frequent by a count-min sketch. Two similar sets must share one of their first
    few shingles in that order (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
-2. Documents with equal sets become one node. The least node with a given prefix shingle is that shingle's anchor, and
-   a node joins the neighbourhoods of its anchors. Similar sets therefore meet, and near copies in only a few places.
+2. Copies become one node. The least node with a given prefix shingle is that shingle's anchor, and a node joins the
+   neighbourhoods of its anchors. Similar sets therefore meet, and near copies in only a few places.
 3. A large neighbourhood is cut into tiles of bounded size, and each pair of tiles is a task. A pair of sets is left
    to their least common anchor, so every link is found once. Tasks return counts and a spanning forest, not pairs.
 
@@ -59,7 +59,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
 
     Each set stands under the least id that has it. The result is quadratic in the size of a group of near copies.
     """
-    pairs = _Join(docs, shingle_words, min_percent).compare(_pairs, "a long, b long")
+    pairs = _Join(docs, shingle_words, min_percent, merge_variants=False).compare(_pairs, "a long, b long")
     ordered = F.array_sort(F.array("a", "b"))
     return pairs.select(ordered[0].alias("doc_id"), ordered[1].alias("other_id"))
 
@@ -72,20 +72,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     groups = _Join(docs, shingle_words, min_percent).groups()
     keys = groups.groupBy(*DOCUMENT_KEY).agg(F.max("is_first").alias("is_first"), F.count("*").alias("rows"))
     affected = pin_as_table(keys.where(~F.col("is_first") | (F.col("rows") > 1)))
-    repeated = only_documents(docs, affected.where("is_first")).select(F.struct("*").alias("row"), "doc_id", text_hash())
-    return without_documents(docs, affected).union(repeated.dropDuplicates(DOCUMENT_KEY).select("row.*"))
+    repeated = only_documents(docs, affected.where("is_first"))
+    once = repeated.select(F.struct("*").alias("row"), "doc_id", text_hash()).dropDuplicates(DOCUMENT_KEY)
+    return without_documents(docs, affected).union(once.select("row.*"))
 
 
 class _Join:
-    """``sets`` has a row for each document, and ``nodes`` one for each distinct set that may have a link."""
+    """``sets`` has a row for each document, and ``nodes`` one for each distinct set that may have a link.
 
-    def __init__(self, docs: DataFrame, shingle_words: int, percent: int):
+    With ``merge_variants``, similar sets of one size count as copies if they differ only in shingles that no other
+    document has, as the pages of a template do in a date. They are linked to each other and to the same other sets.
+    """
+
+    def __init__(self, docs: DataFrame, shingle_words: int, percent: int, merge_variants: bool = True):
         if shingle_words < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle has at least one word, and the similarity is between 1 and 100 percent.")
         self._percent = percent
         blocks = Blocks(texts_of(docs).select("*", text_hash()))
         estimates = count_min.sketch(blocks, lambda rows: _shingle_sets(rows["text"], shingle_words)[1])
-        sets = blocks.map(partial(_describe_sets, shingle_words, percent, blocks.shards), _SETS, estimates)
+        describe = partial(_describe_sets, shingle_words, percent, merge_variants, blocks.shards)
+        sets = blocks.map(describe, _SETS, estimates)
         self.sets = pin_as_table(sets.withColumn("row", F.monotonically_increasing_id()))
         self.nodes = pin_as_table(
             self.sets.where(F.col("digest").isNotNull())
@@ -94,7 +100,7 @@ class _Join:
                 F.min("row").alias("node"),
                 F.min(F.struct(F.isnull("doc_id").alias("no_id"), *DOCUMENT_KEY)).alias("first"),
                 F.count("*").alias("copies"),
-                F.first("prefix").alias("prefix"),
+                F.first("prefix", ignorenulls=True).alias("prefix"),
             )
         )
 
@@ -168,20 +174,32 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return owners[distinct], shingles[distinct]
 
 
-def _describe_sets(shingle_words: int, percent: int, shards: int, rows: pa.RecordBatch, estimates: np.ndarray) -> dict:
-    """Each document's set size. Only one with enough shared shingles for a link gets a digest, prefix and tokens."""
+def _describe_sets(
+    shingle_words: int, percent: int, merge_variants: bool, shards: int, rows: pa.RecordBatch, estimates: np.ndarray
+) -> dict:
+    """Each document's set size, and a digest if it shares enough shingles for a link.
+
+    Only the block's first document with a digest gets its prefix and its shared tokens, so copies stay small.
+    """
     owners, shingles = _shingle_sets(rows["text"], shingle_words)
     levels = count_min.levels(shingles, shards, estimates)
     sizes = np.bincount(owners, minlength=len(rows))
     offsets = ragged.offsets_of(sizes)
     least_overlap = -(-percent * sizes // 100)
-    prefix_lengths = np.bincount(owners[levels > 0], minlength=len(rows)) - least_overlap + 1
+    n_shared = np.bincount(owners[levels > 0], minlength=len(rows))
+    prefix_lengths = n_shared - least_overlap + 1
+    like_its_variants = merge_variants & (100 * n_shared >= percent * (2 * sizes - n_shared))
 
     digests, prefixes, tokens = ([None] * len(rows) for _ in range(3))
+    described = set()
     for row in np.flatnonzero((sizes > 0) & (prefix_lengths > 0)):
         own = slice(offsets[row], offsets[row + 1])
         shared = levels[own] > 0
-        digests[row] = blake2b(shingles[own], digest_size=16).digest()
+        telling = shingles[own][shared] if like_its_variants[row] else shingles[own]
+        digests[row] = blake2b(telling, digest_size=16, salt=sizes[row].tobytes()).digest()
+        if digests[row] in described:
+            continue
+        described.add(digests[row])
         tokens[row] = shingles[own][shared].view(np.int64)
         rarest = tokens[row][np.argsort(levels[own][shared], kind="stable")[: prefix_lengths[row]]]
         # A key includes the power of two of the smaller partner's size, which keeps a text apart from its excerpts.

@@ -45,13 +45,14 @@ def edited(chance, text, edits):
 
 
 def corpus():
-    """One group of near copies that needs several tiles, small groups, a chain, copies and a shared passage."""
+    """One group of near copies that needs several tiles, small groups, a chain, copies, templates and a passage."""
     chance, long = random.Random(5), prose(1, 400).split()
     texts = [edited(chance, prose(0, 70), chance.randint(0, 5)) for _ in range(350)]
     texts += [edited(chance, prose(n % 30 + 10, 4 + n % 30 * 9), chance.randint(0, 4)) for n in range(120)]
     texts += [" ".join(long[start : start + 120]) for start in range(0, 280, 7)]
     texts += [prose(2), prose(2).upper(), prose(2).replace(" ", "\n ")] * 10
     texts += [f"{prose(3, 60)} {prose(n, n % 25)}" for n in range(100, 160)]
+    texts += [f"{prose(4 + n % 2, 50)} {prose(n, n % 9)}" for n in range(200, 290)]
     ids = chance.sample(range(5000), len(texts))
     return [*zip(ids, texts), *odd_documents()]
 
