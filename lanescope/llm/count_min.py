@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from lanescope.llm.blocks import Blocks, shard_of
 from lanescope.llm.words import scramble
 
-# With these, about one unique item in twenty is taken for repeated.
+# With these, about one unique item in a hundred is taken for repeated.
 DEPTH = 3
-COUNTERS_PER_KEY = 2
+COUNTERS_PER_KEY = 4
 
 # An estimate travels as one byte, its level: 0 for a count of one, and this much more for every doubling.
 LEVELS_PER_DOUBLING = 4

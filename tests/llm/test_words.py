@@ -43,7 +43,7 @@ def test_the_sketch_never_underestimates_and_clears_most_unique_keys():
     unique = np.random.default_rng(0).choice(2**32, 50_000, replace=False).astype(np.uint32)
     levels = merged_levels(np.append(unique, unique[:1000]), np.ones(51_000, dtype=np.float32))
     assert levels[:1000].min() >= LEVELS_PER_DOUBLING and (levels[:1000] == levels[-1000:]).all()
-    assert (levels[1000:50_000] > 0).mean() < 0.08
+    assert (levels[1000:50_000] > 0).mean() < 0.02
 
 
 def test_huge_counts_do_not_wrap_around():
