@@ -13,6 +13,7 @@ from lanescope.llm.quality import score_quality
 from lanescope.llm.sharding import assign_shards
 from lanescope.llm.substring_dedup import remove_repeated_passages
 from lanescope.llm.token_counts import count_tokens, length_histogram
+from lanescope.operators.materialize import pin_as_table
 from lanescope.sources.tables import table_path
 
 
@@ -95,7 +96,8 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 40, reco
     text = or_empty("text").cast("binary")
     size = F.length(text).cast("long") + record_overhead
     records = read_corpus_table(spark, data_dir).select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(records, shards, order=records.columns).select(
+    # A sort reads its input twice, the first time for a sample.
+    return assign_shards(pin_as_table(records), shards, order=records.columns).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
