@@ -17,7 +17,7 @@ END = 0
 
 _PADDING = -1
 _IMPOSSIBLE = -1e4
-_TRAINING_LANES, _SCORING_LANES = 256, 512
+_LANES = 256
 # A short stream gets fewer lanes, so that it still makes about this many updates.
 _UPDATES_PER_STREAM = 48
 
@@ -72,7 +72,7 @@ class Network:
         """The natural log probability of each document. The state is carried from window to window to its end."""
         ends = np.flatnonzero(stream == END) + 1
         lengths = np.diff(ends, prepend=0)
-        documents = ragged.slices_by_weight(lengths, max(int(lengths.max()), len(stream) // _SCORING_LANES))
+        documents = ragged.slices_by_weight(lengths, max(int(lengths.max()), len(stream) // _LANES))
         spans = np.array([(ends[part.start] - lengths[part.start], ends[part.stop - 1]) for part in documents])
 
         log_probabilities = np.empty(len(stream), dtype=np.float32)
@@ -92,7 +92,7 @@ class Network:
         mean, variance = np.zeros_like(self.weights.flat), np.zeros_like(self.weights.flat)
         updates = tokens = 0
         for stream in streams:
-            lanes = min(_TRAINING_LANES, len(stream) // (self.shape.window * _UPDATES_PER_STREAM) + 1)
+            lanes = min(_LANES, len(stream) // (self.shape.window * _UPDATES_PER_STREAM) + 1)
             cuts = np.arange(lanes + 1) * len(stream) // lanes
             spans = np.column_stack((cuts[:-1], cuts[1:]))
             state = np.zeros((self.shape.hidden, lanes), dtype=np.float32)
@@ -111,7 +111,7 @@ class Network:
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean negative log probability over a window of steps by lanes, and the state after it."""
         weights, gradient, hidden = self.weights, _Parameters(self.shape), self.shape.hidden
-        states, trace = self._advance(inputs, state)
+        states, trace = self._advance(inputs, state, traced=True)
         _, _, d_states = self._predict(states, targets, gradient)
 
         d_drives = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), dtype=np.float32)
@@ -141,20 +141,26 @@ class Network:
         targets = np.where(places < spans[:, 1], stream.take(places, mode="wrap"), _PADDING)
         return places, stream.take(places - 1, mode="wrap"), targets
 
-    def _advance(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """The states, as steps by units by lanes, and what backpropagation needs of each step."""
+    def _advance(self, inputs: np.ndarray, state: np.ndarray, traced: bool = False) -> tuple[np.ndarray, list[tuple]]:
+        """The states, as steps by units by lanes, and on request what backpropagation needs of each step."""
         weights, hidden = self.weights, self.shape.hidden
-        drives = weights.from_input @ weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        drives += weights.gate_bias
         states, trace = np.empty((len(inputs), *state.shape), dtype=np.float32), []
         for step, continues in enumerate((inputs != END).astype(np.float32)):
-            before = state * continues
+            before = np.multiply(state, continues, order="C")
             recurrent = weights.from_state @ before
-            # The reset gates, then the update gates.
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drives[step, : 2 * hidden] + recurrent[: 2 * hidden]))
-            candidate = np.tanh(drives[step, 2 * hidden :] + gates[:hidden] * recurrent[2 * hidden :])
-            states[step] = state = candidate + gates[hidden:] * (before - candidate)
-            trace.append((continues, before, gates, recurrent[2 * hidden :], candidate))
+            drive = weights.from_input @ weights.embedding.take(inputs[step], axis=0).T
+            drive += weights.gate_bias
+            # The reset gates, the update gates and the candidate state are computed in place of their inputs.
+            gates, candidate, recalled = drive[: 2 * hidden], drive[2 * hidden :], recurrent[2 * hidden :]
+            gates += recurrent[: 2 * hidden]
+            _sigmoid_in_place(gates)
+            candidate += gates[:hidden] * recalled
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=states[step])
+            state *= gates[hidden:]
+            state += candidate
+            if traced:
+                trace.append((continues, before, gates, recalled, candidate))
         return states, trace
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: _Parameters | None = None) -> tuple:
@@ -187,6 +193,13 @@ class Network:
         return order, log_probabilities, d_states.reshape(steps, lanes, hidden).transpose(0, 2, 1).copy()
 
 
+def _sigmoid_in_place(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+
+
 def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray, leave_gradient: bool) -> np.ndarray:
     """The log probability of the chosen row in each column. Overwrites the logits, on request with their gradient."""
     picked = (chosen, np.arange(len(chosen)))
