@@ -1,12 +1,12 @@
 """Matching flows to rules: the exporter is the rule's origin and the product code starts with the rule's code."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanescope.functions.keys import CHAPTER_DIGITS, LANE, chapter
+from lanescope.functions.keys import CHAPTER_DIGITS, LANE, PRODUCT_DIGITS, chapter
 from lanescope.functions.measures import VALUE
 from lanescope.operators.materialize import broadcast_if_small
 
@@ -24,7 +24,8 @@ class RuleIndex:
 
     def match(self, flows: DataFrame, how: str = "inner") -> DataFrame:
         """One row per flow and matching rule, with the rule's columns. ``how="left"`` keeps unmatched flows too."""
-        return flows.join(self._rules, _matches(F.col("exporter_iso3"), F.col("k")), how).drop("_chapter")
+        from_origin = F.col("exporter_iso3") == F.col("origin_iso3")
+        return flows.join(self._rules, from_origin & _covers(F.col("k")), how).drop("_chapter")
 
     def at_risk(self, flows: DataFrame) -> DataFrame:
         """The flows that match any rule, each once."""
@@ -32,8 +33,11 @@ class RuleIndex:
 
     def flag(self, flows: DataFrame, name: str = "at_risk", origin: str = "exporter_iso3") -> DataFrame:
         """All flows, each once, with a boolean that tells whether the ``origin`` column is listed for the product."""
-        matching = self._rules.where(_matches(F.col(origin).outer(), F.col("k").outer()))
-        return flows.withColumn(name, matching.exists())
+        own_chapter = (F.col(origin) == F.col("_origin")) & (chapter(F.col("k")) == F.col("_chapter"))
+        prefixes = F.array(*[F.substring("k", 1, digits + 1) for digits in range(PRODUCT_DIGITS)])
+        listed = F.arrays_overlap("_codes", prefixes).eqNullSafe(True)
+        beside_codes = flows.join(self._codes_by_chapter, own_chapter, "left")
+        return beside_codes.withColumn(name, listed).drop(*self._codes_by_chapter.columns)
 
     def from_origins(self, flows: DataFrame) -> DataFrame:
         """The flows whose exporter has any rule. Only these can match, and finding them needs no product code."""
@@ -47,6 +51,13 @@ class RuleIndex:
         """The ``iso3`` of every rule's origin, repeats included."""
         return self._rules.select(F.col("origin_iso3").alias("iso3"))
 
+    @cached_property
+    def _codes_by_chapter(self) -> DataFrame:
+        """One row per origin and chapter. Unlike an existence test, a left join to it can be split on a hot key."""
+        codes = F.array_join(F.collect_set("hs_code"), " ")
+        chapters = self._rules.groupBy("origin_iso3", "_chapter").agg(codes).toDF("_origin", "_chapter", "_codes")
+        return broadcast_if_small(chapters).withColumn("_codes", F.split("_codes", " "))
+
 
 def match_products(flows: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
     """Join flows to the rows whose ``hs_code`` their product starts with, whatever their exporter."""
@@ -68,10 +79,6 @@ def _covers(product: Column) -> Column:
     return (chapter(product) == F.col("_chapter")) & product.startswith(F.col("hs_code"))
 
 
-def _matches(exporter: Column, product: Column) -> Column:
-    return (exporter == F.col("origin_iso3")) & _covers(product)
-
-
 def annotate_matches(matches: DataFrame) -> DataFrame:
     """Say which end of each flow was matched and to which country. Rules only ever match the exporter."""
     return matches.withColumns({"match_side": F.lit("exporter"), "matched_country_iso3": F.col("origin_iso3")})

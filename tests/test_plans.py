@@ -5,6 +5,7 @@ import pytest
 from lanescope import Screening
 from lanescope.analytics.watchlists import total_per_code, total_per_watchlist
 from lanescope.catalog import all_jobs
+from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import BROADCAST_SETTING, broadcast_if_small, pin
 from lanescope.plans.reports import importer_summary
 from tests.support import assert_same_rows, stated
@@ -33,14 +34,28 @@ def test_flows_are_read_once_and_meet_no_nested_loop_or_python(spark, sample_dir
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
-@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin(skew=true)")])
-def test_a_rule_on_every_watchlist_is_broadcast_or_split(spark, awkward_dir, capsys, configure, limit, join):
+@pytest.fixture(params=[("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin(skew=true)")], ids=["small", "large"])
+def join(request, configure):
+    """The join that a hot key should get, within the broadcast limit and beyond it."""
+    limit, expected = request.param
     configure("spark.sql.maxMetadataStringLength", "1000")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure(BROADCAST_SETTING, limit)
+    return expected
+
+
+def test_flagging_the_flows_of_one_chapter_is_broadcast_or_split(spark, capsys, join):
+    rules = spark.range(1).selectExpr("'AAA' AS origin_iso3", "explode(array('6101', '610100')) AS hs_code")
+    flows = pin(spark.range(20_000).selectExpr("id", "'AAA' AS exporter_iso3", "concat('610', id % 2, '00') AS k"))
+    flagged = RuleIndex(rules).flag(flows)
+    assert sorted((row.id, row.at_risk) for row in flagged.collect()) == [(n, n % 2 == 1) for n in range(20_000)]
+    assert join in plan_of(flagged, capsys)
+
+
+def test_a_rule_on_every_watchlist_is_broadcast_or_split(spark, awkward_dir, capsys, join):
     flows = Screening.of(spark, awkward_dir).imports(2024)
     assert plan_of(total_per_code(flows), capsys).count("trade_flows") == 1
 
