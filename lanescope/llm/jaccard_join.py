@@ -9,6 +9,8 @@ into neighbourhoods, and each neighbourhood gets a tree:
    neighbourhoods of its anchors. Similar sets therefore meet, and near copies in only a few places.
 3. A large neighbourhood is cut into tiles of bounded size, and each pair of tiles is a task. A pair of sets is left
    to their least common anchor, so every link is found once. Tasks return counts and a spanning forest, not pairs.
+4. Deduplication needs no link counts. The sets that are similar to the anchor of a large neighbourhood, its core, are
+   connected through the anchor, so core tiles are not paired with each other. A mass of near copies takes linear time.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests. Nothing else is approximate.
 """
@@ -20,7 +22,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanescope.llm import count_min, ragged
@@ -29,7 +31,7 @@ from lanescope.llm.corpus import DOCUMENT_KEY, only_documents, text_hash, texts_
 from lanescope.llm.signature_tree import SignatureTree
 from lanescope.llm.words import Words, gram_hashes
 from lanescope.operators.components import connected_components
-from lanescope.operators.materialize import pin_as_table
+from lanescope.operators.materialize import KeySet, broadcast_if_small, pin_and_count, pin_as_table
 
 # A neighbourhood of n sets has tiles of about this many times sqrt(n) sets: more tiles spread its pairs over more
 # tasks, but each one costs another copy of the sets. A tile's shingles are bounded too, for the sake of memory.
@@ -37,6 +39,7 @@ TILE_FACTOR = 8
 SHINGLES_PER_TILE = 500_000
 
 _SETS = "doc_id long, text_hash long, size long, digest binary, prefix array<long>, tokens array<long>"
+_PLACE = ("anchor", "tile", "first_partner", "last_partner")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -69,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
 
     A tie goes to the least text hash. Of rows that agree in id and text, any one stays.
     """
-    groups = _Join(docs, shingle_words, min_percent).groups()
+    groups = _Join(docs, shingle_words, min_percent, every_link=False).groups()
     keys = groups.groupBy(*DOCUMENT_KEY).agg(F.max("is_first").alias("is_first"), F.count("*").alias("rows"))
     affected = pin_as_table(keys.where(~F.col("is_first") | (F.col("rows") > 1)))
     repeated = only_documents(docs, affected.where("is_first"))
@@ -82,12 +85,15 @@ class _Join:
 
     With ``merge_variants``, similar sets of one size count as copies if they differ only in shingles that no other
     document has, as the pages of a template do in a date. They are linked to each other and to the same other sets.
+    Without ``every_link``, links inside a core are not looked for: the components are the same, but not ``n_links``.
     """
 
-    def __init__(self, docs: DataFrame, shingle_words: int, percent: int, merge_variants: bool = True):
+    def __init__(
+        self, docs: DataFrame, shingle_words: int, percent: int, merge_variants: bool = True, every_link: bool = True
+    ):
         if shingle_words < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle has at least one word, and the similarity is between 1 and 100 percent.")
-        self._percent = percent
+        self._percent, self._every_link = percent, every_link
         blocks = Blocks(texts_of(docs).select("*", text_hash()))
         estimates = count_min.sketch(blocks, lambda rows: _shingle_sets(rows["text"], shingle_words)[1])
         describe = partial(_describe_sets, shingle_words, percent, merge_variants, blocks.shards)
@@ -107,7 +113,7 @@ class _Join:
     def compare(self, function: Callable[[pa.Table, int], pa.Table], schema: str) -> DataFrame:
         """Apply a function to every tile of a neighbourhood by itself, and to every pair of its tiles."""
         percent = self._percent
-        with_partner = self._tiles().withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        with_partner = self._tiles().withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         tasks = with_partner.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         return tasks.groupBy("anchor", "low", "high").applyInArrow(lambda tiles: function(tiles, percent), schema)
 
@@ -134,15 +140,15 @@ class _Join:
         )
 
     def _tiles(self) -> DataFrame:
-        """One row with the ``members`` of each ``tile`` of each ``anchor``'s neighbourhood."""
+        """One row with the ``members`` of each ``tile`` of each ``anchor``, and the range of its partner tiles."""
         entries = self.nodes.select("node", "size", F.explode("prefix").alias("key"))
         anchors = entries.groupBy("key").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
         met = entries.join(anchors.where(F.col("nodes") > 1), "key")
         neighbours = pin_as_table(met.select("anchor", "node", "size").distinct())
+        neighbours = neighbours.withColumn("in_core", F.lit(False))
+        placed = _place_in_tiles(neighbours if self._every_link else self._mark_cores(neighbours))
 
-        wanted = F.greatest(F.sqrt(F.count("*")) / TILE_FACTOR, F.sum("size") / SHINGLES_PER_TILE)
-        tiles = neighbours.groupBy("anchor").agg(F.least(F.ceil(wanted), F.count("*")).cast("int").alias("tiles"))
-        places = neighbours.join(tiles, "anchor").groupBy("node").agg(F.collect_list(F.struct("anchor", "tiles")))
+        places = placed.groupBy("node").agg(F.collect_list(F.struct(*_PLACE)))
         members = (
             places.toDF("node", "places")
             .join(self.nodes.select("node", "size", "copies", "first.doc_id"), "node")
@@ -150,8 +156,45 @@ class _Join:
             .select("*", F.col("places.anchor").alias("anchors"), F.inline("places"))
         )
         member = F.struct("node", "doc_id", "size", "copies", "anchors", "tokens")
-        tile = F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")
-        return members.groupBy("anchor", "tiles", tile).agg(F.collect_list(member).alias("members"))
+        return members.groupBy(*_PLACE).agg(F.collect_list(member).alias("members"))
+
+    def _mark_cores(self, neighbours: DataFrame) -> DataFrame:
+        """Set ``in_core`` where there are several tiles. The anchor stays outside, so the trees find its own links."""
+        tiles = neighbours.groupBy("anchor").agg(_tiles_for(F.lit(True)).alias("tiles"))
+        large, large_count = pin_and_count(tiles.where(F.col("tiles") > 1))
+        if not large_count:
+            return neighbours
+        crowded = KeySet(large, ["anchor"])
+        anchors = self.sets.select("row", "size", "tokens").toDF("anchor", "anchor_size", "anchor_tokens")
+        beside_anchor = (
+            self.sets.select(F.col("row").alias("node"), "tokens")
+            .join(broadcast_if_small(crowded.keep(neighbours)), "node")
+            .join(pin_as_table(crowded.keep(anchors)), "anchor")
+        )
+        overlap = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
+        similar = 100 * overlap >= self._percent * (F.col("size") + F.col("anchor_size") - overlap)
+        marked = beside_anchor.withColumn("in_core", similar & (F.col("node") != F.col("anchor")))
+        return crowded.exclude(neighbours).unionByName(pin_as_table(marked.select(*neighbours.columns)))
+
+
+def _tiles_for(chosen: Column) -> Column:
+    """An aggregate: the number of tiles for the chosen sets of a neighbourhood."""
+    sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+    wanted = F.greatest(F.sqrt(sets) / TILE_FACTOR, shingles / SHINGLES_PER_TILE)
+    return F.least(F.ceil(wanted), sets)
+
+
+def _place_in_tiles(neighbours: DataFrame) -> DataFrame:
+    """Each ``node`` with its place in each of its neighbourhoods. Core tiles have the negative numbers."""
+    in_core, lot = F.col("in_core"), F.xxhash64("node")
+    tiles = neighbours.groupBy("anchor").agg(_tiles_for(in_core).alias("core"), _tiles_for(~in_core).alias("others"))
+    return neighbours.join(tiles, "anchor").select(
+        "node",
+        "anchor",
+        F.when(in_core, -1 - F.pmod(lot, F.col("core"))).otherwise(F.pmod(lot, F.col("others"))).alias("tile"),
+        F.when(in_core, 0).otherwise(-F.col("core")).alias("first_partner"),
+        (F.col("others") - 1).alias("last_partner"),
+    )
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

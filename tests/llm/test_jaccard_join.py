@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lanescope.llm import ragged
-from lanescope.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from lanescope.llm.jaccard_join import _Join, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lanescope.llm.signature_tree import SignatureTree
 from tests.llm.made_up import assert_same_bag, documents, odd_documents, prose, words_of
 
@@ -103,5 +104,26 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_bag(kept.select("doc_id", "text"), stay)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+def test_skipping_the_pairs_of_a_core_leaves_the_groups_of_comparing_all_pairs(spark):
+    rows = list(enumerate(text for _, text in corpus()))
+    firsts = {(component,) for _, _, component, _ in grouped_plainly(rows, 2, 85)}
+    assert_same_bag(drop_near_duplicates(documents(spark, rows), 2, 85).select("doc_id"), firsts)
+
+
+def test_deduplicating_a_mass_of_near_copies_compares_few_pairs(spark):
+    words = prose(1, 300).split()
+    cuts = random.Random(1).sample(list(combinations(range(300), 2)), 3000)
+    rows = [(n, " ".join(words[:a] + words[a + 1 : b] + words[b + 1 :])) for n, (a, b) in enumerate(cuts)]
+
+    def pairs_in_task(tiles, _):
+        first, *second = (len(members) for members in tiles["members"])
+        alone = first * (first - 1) // 2 if tiles["low"][0] == tiles["high"][0] else 0
+        return pa.table({"pairs": [first * second[0] if second else alone]})
+
+    tasks = _Join(documents(spark, rows), 5, 80, every_link=False).compare(pairs_in_task, "pairs long")
+    assert sum(pairs for (pairs,) in tasks.collect()) < 3000 * 2999 / 2 / 5
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
