@@ -4,6 +4,9 @@ Each window of words is represented by the least hash among the k-grams inside i
 so a text has far fewer fingerprints than windows, yet equal windows always have equal fingerprints. The fingerprints
 of documents and benchmark are joined. A hit is then extended to the windows that chose it, and these are compared
 word by word, so a hash collision never marks a document.
+
+A window may stand in thousands of items, as the instructions of a benchmark do. Each hit therefore meets one row, which
+names the set of items that hold the window, and a document's distinct sets are only then resolved into items.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +31,7 @@ FILTER_BITS = 1 << 26
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FINGERPRINTS = "fingerprints array<struct<fingerprint: long, length: int, first: long, passage: string>>"
+_WINDOW = ["fingerprint", "words"]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -48,19 +52,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     known = broadcast_if_small(items.select("fingerprint").distinct())
     hits = scanned.select("row", F.inline("fingerprints")).join(known, "fingerprint", "left_semi")
-    item_windows = broadcast_if_small(_extend(items, "item_id").select("fingerprint", "words", "item_id").distinct())
-    found = (
+    windows, item_sets = _item_windows(items)
+    found = pin_as_table(
         _extend(hits, "row")
-        .join(item_windows, ["fingerprint", "words"])
+        .join(windows, _WINDOW)
         .groupBy("row")
         .agg(
             merge_overlaps(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("item_set").alias("item_sets"),
         )
     )
+    held = found.select("row", F.explode("item_sets").alias("item_set")).join(item_sets, "item_set")
+    listed = held.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     spans, item_ids = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    joined = scanned.join(found, "row", "left")
+    joined = scanned.join(found, "row", "left").join(listed, "row", "left")
     return joined.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), spans, item_ids)
 
 
@@ -96,6 +102,15 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(fingerprint, f"item_id string, {_FINGERPRINTS}")
 
 
+def _item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with its ``item_set``, a 128-bit digest of the items that hold it, and each set's items."""
+    held = pin_as_table(_extend(items, "item_id").select(*_WINDOW, "item_id").distinct())
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), F.isnull("item_id"), "item_id")) for half in (0, 1)]
+    digest = F.concat_ws(":", *map(F.hex, halves))
+    windows = broadcast_if_small(held.groupBy(*_WINDOW).agg(digest.alias("item_set")))
+    return windows, broadcast_if_small(held.join(windows, _WINDOW).select("item_set", "item_id").distinct())
+
+
 def _document_fingerprints(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every document with those of its fingerprints that pass the bit set, for each window length of the items."""
     lengths = [length for (length,) in items.select("length").distinct().collect()] or [1]

@@ -58,6 +58,16 @@ def test_hits_match_looking_up_every_window(spark, configure, may_broadcast):
     assert_same_bag(found, found_plainly(rows, items, 10))
 
 
+def test_a_much_repeated_passage_of_very_many_items_lists_them_all(spark):
+    """Pairing every hit with every item would take 660 million rows."""
+    instructions = prose(0, 20)
+    items = [(n, f"{instructions} {prose(n, 3)}") for n in range(1, 3001)]
+    rows = [(n, f"{instructions} " * 2000) for n in range(10)]
+    found = find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items)).drop("text_hash")
+    item_ids = sorted(str(item_id) for item_id, _ in items)
+    assert_same_bag(found, [(n, 40_000, 40_000, [(0, 40_000)], item_ids) for n in range(10)])
+
+
 def test_winnowing_keeps_fewer_than_half_of_the_windows():
     words = Words(pa.array([prose(0, 5000)]))
     _, fingerprints, first, last = winnow(words, words.hashes(), 10)
