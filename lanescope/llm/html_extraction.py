@@ -21,7 +21,7 @@ from lanescope.llm.words import chunks
 BLOCK_SEPARATOR = "\n\n"
 
 _PAGES_PER_STEP = 40
-_EPOCHS, _LEAST_STEPS = 12, 150
+_EPOCHS, _LEAST_STEPS = 24, 150
 _HTML_BYTES_PER_FOREST = 1 << 20
 
 

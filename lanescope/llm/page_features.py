@@ -52,7 +52,8 @@ _SHORT_BLOCK = 160
 def observe(trees: PageTrees) -> Observed:
     """The forest of some pages, with features between 0 and 1 for every node."""
     nodes = _Nodes(trees)
-    features = [*nodes.markup_features(), *nodes.text_features(), *nodes.sibling_features(), *nodes.place_features()]
+    features = [*nodes.markup_features(), *nodes.text_features(), *nodes.outline_features()]
+    features += [*nodes.sibling_features(), *nodes.place_features()]
     return Observed(nodes.forest, np.array(features, dtype=np.float32), _ratio(nodes.chars, nodes.of_page(nodes.chars)))
 
 
@@ -73,6 +74,7 @@ class _Nodes:
         self.own_prose = own_chars - np.array(trees.link_chars)
         self.chars, self.prose, self.blocks = map(forest.sum_below, (own_chars, self.own_prose, self.tag["text"]))
         self.linked = _ratio(self.chars - self.prose, self.chars)
+        self.headline, self.surely_headline = self._headline()
 
     def holds(self, marks: np.ndarray) -> np.ndarray:
         return self.forest.sum_below(marks) > 0
@@ -106,6 +108,25 @@ class _Nodes:
         sizes = [self.chars > limit for limit in (0, 20, 60, 200, 800)] + [self.blocks > limit for limit in (1, 3, 10)]
         return [*sizes, self.linked, self.linked > 0.5, self.linked > 0.9, link_blocks, stock, stock > 0, sentences]
 
+    def outline_features(self) -> list[np.ndarray]:
+        """How the text below a container opens and closes, and whether it has form controls.
+
+        Where no name tells, a comment opens with a short signature, a teaser with a link, and a form has fields.
+        """
+        controlled = np.bincount(np.array(self.trees.controls, dtype=np.int64), minlength=self.count) > 0
+        container = self.tag["division"] | self.tag["list"] | self.tag["entry"] | self.tag["article"]
+        minor = container & (self.blocks > 1) & ~self.holds(self.headline)
+        features = [controlled & (self.blocks <= 3), self.holds(controlled), minor & self.holds(controlled), minor]
+
+        in_heading, in_paragraph = (self.tag[group][self.parents] for group in ("heading", "paragraph"))
+        looks = [in_heading, in_paragraph, self.linked > 0.9, ~in_heading & (self.chars < 25), self.chars > 80]
+        blocks = np.append(np.flatnonzero(self.tag["text"]), 0)
+        first = np.cumsum(self.tag["text"]) - self.tag["text"]
+        for place in (first, first + 1, first + self.blocks.astype(np.int64) - 1):
+            features += [minor & look[blocks.take(place, mode="clip")] for look in looks]
+        shares = [_ratio(self.forest.sum_below(self.tag["text"] & look), self.blocks) for look in looks]
+        return features + [minor * share for share in shares]
+
     def sibling_features(self) -> list[np.ndarray]:
         """Siblings with the same tag and names are an article's paragraphs or, with more blocks each, its comments."""
         kinds: dict[tuple, int] = {}
@@ -119,8 +140,8 @@ class _Nodes:
 
     def place_features(self) -> list[np.ndarray]:
         """Where the node stands to the headline, to the first prose after it, and to the most paragraphs."""
-        headline, surely_headline = self._headline()
-        set_apart = self.forest.any_above(self.furniture & ~self.holds(surely_headline | self.tag["main"]))
+        headline = self.headline
+        set_apart = self.forest.any_above(self.furniture & ~self.holds(self.surely_headline | self.tag["main"]))
         free_prose = self.forest.sum_below(self.own_prose * ~set_apart)
         no_headline, several_blocks = ~self.of_page(self.holds(headline)), self.blocks > 1
         lead = self.forest.best((self.follows(headline) | no_headline) & ~set_apart & (self.own_prose >= 40))
