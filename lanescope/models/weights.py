@@ -23,11 +23,22 @@ LANE_PRIOR = 0.5
 _MEDIAN_ACCURACY = 200
 
 
+def gather_lanes(flows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The lane and the given columns of every flow, dealt by lane into partitions of Spark's advisory size.
+
+    A lane has about one flow a year, so grouping right after the scan would hold most of a task's files in memory.
+    The lane is shuffled as one struct, which a grouping does not rely on, so Spark stays free to split a hot lane.
+    """
+    packed = flows.select(F.struct(*LANE).alias("lane"), *columns)
+    return packed.hint("rebalance", "lane").select("lane.*", *packed.columns[1:])
+
+
 def past_prices(flows: DataFrame) -> DataFrame:
     """Each lane's number of priced flows, their mean year, and their mean log price without the two extremes."""
-    price, count = F.log(ratio(VALUE, WEIGHT)), F.count("*")
+    priced = gather_lanes(flows.where(is_priced()), "t", F.log(ratio(VALUE, WEIGHT)).alias("price"))
+    price, count = F.col("price"), F.count("*")
     trimmed = (F.sum(price) - F.min(price) - F.max(price)) / (count - 2)
-    return flows.where(is_priced()).groupBy(*LANE).agg(
+    return priced.groupBy(*LANE).agg(
         count.alias("flows"),
         F.avg("t").alias("mean_year"),
         F.when(count > 2, trimmed).otherwise(F.avg(price)).alias("past_price"),
@@ -73,6 +84,6 @@ def missing_weight_model(spark: SparkSession, data_dir: str, year: int = REPORT_
     """Learn prices from earlier years and predict every lane's weight, beside the reported one where that is whole."""
     flows = Screening.of(spark, data_dir).flows()
     reported = F.when(F.bool_and(is_weighed()), F.sum(WEIGHT))
-    current = flows.where((F.col("t") == year) & (F.col(VALUE) > 0))
+    current = gather_lanes(flows.where((F.col("t") == year) & (F.col(VALUE) > 0)), VALUE, WEIGHT)
     lanes = current.groupBy(*LANE).agg(F.sum(VALUE).alias(VALUE), reported.alias(WEIGHT))
     return predict_weights(flows.where(F.col("t") < year), lanes, year)

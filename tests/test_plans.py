@@ -1,10 +1,13 @@
 """The shape of the physical plans that touch every flow."""
 
+import math
+
 import pytest
 
 from lanescope import Screening
 from lanescope.analytics.watchlists import total_per_code, total_per_watchlist
 from lanescope.catalog import all_jobs
+from lanescope.models.weights import missing_weight_model, past_prices
 from lanescope.operators.matching import RuleIndex
 from lanescope.operators.materialize import BROADCAST_SETTING, broadcast_if_small, pin
 from lanescope.plans.reports import importer_summary
@@ -34,6 +37,28 @@ def test_flows_are_read_once_and_meet_no_nested_loop_or_python(spark, sample_dir
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
 
 
+@pytest.mark.parametrize(
+    "lanes_of",
+    [lambda spark, data_dir: past_prices(Screening.of(spark, data_dir).flows()), missing_weight_model],
+    ids=["past lanes", "current lanes"],
+)
+def test_the_weight_model_holds_no_lanes_in_the_tasks_that_scan(spark, awkward_dir, capsys, configure, lanes_of):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    above_scan, _ = plan_of(lanes_of(spark, awkward_dir), capsys).split("trade_flows")
+    later_stages, scan_stage = above_scan.rsplit("Exchange hashpartitioning", 1)
+    assert "Aggregate" in later_stages and "Aggregate" not in scan_stage
+
+
+def test_the_past_flows_of_a_hot_lane_are_split_and_all_counted(spark, capsys, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    lane = ["'AAA' AS exporter_iso3", "'BBB' AS importer_iso3", "if(id < 2, NULL, '610910') AS k"]
+    amounts = ["2020 + id % 2 AS t", "1000 AS value_usd", "10 AS weight_metric_tons"]
+    past = past_prices(pin(spark.range(0, 100_002, numPartitions=8).selectExpr(*lane, *amounts)))
+    expected = [("AAA", "BBB", k, n, 2020.5, math.log(100), 0.0, n / 4) for k, n in ((None, 2), ("610910", 100_000))]
+    assert_same_rows(past, expected)
+    assert "skewed" in plan_of(past, capsys)
+
+
 @pytest.fixture(params=[("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin(skew=true)")], ids=["small", "large"])
 def join(request, configure):
     """The join that a hot key should get, within the broadcast limit and beyond it."""
