merge_flow_revisions: sum flows in small sorted partitions

Symptom: Starting a flow store from a large table spills to disk in the tasks that read the flows.
Evidence: Flow keys are nearly all unique, so summing before the shuffle kept a task's whole input in a hash table and saved little: 8.0 million rows in, 7.6 million out, 218 MB in a task.
Fix: Count the flows, shuffle them by key into as many partitions as they need, and sum them in one sort that the join to the revised keys can share. Hot keys are still summed before the shuffle. The count costs one more scan of the key columns, and hot keys another scan.
Effect: at 1 GB of input CPU 1408 -> 1185 s, shuffle 5.32 -> 4.76 GB, spill 1.84 -> 0.00 GB, read 1.78 -> 1.93 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1040 -> 403 MB; at 6 GB of input CPU 6053 -> 5024 s, shuffle 31.43 -> 29.25 GB, spill 11.99 -> 0.00 GB, read 12.33 -> 13.30 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 1199 -> 1175 s, shuffle 5.01 -> 4.62 GB, spill 1.66 -> 0.00 GB, read 1.75 -> 1.92 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 973 -> 369 MB.

@@ -30,7 +30,7 @@ def merge_revisions(store: FlowStore, feed: DataFrame, raw_flows: DataFrame) ->
     if store.exists():
         store.update(arrived, lambda stored: apply_versions(stored, arrived))
     else:
-        store.create(apply_versions(first_versions(keyed_flows(raw_flows)), arrived))
+        store.create(apply_versions(first_versions(keyed_flows(raw_flows), shuffle_first=True), arrived))
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:

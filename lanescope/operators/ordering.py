@@ -4,6 +4,7 @@ A plain window sends a whole group to a single task. Here the rows are sorted in
 block is worked on by itself, and only one small summary per block crosses between them.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -18,6 +19,11 @@ BLOCK = "_block"
 POSITION = "_position"
 GROUP_SIZE_SETTING = "spark.lanescope.maxRowsPerGroup"
 DEFAULT_ROWS_PER_GROUP = 200_000
+# So many flows take about 50 MB in a sort.
+ROWS_PER_TASK = 500_000
+
+# Hot keys are looked for in a fixed number of hash buckets, since a count per key would be as large as the table.
+_KEY_BUCKETS = 4096
 
 # The rank of a sketched quantile is off by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
@@ -102,6 +108,24 @@ def by_group_size(rows: DataFrame, group: Sequence[str], in_one_task: Method, in
     return in_one_task(large_groups.exclude(rows)).unionByName(in_blocks(pin(large_groups.keep(rows))))
 
 
+def reduce_mostly_unique(rows: DataFrame, key: Sequence[str], in_one_task: Method, in_parts: Method) -> DataFrame:
+    """Reduce rows by a key that few of them share, with a bounded number of rows in each task.
+
+    Grouping such rows where they are read fills a hash table with all of a task's files, and saves no shuffle. They
+    are counted instead, and dealt by key into as many partitions as they need. ``in_one_task`` gets those partitions.
+    A bucket of keys that stands out by more than ``spark.lanescope.maxRowsPerGroup`` rows holds a hot key. It goes to
+    ``in_parts``, which must give the same result by aggregates that Spark reduces before the shuffle.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict.fromkeys(range(_KEY_BUCKETS), 0) | dict(rows.groupBy(bucket).count().collect())
+    limit = min(sizes.values()) + _group_limit(rows)
+    hot = [number for number, size in sizes.items() if size > limit]
+    to_deal = sum(size for size in sizes.values() if size <= limit)
+    partitions = max(math.ceil(to_deal / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    reduced = in_one_task(rows.where(~bucket.isin(hot)).repartition(partitions, *key))
+    return reduced.unionByName(in_parts(rows.where(bucket.isin(hot)))) if hot else reduced
+
+
 def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_SIZE_SETTING, str(DEFAULT_ROWS_PER_GROUP)))
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanescope.functions.keys import FLOW_KEY, has_digit
@@ -10,6 +10,7 @@ from lanescope.functions.measures import SUMMED_AMOUNT_TYPE, VALUE, WEIGHT, to_u
 from lanescope.functions.times import further_apart_than
 from lanescope.operators.cleaning import keyed_flows
 from lanescope.operators.materialize import KeySet, pin
+from lanescope.operators.ordering import reduce_mostly_unique
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -41,14 +42,31 @@ def usable_revisions(feed: DataFrame) -> DataFrame:
     return keyed_flows(feed.where(F.col("change_kind").isin(UPSERT, DELETE)))
 
 
-def first_versions(keyed: DataFrame, *carried: str) -> DataFrame:
-    """The version of each flow key before any revision: its amounts summed over all its rows."""
-    return keyed.groupBy(*FLOW_KEY, *carried).agg(
+def first_versions(keyed: DataFrame, *carried: str, shuffle_first: bool = False) -> DataFrame:
+    """The version of each flow key before any revision: its amounts summed over all its rows.
+
+    ``shuffle_first`` suits flows that no filter has thinned out. It reads their keys twice, but a task holds less.
+    """
+    key = [*FLOW_KEY, *carried]
+    sums = {amount: F.sum(amount) for amount in ("v", "q")}
+
+    def by_aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*[summed.alias(name) for name, summed in sums.items()])
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy(*key).orderBy(F.lit(0))
+        all_rows = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = [summed.over(all_rows).alias(name) for name, summed in sums.items()]
+        numbered = rows.select(*key, *totals, F.row_number().over(same_key).alias("row_no"))
+        return numbered.where(F.col("row_no") == 1).drop("row_no")
+
+    flows = reduce_mostly_unique(keyed, key, by_window, by_aggregate) if shuffle_first else by_aggregate(keyed)
+    return flows.select(
+        *key,
         F.lit(None).cast("timestamp").alias("published_at"),
         F.lit(None).cast("long").alias("revision_id"),
         F.lit(False).alias("deleted"),
-        F.sum("v").alias("v"),
-        F.sum("q").alias("q"),
+        *sums,
     )
 
 
