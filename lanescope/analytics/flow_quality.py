@@ -1,6 +1,6 @@
 """Faults in the raw trade flows, and what they do to the reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
@@ -9,6 +9,7 @@ from lanescope.functions.measures import VALUE, counted_totals, recounted_totals
 from lanescope.operators.cleaning import convert_units, keyed_flows, normalize_code_columns
 from lanescope.operators.countries import attach_trade_countries, flag_countries
 from lanescope.operators.matching import RuleIndex
+from lanescope.operators.ordering import reduce_mostly_unique
 from lanescope.plans.screening import Screening
 from lanescope.presets import REPORT_YEAR
 from lanescope.sources.tables import literal_table, read_table
@@ -60,7 +61,28 @@ def profile_flows(raw_flows: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 def find_repeated_keys(raw_flows: DataFrame) -> DataFrame:
     """The flow keys with several rows. A ``variant_count`` of 1 means plain copies, and more means conflicts."""
-    variants = keyed_flows(raw_flows).groupBy(*FLOW_KEY, "v", "q").agg(F.count("*").alias("copies"))
+    return reduce_mostly_unique(keyed_flows(raw_flows), FLOW_KEY, _repeats_by_window, _repeats_by_aggregate)
+
+
+def _repeats_by_window(keyed: DataFrame) -> DataFrame:
+    """One sort serves all windows. In order of amounts, the dense rank of a key's last row counts its variants."""
+    by_amounts = Window.partitionBy(*FLOW_KEY).orderBy("v", "q")
+    all_rows = by_amounts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = keyed.withColumn("row_count", F.count("*").over(all_rows)).where(F.col("row_count") > 1)
+    ranked = repeated.select(
+        *FLOW_KEY,
+        "row_count",
+        F.dense_rank().over(by_amounts).cast("long").alias("variant_count"),
+        to_usd(F.min("v").over(all_rows)).alias("min_value_usd"),
+        to_usd(F.max("v").over(all_rows)).alias("max_value_usd"),
+        F.row_number().over(by_amounts).alias("row_no"),
+    )
+    return ranked.where(F.col("row_no") == F.col("row_count")).drop("row_no")
+
+
+def _repeats_by_aggregate(keyed: DataFrame) -> DataFrame:
+    """For hot keys: copies are counted before the shuffle, and variants are spread over many tasks."""
+    variants = keyed.groupBy(*FLOW_KEY, "v", "q").agg(F.count("*").alias("copies"))
     keys = variants.groupBy(*FLOW_KEY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("variant_count"),

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lanescope.analytics.flow_quality import duplicate_flow_keys
 from lanescope.maintenance.revised_flows import merge_flow_revisions, merge_revisions
 from lanescope.operators.ordering import GROUP_SIZE_SETTING, reduce_mostly_unique
 from lanescope.sources.tables import read_table
@@ -73,6 +74,22 @@ def test_revisions_apply_to_hot_keys_as_to_others(spark, awkward_dir, configure)
     assert_same_rows(merge_flow_revisions(spark, awkward_dir), stated(awkward_dir, "merge_flow_revisions"))
 
 
+def test_repeated_keys_are_found_by_one_shuffle_and_one_sort(spark, awkward_dir, capsys):
+    duplicate_flow_keys(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_variants_treat_nulls_as_equal_and_rows_without_a_key_are_no_repeats(spark, tmp_path, hot_keys):
+    expected = [
+        (2024, 1, 2, "610910", 5, 4, -2000, 1000),
+        (2024, 1, 2, "0901", 2, 1, None, None),
+        (2023, 1, 2, "0901", 2, 1, 1000 * HUGE, 1000 * HUGE),
+    ]
+    assert_same_rows(duplicate_flow_keys(spark, write_tables(tmp_path, {"trade_flows": ODD_FLOWS}, files=2)), expected)
+
+
 def test_no_flows_give_no_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"trade_flows": [], "flow_revisions": []})
     assert_same_rows(merge_flow_revisions(spark, data_dir), [])
+    assert_same_rows(duplicate_flow_keys(spark, data_dir), [])
