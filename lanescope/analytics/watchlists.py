@@ -1,14 +1,14 @@
 """Users' own rule sets. They grow with the number of users, so they are never joined to single flows.
 
-Flows are summed per origin and code first, and rules are counted per origin and code first. Every join is then many
-to one, however many lists name a popular code.
+Flows are summed per origin and code first, and rules are counted per origin and code first. A row then meets a bounded
+number of others in every join, however many lists name a popular code.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanescope.catalog import job
-from lanescope.functions.keys import LANE, covering_codes
+from lanescope.functions.keys import HEADING_DIGITS, LANE, covering_codes, heading
 from lanescope.functions.measures import VALUE, counted_totals, recounted_totals, total
 from lanescope.operators.cleaning import drop_blank_codes, drop_incomplete_rows, normalize_code_columns
 from lanescope.operators.matching import RuleIndex, sum_lanes
@@ -62,11 +62,12 @@ def flag_lanes(lanes: DataFrame, index: RuleIndex, rules: DataFrame) -> DataFram
     lanes = pin(lanes)
     marked = mark_outermost(rules, "watchlist_id")
     lists_per_code = marked.groupBy(*_CODE).agg(F.count_if("is_outermost").alias("lists"))
+    # Matching codes are prefixes of the product. Spark would have to sort for the greatest text, but not for a length.
+    longest_code = F.left("k", F.max(F.length("hs_code")))
     hits = (
-        _under_covering_codes(lanes.select(*_SOURCE).distinct())
-        .join(lists_per_code, _CODE)
+        _beside_matching_codes(lanes.select(*_SOURCE).distinct(), lists_per_code)
         .groupBy(*_SOURCE)
-        .agg(total("lists").alias("watchlist_count"), F.max("hs_code").alias("longest_watch_code"))
+        .agg(total("lists").alias("watchlist_count"), longest_code.alias("longest_watch_code"))
     )
     return (
         index.flag(lanes)
@@ -77,6 +78,19 @@ def flag_lanes(lanes: DataFrame, index: RuleIndex, rules: DataFrame) -> DataFram
     )
 
 
+def _beside_matching_codes(sources: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each exporter and product once per matching code, shuffled under two of its prefixes instead of all six.
+
+    A code is filed under its heading, or under its first digit if it is shorter. Either holds 111 codes at most.
+    """
+    digits = F.length("hs_code")
+    stems = _under_covering_codes(sources).where(digits.isin(1, HEADING_DIGITS))
+    stem = F.when(digits < HEADING_DIGITS, F.substring("hs_code", 1, 1)).otherwise(heading("hs_code"))
+    filed = codes.withColumnRenamed("origin_iso3", "exporter_iso3").withColumn("stem", stem)
+    candidates = stems.select(*_SOURCE, F.col("hs_code").alias("stem")).join(filed, ["exporter_iso3", "stem"])
+    return candidates.where(F.col("k").startswith(F.col("hs_code")))
+
+
 def _under_covering_codes(sources: DataFrame) -> DataFrame:
     """Each exporter and product once under every rule that could match it, which is six at most."""
     codes = F.explode(covering_codes("k")).alias("hs_code")
